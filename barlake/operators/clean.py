@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import calendar_date, is_number, to_whole_number
+from barlake.operators.merge import CURRENT_BARS_SQL
 from barlake.schemas import SILVER_COLUMNS
 
 # Vendor (Bronze) names and their Silver names.
@@ -43,3 +44,24 @@ def drop_missing_close(silver: DataFrame) -> DataFrame:
 def build_silver(bronze: DataFrame, zone: str = "UTC") -> DataFrame:
     """Silver from Bronze: :func:`silver_types` then :func:`drop_missing_close`."""
     return drop_missing_close(silver_types(bronze, zone)).select(*SILVER_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the operators above; see the test suite.
+
+
+def _silver_types_sql(bronze_sql: str) -> str:
+    return f"""
+SELECT CAST(timezone('UTC', "Date") AS DATE) AS date, "Open" AS open, "High" AS high,
+       "Low" AS low, "Close" AS close,
+       CASE WHEN "Volume" IS NULL OR isnan("Volume") OR "Volume" >= 9.223372036854775807e18
+                 OR "Volume" < -9.223372036854775807e18 THEN NULL
+            ELSE CAST(trunc("Volume") AS BIGINT) END AS volume,
+       "Ticker" AS ticker
+FROM ({bronze_sql})
+"""
+
+
+#: Current bars typed into Silver columns.
+SILVER_TYPES_SQL = _silver_types_sql(CURRENT_BARS_SQL)
+#: Silver: typed current bars with a close that is a number.
+SILVER_SQL = f"SELECT * FROM ({SILVER_TYPES_SQL}) WHERE close IS NOT NULL AND NOT isnan(close)"

@@ -27,6 +27,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.clean import SILVER_SQL
 from barlake.schemas import GOLD_COLUMNS
 
 PERIODS_PER_YEAR = 252
@@ -145,3 +146,81 @@ def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
         F.coalesce("gold_rows", F.lit(0)).cast("bigint").alias("gold_rows"),
         (F.col("silver_rows") - F.coalesce("gold_rows", F.lit(0))).cast("bigint").alias("dropped"),
         "zero_closes", "first_silver_date", "first_gold_date")
+
+
+# Reference SQL (DuckDB) for the operators above; see the test suite.
+
+def indicators_sql(silver_sql: str) -> str:
+    """Every Silver row with the ten indicators, over the rows of ``silver_sql``."""
+    return f"""
+WITH silver AS ({silver_sql}),
+a AS (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close FROM silver),
+b AS (SELECT *, close / nullif(prev_close, 0) - 1 AS ret FROM a),
+c AS (
+  SELECT *,
+         exp(sum(ln(CASE WHEN ret > -1 THEN 1 + ret END)) OVER wall) - 1 AS cum_ret,
+         avg(close) OVER w20 AS sma20,
+         avg(close) OVER w50 AS sma50,
+         avg(ret) OVER w20 / nullif(stddev_samp(ret) OVER w20, 0) AS sharpe20,
+         count(ret) OVER w20 AS n20, count(ret) OVER w50 AS n50,
+         stddev_samp(ret) OVER w20 AS std20, stddev_samp(ret) OVER w50 AS std50
+  FROM b
+  WINDOW wall AS (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING),
+         w20 AS (PARTITION BY ticker ORDER BY date ROWS 19 PRECEDING),
+         w50 AS (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING)),
+d AS (
+  SELECT *, max(cum_ret) OVER (PARTITION BY ticker ORDER BY date ROWS UNBOUNDED PRECEDING) AS cum_max
+  FROM c)
+SELECT date, open, high, low, close, volume, ticker, prev_close, ret, cum_ret, sma20, sma50,
+       cum_max, cum_ret - cum_max AS drawdown, sharpe20,
+       CASE WHEN n20 >= 20 THEN sqrt(252) * std20 END AS vol20,
+       CASE WHEN n50 >= 50 THEN sqrt(252) * std50 END AS vol50,
+       n20, n50, std20, std50
+FROM d
+"""
+
+
+def gold_sql(silver_sql: str) -> str:
+    """Gold over the rows of ``silver_sql``: indicators, warm-up rows dropped."""
+    cols = ", ".join(GOLD_COLUMNS)
+    return (f"SELECT {cols} FROM ({indicators_sql(silver_sql)}) "
+            "WHERE ret IS NOT NULL AND sma20 IS NOT NULL AND sma50 IS NOT NULL")
+
+
+#: Indicators over every Silver row.
+INDICATORS_SQL = indicators_sql(SILVER_SQL)
+#: Gold.
+GOLD_SQL = gold_sql(SILVER_SQL)
+
+#: Worst drawdown per ticker, earliest day and the peak then.
+MAX_DRAWDOWN_SQL = f"""
+SELECT ticker, min(drawdown) AS max_drawdown,
+       arg_min_null(date, (drawdown, date)) FILTER (WHERE drawdown IS NOT NULL) AS trough_date,
+       arg_min_null(cum_max, (drawdown, date)) FILTER (WHERE drawdown IS NOT NULL) AS peak_cum_ret
+FROM ({GOLD_SQL}) GROUP BY ticker
+"""
+
+#: Risk summary per ticker.
+RISK_SUMMARY_SQL = f"""
+SELECT ticker, count(*) AS n_rows, min(date) AS first_date, max(date) AS last_date,
+       arg_max_null(close, date) AS last_close, arg_max_null(cum_ret, date) AS last_cum_ret,
+       min(drawdown) AS max_drawdown, avg(ret) AS mean_ret, max(ret) AS best_ret,
+       min(ret) AS worst_ret, arg_max_null(vol20, date) AS last_vol20, arg_max_null(vol50, date) AS last_vol50
+FROM ({GOLD_SQL}) GROUP BY ticker
+"""
+
+#: Silver against Gold per ticker.
+RECONCILIATION_SQL = f"""
+WITH s AS (SELECT ticker, date, close,
+                  lead(date) OVER (PARTITION BY ticker ORDER BY date) IS NOT NULL AS has_next
+           FROM ({SILVER_SQL})),
+ss AS (SELECT ticker, count(*) AS silver_rows,
+              count(*) FILTER (WHERE close = 0 AND has_next) AS zero_closes,
+              min(date) AS first_silver_date FROM s GROUP BY ticker),
+g AS (SELECT ticker, count(*) AS gold_rows, min(date) AS first_gold_date
+      FROM ({GOLD_SQL}) GROUP BY ticker)
+SELECT ss.ticker, silver_rows, coalesce(gold_rows, 0) AS gold_rows,
+       silver_rows - coalesce(gold_rows, 0) AS dropped, zero_closes, first_silver_date,
+       first_gold_date
+FROM ss LEFT JOIN g USING (ticker)
+"""

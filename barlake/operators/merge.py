@@ -120,3 +120,60 @@ def versions_differ(a_prefix: str, b_prefix: str, cols, rel_tol: float = 0.0) ->
 __all__ = ["merge_versions", "bars_as_of", "universe_tickers", "restrict_to_universe",
            "universe_gaps", "landing_duplicates", "restatements", "landing_profile",
            "approx_ticker_count", "versions_differ", "is_number"]
+
+
+# Reference SQL (DuckDB, input tables as views under their names) stating what the
+# operators above return; the test suite compares the operators with it.
+
+#: Current bars: per (Ticker, Date) the row of the latest fetch.
+CURRENT_BARS_SQL = """
+SELECT "Date", "Open", "High", "Low", "Close", "Volume", "Ticker", fetch_id, fetched_at
+FROM (SELECT *, row_number() OVER (PARTITION BY "Ticker", "Date"
+                                   ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+      FROM bar_landing)
+WHERE rn = 1
+"""
+
+#: Current bars as of 2025-12-01 00:00:00 UTC.
+BARS_AS_OF_DEFAULT_SQL = CURRENT_BARS_SQL.replace(
+    "FROM bar_landing)",
+    "FROM bar_landing WHERE fetched_at <= TIMESTAMPTZ '2025-12-01 00:00:00+00')")
+
+#: Current bars of the universe tickers.
+UNIVERSE_BARS_SQL = f"""
+SELECT * FROM ({CURRENT_BARS_SQL}) b
+WHERE "Ticker" IN (SELECT ticker FROM listings WHERE in_universe)
+"""
+
+#: Universe tickers never landed.
+UNIVERSE_GAPS_SQL = """
+SELECT ticker, company, listed_on, delisted_on FROM listings
+WHERE in_universe AND ticker NOT IN (SELECT DISTINCT "Ticker" FROM bar_landing)
+"""
+
+#: Copies of a row within one fetch.
+LANDING_DUPLICATES_SQL = """
+SELECT fetch_id, "Ticker", "Date", count(*) AS copies FROM bar_landing
+GROUP BY fetch_id, "Ticker", "Date" HAVING count(*) > 1
+"""
+
+#: Ticker days with two or more distinct versions.
+RESTATEMENTS_SQL = """
+SELECT "Ticker", "Date", count(DISTINCT fetch_id) AS n_fetches,
+       count(DISTINCT ("Open", "High", "Low", "Close", "Volume")) AS n_versions,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       arg_min_null("Close", (fetched_at, fetch_id)) AS close_first,
+       arg_max_null("Close", (fetched_at, fetch_id)) AS close_last
+FROM bar_landing GROUP BY "Ticker", "Date"
+HAVING count(DISTINCT ("Open", "High", "Low", "Close", "Volume")) >= 2
+"""
+
+#: Landed-data health per ticker.
+LANDING_PROFILE_SQL = """
+SELECT "Ticker", count(*) AS n_rows, count(DISTINCT fetch_id) AS n_fetches,
+       count(DISTINCT "Date") AS n_days,
+       count(*) FILTER (WHERE "Close" IS NULL) AS n_null_close,
+       count(*) FILTER (WHERE isnan("Close")) AS n_nan_close,
+       min("Date") AS first_date, max("Date") AS last_date, max(fetched_at) AS last_fetched_at
+FROM bar_landing GROUP BY "Ticker"
+"""

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import is_number
+from barlake.operators.clean import SILVER_SQL
+from barlake.operators.indicators import GOLD_SQL
+from barlake.operators.merge import CURRENT_BARS_SQL
 from barlake.schemas import GOLD_NUMERIC_COLUMNS
 
 
@@ -79,3 +82,54 @@ def preview(df: DataFrame, n: int = 10, order_by=("ticker", "date")) -> DataFram
     head = df.orderBy(*order_by).limit(n)
     w = Window.orderBy(*order_by)
     return head.withColumn("position", F.row_number().over(w).cast("int"))
+
+
+# Reference SQL (DuckDB) for the operators above; see the test suite.
+_SILVER = f"({SILVER_SQL})"
+_GOLD = f"({GOLD_SQL})"
+
+#: Row and ticker counts per layer.
+LAYER_COUNTS_SQL = f"""
+SELECT 'landing' AS layer, count(*) AS n_rows, count(DISTINCT "Ticker") AS n_tickers FROM bar_landing
+UNION ALL SELECT 'bronze', count(*), count(DISTINCT "Ticker") FROM ({CURRENT_BARS_SQL})
+UNION ALL SELECT 'silver', count(*), count(DISTINCT ticker) FROM {_SILVER}
+UNION ALL SELECT 'gold', count(*), count(DISTINCT ticker) FROM {_GOLD}
+"""
+DISTINCT_TICKERS_SQL = f"SELECT DISTINCT ticker FROM {_GOLD}"
+DATE_BOUNDS_SQL = f"SELECT min(date) AS min_date, max(date) AS max_date FROM {_GOLD}"
+
+
+def _bars_sql(direction: str, n: int = 10) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY ticker ORDER BY date {direction}) AS INTEGER)
+            AS position
+  FROM {_SILVER}) WHERE position <= {n}
+"""
+
+
+FIRST_BARS_SQL = _bars_sql("ASC")
+LAST_BARS_SQL = _bars_sql("DESC")
+#: First ten Gold rows in key order.
+LAYER_PREVIEW_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY ticker, date) AS INTEGER) AS position
+FROM (SELECT * FROM {_GOLD} ORDER BY ticker, date LIMIT 10)
+"""
+
+
+def _profile_sql() -> str:
+    parts = []
+    for c in GOLD_NUMERIC_COLUMNS:
+        dtype = "bigint" if c == "volume" else "double"
+        nan = f"isnan({c})" if dtype == "double" else "false"
+        num = f"CASE WHEN {c} IS NOT NULL AND NOT {nan} THEN CAST({c} AS DOUBLE) END"
+        parts.append(f"""
+SELECT ticker, '{c}' AS column_name, '{dtype}' AS data_type, count(*) AS n_rows,
+       count(*) FILTER (WHERE {c} IS NULL) AS n_null, count(*) FILTER (WHERE {nan}) AS n_nan,
+       min({num}) AS min_value, max({num}) AS max_value
+FROM {_GOLD} GROUP BY ticker""")
+    return "\nUNION ALL".join(parts)
+
+
+#: Per ticker and numeric column profile of Gold.
+LAYER_PROFILE_SQL = _profile_sql()

@@ -13,11 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.operators.indicators import GOLD_SQL
 from barlake.operators.positions import number_rows
 from barlake.schemas import GOLD_COLUMNS
 
-BEST_FIRST = [F.desc_nulls_last("cum_ret"), F.asc("ticker")]
-WORST_FIRST = [F.asc_nulls_first("cum_ret"), F.desc("ticker")]
+
+
+def best_first():
+    """Ranking order: cumulative return descending, NULL last, then ticker ascending."""
+    return [F.desc_nulls_last("cum_ret"), F.asc("ticker")]
+
+
+def worst_first():
+    """The reverse of :func:`best_first`."""
+    return [F.asc_nulls_first("cum_ret"), F.desc("ticker")]
 
 
 def latest_dates(gold: DataFrame) -> DataFrame:
@@ -65,7 +74,7 @@ def stale_tickers(gold: DataFrame) -> DataFrame:
 
 def rank_performance(rows: DataFrame) -> DataFrame:
     """Number one-row-per-ticker (ticker, cum_ret) rows best first: position 1..n."""
-    return number_rows(rows.select("ticker", "cum_ret"), BEST_FIRST).select(
+    return number_rows(rows.select("ticker", "cum_ret"), best_first()).select(
         "position", "ticker", "cum_ret")
 
 
@@ -82,10 +91,10 @@ def top_and_bottom(rows: DataFrame, k: int = 5) -> DataFrame:
     sides overlap when there are fewer than ``2k`` rows.
     """
     rows = rows.select("ticker", "cum_ret")
-    best = Window.orderBy(*BEST_FIRST)  # over at most k rows
-    top = (rows.orderBy(*BEST_FIRST).limit(k)
+    best = Window.orderBy(*best_first())  # over at most k rows
+    top = (rows.orderBy(*best_first()).limit(k)
            .withColumn("position", F.row_number().over(best)).withColumn("side", F.lit("top")))
-    bottom = (rows.orderBy(*WORST_FIRST).limit(k)
+    bottom = (rows.orderBy(*worst_first()).limit(k)
               .withColumn("position", F.row_number().over(best))
               .withColumn("side", F.lit("bottom")))
     return top.unionByName(bottom).select(
@@ -105,8 +114,8 @@ def daily_leaderboard(gold: DataFrame, k: int = 5) -> DataFrame:
     its best row: ``m - worst_rank + 1`` with ``m`` the side's size.
     """
     rows = gold.select("date", "ticker", "cum_ret")
-    best = Window.partitionBy("date").orderBy(*BEST_FIRST)
-    worst = Window.partitionBy("date").orderBy(*WORST_FIRST)
+    best = Window.partitionBy("date").orderBy(*best_first())
+    worst = Window.partitionBy("date").orderBy(*worst_first())
     top = (rows.withColumn("position", F.row_number().over(best))
            .where(F.col("position") <= k).withColumn("side", F.lit("top")))
     bottom = (rows.withColumn("_worst", F.row_number().over(worst))
@@ -116,3 +125,74 @@ def daily_leaderboard(gold: DataFrame, k: int = 5) -> DataFrame:
               .withColumn("side", F.lit("bottom")).drop("_worst"))
     return top.unionByName(bottom).select(
         "side", F.col("position").cast("int").alias("position"), "ticker", "cum_ret", "date")
+
+
+# Reference SQL (DuckDB) for the operators above; see the test suite.
+_GOLD = f"({GOLD_SQL})"
+
+#: Latest date per ticker.
+LATEST_DATES_SQL = f"SELECT ticker, max(date) AS date FROM {_GOLD} GROUP BY ticker"
+
+#: Latest Gold row per ticker.
+LATEST_ROWS_SQL = f"""
+SELECT g.* FROM {_GOLD} g JOIN ({LATEST_DATES_SQL}) l USING (ticker, date)
+"""
+
+#: Rows on the table's latest date.
+_ON_LATEST = f"SELECT * FROM {_GOLD} WHERE date = (SELECT max(date) FROM {_GOLD})"
+
+#: Tickers on the latest date.
+FRESH_TICKERS_SQL = f"SELECT ticker, date FROM ({_ON_LATEST})"
+
+#: Tickers behind the latest date.
+STALE_TICKERS_SQL = f"""
+SELECT ticker, date AS last_date,
+       CAST((SELECT max(date) FROM {_GOLD}) - date AS INTEGER) AS days_behind
+FROM ({LATEST_DATES_SQL}) WHERE date < (SELECT max(date) FROM {_GOLD})
+"""
+
+
+def ranking_sql(rows_sql: str) -> str:
+    """Positions of one-row-per-ticker (ticker, cum_ret) rows, best first."""
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY cum_ret DESC NULLS LAST, ticker) AS INTEGER) AS position,
+       ticker, cum_ret
+FROM ({rows_sql})
+"""
+
+
+def leaderboard_sql(rows_sql: str, k: int = 5) -> str:
+    """Top and bottom ``k`` of the ranking of ``rows_sql``, numbered best first."""
+    return f"""
+WITH r AS ({ranking_sql(rows_sql)}), n AS (SELECT count(*) AS n FROM r)
+SELECT 'top' AS side, position, ticker, cum_ret FROM r WHERE position <= {k}
+UNION ALL
+SELECT 'bottom' AS side, CAST(position - (n.n - least({k}, n.n)) AS INTEGER) AS position,
+       ticker, cum_ret
+FROM r, n WHERE position > n.n - {k}
+"""
+
+
+#: Fresh tickers ranked.
+PERFORMANCE_RANKING_SQL = ranking_sql(_ON_LATEST)
+#: The leaderboard.
+LEADERBOARD_SQL = leaderboard_sql(_ON_LATEST)
+#: Leaderboard among universe tickers.
+UNIVERSE_LEADERBOARD_SQL = leaderboard_sql(f"""
+WITH u AS (SELECT * FROM {_GOLD} WHERE ticker IN (SELECT ticker FROM listings WHERE in_universe))
+SELECT * FROM u WHERE date = (SELECT max(date) FROM u)""")
+
+#: The leaderboard for every date.
+DAILY_LEADERBOARD_SQL = f"""
+WITH r AS (
+  SELECT date, ticker, cum_ret,
+         row_number() OVER (PARTITION BY date ORDER BY cum_ret DESC NULLS LAST, ticker) AS position,
+         count(*) OVER (PARTITION BY date) AS n
+  FROM {_GOLD})
+SELECT 'top' AS side, CAST(position AS INTEGER) AS position, ticker, cum_ret, date
+FROM r WHERE position <= 5
+UNION ALL
+SELECT 'bottom' AS side, CAST(position - (n - least(5, n)) AS INTEGER) AS position, ticker,
+       cum_ret, date
+FROM r WHERE position > n - 5
+"""

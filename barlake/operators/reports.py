@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.functions import money_label, parse_day_bound, percent_label, trend_label
+from barlake.operators.indicators import GOLD_SQL
 
 _DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 # Sentinels standing for a missing lower or upper bound.
@@ -225,3 +226,59 @@ def request_series(requests: DataFrame, gold: DataFrame) -> DataFrame:
     ranges = parsed.select("ticker", "lo_key", "hi_key").distinct()
     rows = range_rows(gold, ranges)
     return parsed.join(rows, ["ticker", "lo_key", "hi_key"]).select("request_id", *REQUEST_SERIES)
+
+
+# Reference SQL (DuckDB) for the operators above, at their default parameters
+# (ticker XQTM, range 2025-09-01 to 2025-11-28); see the test suite.
+_GOLD = f"({GOLD_SQL})"
+
+#: Whole history of the default ticker.
+TICKER_HISTORY_SQL = f"SELECT * FROM {_GOLD} WHERE ticker = 'XQTM'"
+#: Default ticker within the default range.
+DATE_RANGE_SLICE_SQL = (f"SELECT * FROM {_GOLD} WHERE ticker = 'XQTM' "
+                        "AND date BETWEEN DATE '2025-09-01' AND DATE '2025-11-28'")
+PRICE_SERIES_SQL = f"SELECT {', '.join(PRICE_SERIES)} FROM ({DATE_RANGE_SLICE_SQL})"
+RETURN_SERIES_SQL = f"SELECT {', '.join(RETURN_SERIES)} FROM ({DATE_RANGE_SLICE_SQL})"
+VOLATILITY_SERIES_SQL = f"SELECT {', '.join(VOLATILITY_SERIES)} FROM ({DATE_RANGE_SLICE_SQL})"
+
+#: Last bar in the default range per ticker.
+KPI_SNAPSHOT_SQL = f"""
+SELECT ticker, max(date) AS date, arg_max_null(close, date) AS close,
+       arg_max_null(cum_ret, date) AS cum_ret, arg_max_null(vol20, date) AS vol20
+FROM {_GOLD} WHERE date BETWEEN DATE '2025-09-01' AND DATE '2025-11-28' GROUP BY ticker
+"""
+
+_REQUESTS = """
+SELECT request_id, ticker, start_date, end_date,
+       CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?')
+            THEN TRY_CAST(substr(start_date, 1, 10) AS DATE) END AS lo,
+       CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?')
+            THEN TRY_CAST(substr(end_date, 1, 10) AS DATE) END AS hi
+FROM chart_requests
+"""
+
+#: Each request answered from the latest Gold row in its range.
+REQUEST_KPIS_SQL = f"""
+WITH r AS ({_REQUESTS}),
+q AS (SELECT *, (start_date IS NOT NULL AND lo IS NULL) OR (end_date IS NOT NULL AND hi IS NULL)
+                AS bad FROM r),
+m AS (SELECT q.request_id, arg_max_null(g.date, g.date) AS date, arg_max_null(g.close, g.date) AS close,
+             arg_max_null(g.cum_ret, g.date) AS cum_ret, arg_max_null(g.vol20, g.date) AS vol20
+      FROM q JOIN {_GOLD} g ON g.ticker = q.ticker
+                 AND (q.lo IS NULL OR g.date >= q.lo) AND (q.hi IS NULL OR g.date <= q.hi)
+      WHERE NOT q.bad GROUP BY q.request_id)
+SELECT q.request_id, q.ticker,
+       CASE WHEN q.bad THEN 'bad_range' WHEN m.request_id IS NOT NULL THEN 'ok' ELSE 'no_data' END
+         AS status,
+       m.date, m.close, m.cum_ret, m.vol20
+FROM q LEFT JOIN m USING (request_id)
+"""
+
+#: Gold rows of each answerable request's range.
+REQUEST_SERIES_SQL = f"""
+WITH r AS ({_REQUESTS})
+SELECT r.request_id, {', '.join('g.' + c for c in REQUEST_SERIES)}
+FROM r JOIN {_GOLD} g ON g.ticker = r.ticker
+       AND (r.lo IS NULL OR g.date >= r.lo) AND (r.hi IS NULL OR g.date <= r.hi)
+WHERE NOT ((r.start_date IS NOT NULL AND r.lo IS NULL) OR (r.end_date IS NOT NULL AND r.hi IS NULL))
+"""

@@ -57,3 +57,26 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
     wide = flagged.agg(*counts)
     return wide.select(F.inline(F.array(*[
         F.struct(F.lit(r).alias("rule"), F.col(r).alias("n_rows")) for r in RULES])))
+
+
+# Reference SQL (DuckDB) for :func:`quarantine`; see the test suite.
+QUARANTINE_SQL = """
+WITH v AS (
+  SELECT *, CASE WHEN NOT isnan("Open") THEN "Open" END AS o,
+            CASE WHEN NOT isnan("High") THEN "High" END AS h,
+            CASE WHEN NOT isnan("Low") THEN "Low" END AS l,
+            CASE WHEN NOT isnan("Close") THEN "Close" END AS c,
+            CASE WHEN NOT isnan("Volume") THEN "Volume" END AS v,
+            count(*) OVER (PARTITION BY fetch_id, "Ticker", "Date") AS copies
+  FROM bar_landing),
+f AS (
+  SELECT *, concat_ws(',',
+    CASE WHEN c IS NULL THEN 'missing_close' END,
+    CASE WHEN o <= 0 OR h <= 0 OR l <= 0 OR c <= 0 THEN 'nonpositive_price' END,
+    CASE WHEN h < l OR h < o OR h < c OR l > o OR l > c THEN 'high_low' END,
+    CASE WHEN v < 0 THEN 'negative_volume' END,
+    CASE WHEN copies > 1 THEN 'duplicate' END) AS reasons
+  FROM v)
+SELECT "Ticker", "Date", fetch_id, fetched_at, "Open", "High", "Low", "Close", "Volume", reasons
+FROM f WHERE reasons <> ''
+"""
