@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from barlake.operators import indicators, merge, profiling, ranking, reports, validation
 from barlake.operators.clean import build_silver, silver_types as _silver_types
 from barlake.plans import as_of, refresh
+from barlake.schemas import CURRENT_BARS_COLUMNS, GOLD_COLUMNS
 from barlake.session import scratch_dir
 from barlake.sources import payloads, tables
 
@@ -366,3 +367,55 @@ def layer_roundtrip(spark, tables_dir):
 def layer_guards(spark, tables_dir):
     """The missing-input and empty-write guards exercised on Silver, step by step."""
     return refresh.layer_guards(spark, silver(spark, tables_dir), scratch_dir(spark, "guards"))
+
+
+# -- streams and incremental refresh ---------------------------------------------------------
+
+def _run_landing_stream(spark, tables_dir, gold):
+    from barlake.streaming.bars import BarStore, start_landing_stream
+    root = scratch_dir(spark, "landing-stream")
+    store = BarStore(f"{root}/store")
+    query = start_landing_stream(spark, tables.arrivals_pattern(tables_dir, "bar_landing"), store,
+                                 f"{root}/checkpoint", gold=gold)
+    query.awaitTermination()
+    return store
+
+
+def stream_bar_merge(spark, tables_dir):
+    """Current Bronze bars maintained by a stream over the landed fetches."""
+    from barlake.streaming.bars import current_bars_table
+    store = _run_landing_stream(spark, tables_dir, gold=False)
+    return current_bars_table(spark, store).select(*CURRENT_BARS_COLUMNS)
+
+
+def stream_gold_refresh(spark, tables_dir):
+    """Gold maintained by a stream over the landed fetches."""
+    from barlake.streaming.bars import gold_table as stored_gold
+    store = _run_landing_stream(spark, tables_dir, gold=True)
+    return stored_gold(spark, store).select(*GOLD_COLUMNS)
+
+
+def stream_latest_kpis(spark, tables_dir):
+    """Latest close, cumulative return and volatility per ticker, maintained by a stream."""
+    from barlake.streaming.bars import latest_kpis_table
+    store = _run_landing_stream(spark, tables_dir, gold=True)
+    return latest_kpis_table(spark, store)
+
+
+def stream_ingest_payloads(spark, tables_dir):
+    """Bronze maintained by a stream over the saved vendor responses."""
+    from barlake.streaming.payloads import PayloadStore, bronze_table, start_response_stream
+    root = scratch_dir(spark, "response-stream")
+    store = PayloadStore(f"{root}/store")
+    query = start_response_stream(spark, tables.arrivals_pattern(tables_dir, "vendor_responses"),
+                                  tables.listings(spark, tables_dir), store, f"{root}/checkpoint")
+    query.awaitTermination()
+    return bronze_table(spark, store)
+
+
+def incremental_gold_refresh(spark, tables_dir):
+    """Stored Gold kept current by applying landed fetches month by month."""
+    from barlake.plans.incremental import incremental_gold_refresh as refresh_by_period
+    from barlake.streaming.bars import BarStore
+    store = BarStore(scratch_dir(spark, "incremental"))
+    return refresh_by_period(spark, tables.landing(spark, tables_dir), store).select(*GOLD_COLUMNS)

@@ -282,3 +282,10 @@ FROM r JOIN {_GOLD} g ON g.ticker = r.ticker
        AND (r.lo IS NULL OR g.date >= r.lo) AND (r.hi IS NULL OR g.date <= r.hi)
 WHERE NOT ((r.start_date IS NOT NULL AND r.lo IS NULL) OR (r.end_date IS NOT NULL AND r.hi IS NULL))
 """
+
+#: Each Gold ticker's latest row: date, close, cum_ret, vol20 (the snapshot without bounds).
+LATEST_KPIS_SQL = f"""
+SELECT ticker, max(date) AS date, arg_max_null(close, date) AS close,
+       arg_max_null(cum_ret, date) AS cum_ret, arg_max_null(vol20, date) AS vol20
+FROM {_GOLD} GROUP BY ticker
+"""

@@ -51,3 +51,12 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, key)
+
+
+def arrivals_pattern(tables_dir: str, name: str) -> str:
+    """Glob of the files a stream watches for a table: ``<name>*.parquet`` in the folder.
+
+    The table itself matches, and so does every later file landed beside it under the
+    same prefix, which the stream then picks up as new input.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}*.parquet"
