@@ -198,8 +198,7 @@ def ticker_risk_summary(spark, tables_dir):
 
 def layer_reconciliation(spark, tables_dir):
     """Per ticker, Silver rows against Gold rows (dropped = 1 + zero closes)."""
-    s = silver(spark, tables_dir)
-    return indicators.reconcile_layers(s, indicators.build_gold(s))
+    return indicators.reconcile_layers(silver_indicators(spark, tables_dir))
 
 
 def layer_counts(spark, tables_dir):

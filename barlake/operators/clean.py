@@ -61,7 +61,13 @@ FROM ({bronze_sql})
 """
 
 
+def silver_sql(bronze_sql: str) -> str:
+    """Silver over the Bronze rows of ``bronze_sql``: typed, bars without a close dropped."""
+    return (f"SELECT * FROM ({_silver_types_sql(bronze_sql)}) "
+            "WHERE close IS NOT NULL AND NOT isnan(close)")
+
+
 #: Current bars typed into Silver columns.
 SILVER_TYPES_SQL = _silver_types_sql(CURRENT_BARS_SQL)
 #: Silver: typed current bars with a close that is a number.
-SILVER_SQL = f"SELECT * FROM ({SILVER_TYPES_SQL}) WHERE close IS NOT NULL AND NOT isnan(close)"
+SILVER_SQL = silver_sql(CURRENT_BARS_SQL)

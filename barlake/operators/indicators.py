@@ -128,24 +128,26 @@ def risk_summary(gold: DataFrame) -> DataFrame:
         F.max_by("vol50", "date").alias("last_vol50"))
 
 
-def reconcile_layers(silver: DataFrame, gold: DataFrame) -> DataFrame:
-    """Per ticker, Silver rows against Gold rows: Gold drops the first bar and every
-    bar that follows a zero close, so ``dropped = 1 + zero_closes``."""
+def reconcile_layers(indicators: DataFrame) -> DataFrame:
+    """Per ticker, Silver rows against the Gold rows kept from them.
+
+    Takes :func:`with_indicators` over Silver, so Silver and Gold counts come from one
+    pass (one shuffle): a row is kept in Gold when it has a return and both averages.
+    Gold drops the first bar and every bar that follows a zero close, so
+    ``dropped = 1 + zero_closes``.
+    """
     w_next = Window.partitionBy("ticker").orderBy("date")
-    s = (silver.select("ticker", "date", "close")
-         .withColumn("_has_next", F.lead("date").over(w_next).isNotNull())
-         .groupBy("ticker")
-         .agg(F.count(F.lit(1)).alias("silver_rows"),
-              F.count(F.when((F.col("close") == 0) & F.col("_has_next"), 1)).alias("zero_closes"),
-              F.min("date").alias("first_silver_date")))
-    g = gold.groupBy("ticker").agg(F.count(F.lit(1)).alias("gold_rows"),
-                                   F.min("date").alias("first_gold_date"))
-    out = s.join(g, "ticker", "left")
-    return out.select(
-        "ticker", "silver_rows",
-        F.coalesce("gold_rows", F.lit(0)).cast("bigint").alias("gold_rows"),
-        (F.col("silver_rows") - F.coalesce("gold_rows", F.lit(0))).cast("bigint").alias("dropped"),
-        "zero_closes", "first_silver_date", "first_gold_date")
+    kept = F.col("ret").isNotNull() & F.col("sma20").isNotNull() & F.col("sma50").isNotNull()
+    rows = indicators.withColumn("_has_next", F.lead("date").over(w_next).isNotNull())
+    out = rows.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        F.count(F.when(kept, 1)).alias("gold_rows"),
+        F.count(F.when((F.col("close") == 0) & F.col("_has_next"), 1)).alias("zero_closes"),
+        F.min("date").alias("first_silver_date"),
+        F.min(F.when(kept, F.col("date"))).alias("first_gold_date"))
+    return out.select("ticker", "silver_rows", "gold_rows",
+                      (F.col("silver_rows") - F.col("gold_rows")).alias("dropped"),
+                      "zero_closes", "first_silver_date", "first_gold_date")
 
 
 # Reference SQL (DuckDB) for the operators above; see the test suite.
@@ -224,3 +226,17 @@ SELECT ss.ticker, silver_rows, coalesce(gold_rows, 0) AS gold_rows,
        first_gold_date
 FROM ss LEFT JOIN g USING (ticker)
 """
+
+
+def _indicator_columns_sql(*cols: str) -> str:
+    return f"SELECT {', '.join(cols)} FROM ({INDICATORS_SQL})"
+
+
+#: Per-Silver-row indicator views.
+DAILY_RETURN_SQL = _indicator_columns_sql("ticker", "date", "close", "prev_close", "ret")
+CUMULATIVE_RETURN_SQL = _indicator_columns_sql("ticker", "date", "ret", "cum_ret")
+MOVING_AVERAGES_SQL = _indicator_columns_sql("ticker", "date", "close", "sma20", "sma50")
+DRAWDOWN_SQL = _indicator_columns_sql("ticker", "date", "cum_ret", "cum_max", "drawdown")
+ROLLING_SHARPE_SQL = _indicator_columns_sql("ticker", "date", "sharpe20")
+ROLLING_STATS_SQL = _indicator_columns_sql("ticker", "date", "n20", "n50", "std20", "std50")
+ROLLING_VOLATILITY_SQL = _indicator_columns_sql("ticker", "date", "vol20", "vol50")
