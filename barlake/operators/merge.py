@@ -6,7 +6,7 @@ version from the latest fetch (greatest ``fetched_at``, then ``fetch_id``).
 
 All operators here aggregate on (Ticker, Date) or finer keys.  A heavily watched
 ticker spreads over its many days, so no single task receives a hot group, and
-every aggregate is hash-based with map-side partial aggregation.
+every aggregate combines map-side before the shuffle.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions import fetch_order, is_number, same_value, utc_instant
+from barlake.functions import is_number, same_value, utc_instant
 from barlake.schemas import CURRENT_BARS_COLUMNS
 
 _VALUES = ["Open", "High", "Low", "Close", "Volume"]
@@ -26,12 +26,15 @@ def merge_versions(bars: DataFrame) -> DataFrame:
     The winning version keeps its NULL and NaN values even where an older fetch had a
     number.  Copies within a fetch are identical, so which copy wins does not matter.
     The result does not depend on row order or partitioning.
+
+    ``max`` over a struct led by (fetched_at, fetch_id) picks the latest version with
+    its values in one aggregate, combined map-side, so a ticker re-delivered by many
+    fetches is reduced before the shuffle.
     """
-    order = fetch_order("fetched_at", "fetch_id")
-    picked = [F.max_by(c, "_order").alias(c) for c in _VALUES + ["fetch_id", "fetched_at"]]
-    return (bars.select(*CURRENT_BARS_COLUMNS, order.alias("_order"))
-            .groupBy("Ticker", "Date").agg(*picked)
-            .select(*CURRENT_BARS_COLUMNS))
+    latest = F.max(F.struct("fetched_at", "fetch_id", *_VALUES)).alias("_v")
+    return (bars.groupBy("Ticker", "Date").agg(latest)
+            .select(*[F.col(f"_v.{c}").alias(c) if c not in ("Ticker", "Date") else c
+                      for c in CURRENT_BARS_COLUMNS]))
 
 
 def bars_as_of(bars: DataFrame, cutoff) -> DataFrame:
@@ -77,15 +80,15 @@ def restatements(bars: DataFrame) -> DataFrame:
     A version is (Open, High, Low, Close, Volume) with NULL equal to NULL and NaN
     equal to NaN; grouping on the struct gives exactly that equality.
     """
-    order = fetch_order("fetched_at", "fetch_id")
     version = F.struct(*_VALUES)
+    by_fetch = F.struct("fetched_at", "fetch_id", "Close")
     return (bars.groupBy("Ticker", "Date")
             .agg(F.count_distinct("fetch_id").alias("n_fetches"),
                  F.count_distinct(version).alias("n_versions"),
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at"),
-                 F.min_by("Close", order).alias("close_first"),
-                 F.max_by("Close", order).alias("close_last"))
+                 F.min(by_fetch)["Close"].alias("close_first"),
+                 F.max(by_fetch)["Close"].alias("close_last"))
             .where(F.col("n_versions") >= 2))
 
 

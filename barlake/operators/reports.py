@@ -192,13 +192,14 @@ def request_kpi_labels(requests: DataFrame, gold: DataFrame) -> DataFrame:
     return with_labels(ok).select("request_id", "ticker", "date", *LABEL_COLUMNS)
 
 
-def range_rows(gold: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Gold rows inside each distinct (ticker, lo_key, hi_key) range.
+def range_rows(gold: DataFrame, ranges: DataFrame, carry=()) -> DataFrame:
+    """Gold rows inside each (ticker, lo_key, hi_key) range, with the ``carry`` columns.
 
     A range join on ticker alone would test every range against every bar of its
     ticker.  Instead each range is clamped to its ticker's history, expanded into the
     calendar months it touches, and equi-joined to Gold on (ticker, month); only bars
-    of the touched months are tested against the bounds.
+    of the touched months are tested against the bounds.  The per-ticker history spans
+    are one row per ticker, joined as a small side.
     """
     spans = gold.groupBy("ticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
     clamped = (ranges.join(spans, "ticker")
@@ -210,22 +211,22 @@ def range_rows(gold: DataFrame, ranges: DataFrame) -> DataFrame:
     bars = gold.withColumn("_month", F.trunc("date", "month"))
     return (months.join(bars, ["ticker", "_month"])
             .where(F.col("date").between(F.col("_lo"), F.col("_hi")))
-            .select("ticker", "lo_key", "hi_key", *REQUEST_SERIES))
+            .select(*carry, "ticker", *REQUEST_SERIES))
 
 
 def request_series(requests: DataFrame, gold: DataFrame) -> DataFrame:
     """Chart rows for every answerable request: all Gold rows of its ticker in its range.
 
-    Rows are computed once per distinct range and then attached to the requests that
-    asked for it; adaptive skew handling splits a range many requests share.
+    The output is one row per request and bar in range, so work follows the output.  A
+    range many requests share forms a hot (ticker, month) join key on the request side
+    only; adaptive skew-join handling splits it, and no request meets more than the bars
+    of the months it touches.
     """
     parsed = _answerable(parse_requests(requests)).select(
         "request_id", "ticker",
         F.coalesce("lo", F.lit(_FAR_PAST).cast("date")).alias("lo_key"),
         F.coalesce("hi", F.lit(_FAR_FUTURE).cast("date")).alias("hi_key"))
-    ranges = parsed.select("ticker", "lo_key", "hi_key").distinct()
-    rows = range_rows(gold, ranges)
-    return parsed.join(rows, ["ticker", "lo_key", "hi_key"]).select("request_id", *REQUEST_SERIES)
+    return range_rows(gold, parsed, carry=("request_id",)).select("request_id", *REQUEST_SERIES)
 
 
 # Reference SQL (DuckDB) for the operators above, at their default parameters

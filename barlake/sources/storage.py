@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -51,12 +52,20 @@ def write_layer(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet
     first, so each value's rows are written by one task into one file (sorted by
     ``sort_by`` for data skipping) instead of one small file per task.  The row count
     comes from an observation of the write itself, not from a second pass.
+
+    The emptiness check and the write are two actions over the same rows; the rows are
+    persisted (memory, spilling to disk) in between so the write reuses the check's
+    shuffle output instead of recomputing the whole plan.
     """
-    if df.isEmpty():
-        return LayerWrite("skipped", 0)
-    seen = Observation("layer_write")
-    out = df.observe(seen, F.count(F.lit(1)).alias("n_rows")).repartition(partition_by)
-    out = out.sortWithinPartitions(partition_by, *([sort_by] if sort_by else []))
-    (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(partition_by).save(path))
-    return LayerWrite("written", int(seen.get["n_rows"]))
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if staged.isEmpty():
+            return LayerWrite("skipped", 0)
+        seen = Observation("layer_write")
+        out = staged.observe(seen, F.count(F.lit(1)).alias("n_rows")).repartition(partition_by)
+        out = out.sortWithinPartitions(partition_by, *([sort_by] if sort_by else []))
+        (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(partition_by).save(path))
+        return LayerWrite("written", int(seen.get["n_rows"]))
+    finally:
+        staged.unpersist()
