@@ -418,3 +418,8 @@ def incremental_gold_refresh(spark, tables_dir):
     from barlake.streaming.bars import BarStore
     store = BarStore(scratch_dir(spark, "incremental"))
     return refresh_by_period(spark, tables.landing(spark, tables_dir), store).select(*GOLD_COLUMNS)
+
+
+def quarantine_counts(spark, tables_dir):
+    """Flagged landed rows written to a quarantine table; rows per data-quality rule."""
+    return validation.write_quarantine(tables.landing(spark, tables_dir), scratch_dir(spark, "quarantine"))

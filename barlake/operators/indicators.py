@@ -55,18 +55,24 @@ def with_indicators(silver: DataFrame, key: str = "ticker", order: str = "date",
     ret = F.col("ret")
     lvl1 = silver.withColumn("prev_close", F.lag("close").over(ws["w"]))
     lvl1 = lvl1.withColumn("ret", F.try_divide(F.col("close"), F.col("prev_close")) - F.lit(1.0))
-    log_growth = F.when(ret > -1.0, F.log1p(ret))
-    std_s = F.stddev_samp(ret).over(trail_s)
-    std_l = F.stddev_samp(ret).over(trail_l)
-    root = F.lit(math.sqrt(periods))
+    # Each window aggregate once, in one Window operator; derived values follow.
     lvl2 = lvl1.withColumns({
-        "cum_ret": F.exp(F.sum(log_growth).over(to_now)) - F.lit(1.0),
+        "_log_growth": F.sum(F.when(ret > -1.0, F.log1p(ret))).over(to_now),
         "sma20": F.avg("close").over(trail_s),
         "sma50": F.avg("close").over(trail_l),
-        "sharpe20": F.try_divide(F.avg(ret).over(trail_s), std_s),
-        "vol20": F.when(F.count(ret).over(trail_s) >= short, root * std_s),
-        "vol50": F.when(F.count(ret).over(trail_l) >= long, root * std_l),
+        "_mean_s": F.avg(ret).over(trail_s),
+        "_std_s": F.stddev_samp(ret).over(trail_s),
+        "_n_s": F.count(ret).over(trail_s),
+        "_std_l": F.stddev_samp(ret).over(trail_l),
+        "_n_l": F.count(ret).over(trail_l),
     })
+    root = F.lit(math.sqrt(periods))
+    lvl2 = lvl2.withColumns({
+        "cum_ret": F.exp("_log_growth") - F.lit(1.0),
+        "sharpe20": F.try_divide(F.col("_mean_s"), F.col("_std_s")),
+        "vol20": F.when(F.col("_n_s") >= short, root * F.col("_std_s")),
+        "vol50": F.when(F.col("_n_l") >= long, root * F.col("_std_l")),
+    }).drop("_log_growth", "_mean_s", "_std_s", "_n_s", "_std_l", "_n_l")
     lvl3 = lvl2.withColumn("cum_max", F.max("cum_ret").over(to_now))
     return lvl3.withColumn("drawdown", F.col("cum_ret") - F.col("cum_max"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import is_number
@@ -27,11 +27,17 @@ def flag_bars(bars: DataFrame) -> DataFrame:
     """Add ``reasons``: the broken rules joined by ',' (empty when none).
 
     Rules are tested only on values that are numbers, except ``missing_close``.  The
-    duplicate rule counts rows per (fetch_id, Ticker, Date) with a window, a single
-    shuffle on a key whose groups hold only the copies of one row.
+    duplicate rule needs the number of copies of each (fetch_id, Ticker, Date): it is
+    counted with an aggregate that combines map-side, then joined back on the key.  A
+    window over the key would instead gather every copy of a row into one task, however
+    many times the row was landed; the join's count side has one row per key, and
+    adaptive skew handling splits a heavily repeated key on the row side.
     """
     o, h, l, c, v = (_num(x) for x in ("Open", "High", "Low", "Close", "Volume"))
-    copies = F.count(F.lit(1)).over(Window.partitionBy("fetch_id", "Ticker", "Date"))
+    key = ["fetch_id", "Ticker", "Date"]
+    counts = bars.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
+    bars = bars.join(counts, key, "left").select(*bars.columns, "_copies")
+    copies = F.col("_copies")
     rules = {
         "missing_close": ~is_number("Close"),
         "nonpositive_price": _any(o <= 0, h <= 0, l <= 0, c <= 0),
@@ -40,7 +46,7 @@ def flag_bars(bars: DataFrame) -> DataFrame:
         "duplicate": copies > 1,
     }
     reasons = F.concat_ws(",", *[F.when(rules[name], F.lit(name)) for name in RULES])
-    return bars.withColumn("reasons", reasons)
+    return bars.withColumn("reasons", reasons).drop("_copies")
 
 
 def quarantine(bars: DataFrame) -> DataFrame:
@@ -80,3 +86,12 @@ f AS (
 SELECT "Ticker", "Date", fetch_id, fetched_at, "Open", "High", "Low", "Close", "Volume", reasons
 FROM f WHERE reasons <> ''
 """
+
+
+
+def write_quarantine(bars: DataFrame, path: str) -> DataFrame:
+    """Write the flagged rows to a quarantine table at ``path`` (partitioned by ticker)
+    and return the number of flagged rows per rule, counted from what was written."""
+    flagged = quarantine(bars)
+    flagged.write.mode("overwrite").partitionBy("Ticker").parquet(path)
+    return rule_counts(bars.sparkSession.read.schema(flagged.schema).parquet(path))
