@@ -295,8 +295,8 @@ def leaderboard_as_of(spark, tables_dir, cutoff=DEFAULT_CUTOFF):
 # -- reports -------------------------------------------------------------------------------
 
 def ticker_history(spark, tables_dir, ticker=DEFAULT_TICKER):
-    """Whole Gold history of one ticker."""
-    return reports.for_ticker(gold(spark, tables_dir), ticker)
+    """Whole Gold history of one ticker, in date order."""
+    return reports.history(gold(spark, tables_dir), ticker)
 
 
 def date_range_slice(spark, tables_dir, ticker=DEFAULT_TICKER, start=DEFAULT_START, end=DEFAULT_END):

@@ -57,6 +57,11 @@ def for_ticker(df: DataFrame, ticker: str | None) -> DataFrame:
     return df if ticker is None else df.where(F.col("ticker") == F.lit(ticker))
 
 
+def history(gold: DataFrame, ticker: str) -> DataFrame:
+    """Whole history of one ticker in date order (the ticker filter reaches the scan)."""
+    return for_ticker(gold, ticker).orderBy("date")
+
+
 def date_range_slice(gold: DataFrame, ticker: str, start=None, end=None) -> DataFrame:
     """Gold rows of ``ticker`` within the inclusive range."""
     return in_range(for_ticker(gold, ticker), start, end)
