@@ -191,6 +191,11 @@ def max_drawdown(spark, tables_dir):
     return indicators.max_drawdown(gold(spark, tables_dir))
 
 
+def drawdown_episodes(spark, tables_dir):
+    """Every drawdown episode of every ticker: peak, trough, depth and recovery."""
+    return indicators.drawdown_episodes(gold(spark, tables_dir))
+
+
 def ticker_risk_summary(spark, tables_dir):
     """One risk summary row per Gold ticker."""
     return indicators.risk_summary(gold(spark, tables_dir))

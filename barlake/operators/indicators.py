@@ -116,6 +116,36 @@ def max_drawdown(gold: DataFrame) -> DataFrame:
         F.min_by("cum_max", key).alias("peak_cum_ret"))
 
 
+def drawdown_episodes(gold: DataFrame) -> DataFrame:
+    """Each drawdown episode of each ticker: peak, trough, depth and recovery.
+
+    A row at a running peak (drawdown 0) starts an episode; the rows below that peak
+    until the next one belong to it.  Per episode: the peak's date and cumulative
+    return, the earliest date of the deepest drawdown, the depth, the number of bars
+    below the peak and the date of the next peak (NULL while not recovered).  Episodes
+    without a bar below the peak are omitted.  The running count, the per-episode
+    aggregate and the ``lead`` all work within a ticker's partition of the one shuffle.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    dd = F.col("drawdown")
+    at_peak = F.coalesce(dd >= 0, F.lit(False))
+    rows = gold.select("ticker", "date", "cum_max", "drawdown").withColumn(
+        "episode", F.sum(F.when(at_peak, 1).otherwise(0)).over(
+            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    deepest = F.when(dd.isNotNull(), F.struct(dd, F.col("date")))
+    episodes = rows.groupBy("ticker", "episode").agg(
+        F.min(F.when(at_peak, F.col("date"))).alias("peak_date"),
+        F.max("cum_max").alias("peak_cum_ret"),
+        F.min_by("date", deepest).alias("trough_date"),
+        F.min(dd).alias("depth"),
+        F.count(F.when(dd < 0, 1)).alias("bars_below_peak"))
+    by_episode = Window.partitionBy("ticker").orderBy("episode")
+    return (episodes.withColumn("recovery_date", F.lead("peak_date").over(by_episode))
+            .where(F.col("depth") < 0)
+            .select("ticker", "peak_date", "peak_cum_ret", "trough_date", "depth",
+                    "bars_below_peak", "recovery_date"))
+
+
 def risk_summary(gold: DataFrame) -> DataFrame:
     """One summary row per ticker: span, latest level and return, worst drawdown,
     return extremes and latest volatilities."""

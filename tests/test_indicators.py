@@ -86,3 +86,41 @@ def test_max_drawdown_earliest_trough(spark):
     assert len(rows) == 1 and math.isclose(rows[0].max_drawdown, -3.0)
     assert rows[0].trough_date.isoformat() == "2024-01-03"
     assert math.isclose(rows[0].peak_cum_ret, 3.0)
+
+
+def _episodes_by_hand(rows):
+    """Brute force: walk one ticker's (date, cum_max, drawdown) rows in date order."""
+    out, current = [], None
+    for date, cum_max, dd in rows:
+        if dd is not None and dd >= 0:
+            if current and current["depth"] < 0:
+                current["recovery"] = date
+                out.append(current)
+            current = {"peak": date, "level": cum_max, "depth": 0.0, "trough": None, "below": 0,
+                       "recovery": None}
+        elif current is not None and dd is not None and dd < 0:
+            current["below"] += 1
+            if dd < current["depth"]:
+                current["depth"], current["trough"] = dd, date
+    if current and current["depth"] < 0:
+        out.append(current)
+    return out
+
+
+def test_drawdown_episodes_match_brute_force(spark):
+    import random
+    from barlake.operators.indicators import drawdown_episodes
+    rnd = random.Random(11)
+    closes = [100.0]
+    for _ in range(300):
+        closes.append(round(closes[-1] * (1 + rnd.uniform(-0.04, 0.04)), 2))
+    closes[150] = 0.0       # a zero close: the next bar has no return
+    gold = build_gold(silver_rows(spark, closes))
+    rows = [(r.date, r.cum_max, r.drawdown) for r in gold.orderBy("date").collect()]
+    want = _episodes_by_hand(rows)
+    got = drawdown_episodes(gold).orderBy("peak_date").collect()
+    assert len(got) == len(want) > 3
+    for g, w in zip(got, want):
+        assert (g.peak_date, g.trough_date, g.recovery_date, g.bars_below_peak) == \
+            (w["peak"], w["trough"], w["recovery"], w["below"])
+        assert math.isclose(g.depth, w["depth"]) and math.isclose(g.peak_cum_ret, w["level"])
