@@ -69,3 +69,54 @@ def test_incremental_refresh_resumes(spark, workdir):
     expected = build_gold(build_silver(merge_versions(landed)))
     cols = ["ticker", "date", "cum_ret"]
     assert _rows(first, cols) == _rows(expected, cols) == _rows(again, cols)
+
+
+def _files(folder):
+    out = {}
+    for root, _, names in os.walk(folder):
+        for n in names:
+            if n.endswith(".parquet"):
+                p = os.path.join(root, n)
+                out[p] = os.stat(p).st_mtime_ns
+    return out
+
+
+def test_batches_leave_untouched_tickers_alone(spark, workdir):
+    from barlake.streaming.bars import apply_landed_batch
+    rows = _fetches()
+    store = BarStore(os.path.join(workdir, "store"))
+    apply_landed_batch(landing_rows(spark, rows), store)
+    before = _files(os.path.join(store.gold, "ticker=BBB"))
+    late = [("AAA", dt.date(2024, 1, 3), 77.0, 500, dt.datetime(2024, 4, 1, tzinfo=UTC))]
+    apply_landed_batch(landing_rows(spark, late), store)
+    assert _files(os.path.join(store.gold, "ticker=BBB")) == before
+    revised = {r.date: r.close for r in gold_table(spark, store).where("ticker = 'AAA'").collect()}
+    assert revised[dt.date(2024, 1, 3)] == 77.0
+    everything = landing_rows(spark, rows + late)
+    expected = build_gold(build_silver(merge_versions(everything)))
+    cols = ["ticker", "date", "cum_ret", "vol20"]
+    assert _rows(gold_table(spark, store), cols) == _rows(expected, cols)
+
+
+def test_payload_batches_keep_newest_response(spark, workdir):
+    from barlake import schemas
+    from barlake.sources.payloads import ingest_bars
+    from barlake.streaming.payloads import PayloadStore, apply_response_batch, bronze_table, failures_table
+
+    # Response bodies made up for the test.
+    def body(close):
+        return '{"Time Series (Daily)": {"2024-01-02": {"4. close": "%s"}}}' % close
+    at = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    newer = (2, "AAA", at + dt.timedelta(days=1), "full", 200, body(20))
+    older = (1, "AAA", at, "full", 200, body(10))
+    broken = (3, "AAA", at + dt.timedelta(days=2), "full", 200, '{"Time Series (Daily)": {"2024')
+    listings = spark.createDataFrame([("AAA", True)], "ticker string, in_universe boolean")
+    store = PayloadStore(os.path.join(workdir, "p"))
+    # The third call replays batch 1, as a restart after a failure would.
+    for batch_id, batch in [(0, [newer]), (1, [older, broken]), (1, [older, broken])]:
+        apply_response_batch(spark.createDataFrame(batch, schemas.RESPONSES), batch_id, listings, store)
+    assert [r.Close for r in bronze_table(spark, store).collect()] == [20.0]
+    everything = spark.createDataFrame([newer, older, broken], schemas.RESPONSES)
+    assert [r.Close for r in ingest_bars(everything, listings).collect()] == [20.0]
+    failures = failures_table(spark, store).collect()
+    assert [(r.response_id, r.batch_id, r.reason) for r in failures] == [(3, 1, "malformed")]
