@@ -207,13 +207,15 @@ def layer_reconciliation(spark, tables_dir):
 
 
 def layer_counts(spark, tables_dir):
-    """Row and ticker counts of the landed, Bronze, Silver and Gold layers."""
+    """Row and ticker counts of the landed, Bronze, Silver and Gold layers.
+
+    Silver and Gold are counted in one aggregate over the indicator frame (a Silver row
+    is in Gold when it has a return and both averages), so the chain runs once.
+    """
     landed = tables.landing(spark, tables_dir)
     bronze = merge.merge_versions(landed)
-    s = build_silver(bronze)
-    return profiling.layer_counts([("landing", landed, "Ticker"), ("bronze", bronze, "Ticker"),
-                                   ("silver", s, "ticker"),
-                                   ("gold", indicators.build_gold(s), "ticker")])
+    return profiling.layer_counts([("landing", landed, "Ticker"), ("bronze", bronze, "Ticker")]) \
+        .unionByName(profiling.silver_gold_counts(indicators.with_indicators(build_silver(bronze))))
 
 
 def distinct_tickers(spark, tables_dir):

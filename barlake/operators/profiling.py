@@ -27,6 +27,20 @@ def layer_counts(layers) -> DataFrame:
     return out
 
 
+def silver_gold_counts(indicators: DataFrame) -> DataFrame:
+    """Silver and Gold row and ticker counts from Silver rows with their indicators."""
+    kept = F.col("ret").isNotNull() & F.col("sma20").isNotNull() & F.col("sma50").isNotNull()
+    wide = indicators.agg(
+        F.count(F.lit(1)).alias("s_rows"), F.count_distinct("ticker").alias("s_tickers"),
+        F.count(F.when(kept, 1)).alias("g_rows"),
+        F.count_distinct(F.when(kept, F.col("ticker"))).alias("g_tickers"))
+    return wide.select(F.inline(F.array(
+        F.struct(F.lit("silver").alias("layer"), F.col("s_rows").alias("n_rows"),
+                 F.col("s_tickers").alias("n_tickers")),
+        F.struct(F.lit("gold").alias("layer"), F.col("g_rows").alias("n_rows"),
+                 F.col("g_tickers").alias("n_tickers")))))
+
+
 def distinct_tickers(gold: DataFrame) -> DataFrame:
     """Tickers with Gold rows, as offered for selection."""
     return gold.select("ticker").distinct()
