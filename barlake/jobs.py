@@ -351,6 +351,11 @@ def request_series(spark, tables_dir):
     return reports.request_series(tables.requests(spark, tables_dir), gold(spark, tables_dir))
 
 
+def request_load(spark, tables_dir):
+    """Logged requests per ticker and day, by answer status."""
+    return reports.request_load(tables.requests(spark, tables_dir), gold(spark, tables_dir))
+
+
 def request_kpi_labels(spark, tables_dir):
     """KPI card labels of every logged request that has data."""
     return reports.request_kpi_labels(tables.requests(spark, tables_dir), gold(spark, tables_dir))

@@ -14,7 +14,8 @@ import re
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions import money_label, parse_day_bound, percent_label, trend_label
+from barlake.functions import (calendar_date, money_label, parse_day_bound, percent_label,
+                               trend_label)
 from barlake.operators.indicators import GOLD_SQL
 
 _DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
@@ -191,6 +192,24 @@ def request_kpis(requests: DataFrame, gold: DataFrame) -> DataFrame:
         F.when(ok, f["cum_ret"]).alias("cum_ret"), F.when(ok, f["vol20"]).alias("vol20"))
 
 
+def request_load(requests: DataFrame, gold: DataFrame) -> DataFrame:
+    """Logged requests per ticker (as sent) and UTC day, by answer status.
+
+    Sizes the serving side: how often each ticker is asked for and how many answers
+    have data.  The grouping combines map-side, so a ticker drawing most requests is
+    reduced before the shuffle.
+    """
+    answered = request_kpis(requests, gold).select("request_id", "status")
+    day = calendar_date("requested_at").alias("day")
+    rows = requests.select("request_id", "ticker", day).join(answered, "request_id")
+    status = F.col("status")
+    return rows.groupBy("ticker", "day").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count(F.when(status == "ok", 1)).alias("n_ok"),
+        F.count(F.when(status == "no_data", 1)).alias("n_no_data"),
+        F.count(F.when(status == "bad_range", 1)).alias("n_bad_range"))
+
+
 def request_kpi_labels(requests: DataFrame, gold: DataFrame) -> DataFrame:
     """Card labels for every request answered 'ok'."""
     ok = request_kpis(requests, gold).where(F.col("status") == "ok")
@@ -295,3 +314,14 @@ SELECT ticker, max(date) AS date, arg_max_null(close, date) AS close,
        arg_max_null(cum_ret, date) AS cum_ret, arg_max_null(vol20, date) AS vol20
 FROM {_GOLD} GROUP BY ticker
 """
+
+#: Requests per ticker and UTC day by answer status.
+REQUEST_LOAD_SQL = f"""
+WITH k AS ({REQUEST_KPIS_SQL})
+SELECT r.ticker, CAST(timezone('UTC', r.requested_at) AS DATE) AS day, count(*) AS n_requests,
+       count(*) FILTER (WHERE k.status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE k.status = 'no_data') AS n_no_data,
+       count(*) FILTER (WHERE k.status = 'bad_range') AS n_bad_range
+FROM chart_requests r JOIN k USING (request_id)
+GROUP BY r.ticker, CAST(timezone('UTC', r.requested_at) AS DATE)
+"""
