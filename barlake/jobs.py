@@ -13,7 +13,6 @@ without a close dropped), enriched into Gold (indicators, warm-up rows dropped).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barlake.operators import indicators, merge, profiling, ranking, reports, validation
 from barlake.operators.clean import build_silver, silver_types as _silver_types

@@ -11,10 +11,10 @@ every aggregate combines map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions import is_number, same_value, utc_instant
+from barlake.functions import utc_instant
 from barlake.schemas import CURRENT_BARS_COLUMNS
 
 _VALUES = ["Open", "High", "Low", "Close", "Volume"]
@@ -111,20 +111,6 @@ def approx_ticker_count(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     return bars.agg(F.approx_count_distinct("Ticker", rsd).cast("double").alias("n_tickers_est"))
 
 
-def versions_differ(a_prefix: str, b_prefix: str, cols, rel_tol: float = 0.0) -> Column:
-    """True when any of ``cols`` differs between two aliased sides (NULL/NaN aware)."""
-    diffs = [~same_value(F.col(f"{a_prefix}.{c}"), F.col(f"{b_prefix}.{c}"), rel_tol) for c in cols]
-    out = diffs[0]
-    for d in diffs[1:]:
-        out = out | d
-    return out
-
-
-__all__ = ["merge_versions", "bars_as_of", "universe_tickers", "restrict_to_universe",
-           "universe_gaps", "landing_duplicates", "restatements", "landing_profile",
-           "approx_ticker_count", "versions_differ", "is_number"]
-
-
 # Reference SQL (DuckDB, input tables as views under their names) stating what the
 # operators above return; the test suite compares the operators with it.
 
