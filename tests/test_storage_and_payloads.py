@@ -98,3 +98,16 @@ def test_ingest_latest_usable_response(spark):
               payloads.ingest_report(_responses(spark), listings).collect()}
     assert report == {"AAA": ("loaded", 1, 3, 2), "BBB": ("failed", None, 0, 1),
                       "HHH": ("loaded", 9, 0, 1), "ZZZ": ("missing", None, 0, 0)}
+
+
+def test_ingest_to_bronze_writes_and_reports(spark, workdir):
+    listings = _listings(spark, ["AAA", "ZZZ"])
+    outcome, report = refresh.ingest_to_bronze(_responses(spark), listings, workdir)
+    assert (outcome.status, outcome.n_rows) == ("written", 3)
+    assert {r.ticker: r.status for r in report.collect()} == {"AAA": "loaded", "ZZZ": "missing"}
+    bronze = read_layer(spark, os.path.join(workdir, "bronze"), schemas.BRONZE)
+    assert bronze.count() == 3
+    nothing = _listings(spark, ["ZZZ"])
+    again, _ = refresh.ingest_to_bronze(_responses(spark), nothing, workdir)
+    assert again.status == "skipped"
+    assert read_layer(spark, os.path.join(workdir, "bronze"), schemas.BRONZE).count() == 3
