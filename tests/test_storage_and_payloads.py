@@ -111,3 +111,13 @@ def test_ingest_to_bronze_writes_and_reports(spark, workdir):
     again, _ = refresh.ingest_to_bronze(_responses(spark), nothing, workdir)
     assert again.status == "skipped"
     assert read_layer(spark, os.path.join(workdir, "bronze"), schemas.BRONZE).count() == 3
+
+
+def test_layer_format_is_a_parameter(spark, workdir):
+    path = os.path.join(workdir, "silver_orc")
+    df = silver_rows(spark, [1.0, 2.0], "0700")
+    assert write_layer(df, path, "ticker", fmt="orc").status == "written"
+    back = read_layer(spark, path, schemas.SILVER, fmt="orc")
+    assert sorted(back.collect()) == sorted(df.collect())
+    with pytest.raises(LayerMissingError):
+        read_layer(spark, os.path.join(workdir, "absent"), schemas.SILVER, fmt="orc")
