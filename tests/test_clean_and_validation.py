@@ -86,3 +86,26 @@ def test_write_quarantine_counts_what_was_written(spark, workdir):
     counts = {r.rule: r.n_rows for r in write_quarantine(
         spark.createDataFrame(rows, schemas.LANDING), workdir + "/q").collect()}
     assert counts["missing_close"] == 1 and sum(counts.values()) == 1
+
+
+def test_same_results_with_ansi_on_and_off(spark, data_root):
+    import math
+    import os
+
+    from barlake import jobs
+
+    folder = os.path.join(data_root, "odd")
+
+    def norm(df):
+        return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                      for r in df.collect())
+
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        on = norm(jobs.gold_table(spark, folder)), norm(jobs.silver_types(spark, folder))
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        off = norm(jobs.gold_table(spark, folder)), norm(jobs.silver_types(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert on == off
