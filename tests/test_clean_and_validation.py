@@ -97,8 +97,8 @@ def test_same_results_with_ansi_on_and_off(spark, data_root):
     folder = os.path.join(data_root, "odd")
 
     def norm(df):
-        return sorted(tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
-                      for r in df.collect())
+        return sorted((tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+                       for r in df.collect()), key=repr)
 
     old = spark.conf.get("spark.sql.ansi.enabled")
     try:
