@@ -121,3 +121,14 @@ def test_layer_format_is_a_parameter(spark, workdir):
     assert sorted(back.collect()) == sorted(df.collect())
     with pytest.raises(LayerMissingError):
         read_layer(spark, os.path.join(workdir, "absent"), schemas.SILVER, fmt="orc")
+
+
+def test_bar_dates_use_the_response_time_zone(spark):
+    # Response body made up for the test.
+    body = ('{"Meta Data": {"Time Zone": "Asia/Tokyo"}, '
+            '"Time Series (Daily)": {"2024-01-02": {"4. close": "5"}}}')
+    rows = [(1, "TYO", dt.datetime(2024, 3, 1, tzinfo=UTC), "full", 200, body)]
+    bars = payloads.series_bars(payloads.classify(spark.createDataFrame(rows, schemas.RESPONSES)))
+    micros = bars.selectExpr("unix_micros(Date) AS m").first().m
+    tokyo_midnight = dt.datetime(2024, 1, 1, 15, tzinfo=UTC)   # 2024-01-02 00:00 at UTC+9
+    assert micros == int(tokyo_midnight.timestamp() * 1_000_000)
