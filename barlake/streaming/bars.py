@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlake import schemas
-from barlake.streaming.upserts import (read_or_empty, refresh_gold, refresh_latest_kpis,
-                                       upsert_bars)
+from barlake.streaming.upserts import (live_rows, read_or_empty, refresh_gold,
+                                       refresh_latest_kpis, stored_schema, upsert_bars)
 
 #: Stored latest KPIs (the partition column last, as Parquet returns it).
 KPI_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("close", T.DoubleType()),
@@ -50,7 +50,7 @@ def apply_landed_batch(batch: DataFrame, store: BarStore, gold: bool = True) ->
     changed = upsert_bars(batch, store.bars)
     if gold and not changed.isEmpty():
         new_gold = refresh_gold(batch.sparkSession, store.bars, store.gold, changed)
-        refresh_latest_kpis(new_gold, store.kpis)
+        refresh_latest_kpis(new_gold, changed.select("Ticker"), store.kpis)
 
 
 def start_landing_stream(spark: SparkSession, source: str, store: BarStore, checkpoint: str,
@@ -76,9 +76,10 @@ def current_bars_table(spark: SparkSession, store: BarStore) -> DataFrame:
 
 
 def gold_table(spark: SparkSession, store: BarStore) -> DataFrame:
-    return read_or_empty(spark, store.gold, schemas.GOLD)
+    stored = read_or_empty(spark, store.gold, stored_schema(schemas.GOLD))
+    return live_rows(stored).select(*schemas.GOLD_COLUMNS)
 
 
 def latest_kpis_table(spark: SparkSession, store: BarStore) -> DataFrame:
-    return read_or_empty(spark, store.kpis, KPI_SCHEMA).select("ticker", "date", "close", "cum_ret",
-                                                               "vol20")
+    stored = read_or_empty(spark, store.kpis, stored_schema(KPI_SCHEMA))
+    return live_rows(stored).select("ticker", "date", "close", "cum_ret", "vol20")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake import schemas
 from barlake.operators.clean import build_silver
@@ -20,6 +21,36 @@ from barlake.session import ensure_checkpoint_dir
 from barlake.sources.storage import LayerMissingError, read_layer
 
 
+#: Marks a stored row that only holds a partition open: a ticker that has no rows now.
+PLACEHOLDER = "_placeholder"
+
+
+def stored_schema(schema: T.StructType) -> T.StructType:
+    """A table schema plus the placeholder flag, as stored by the maintained tables."""
+    return T.StructType(schema.fields + [T.StructField(PLACEHOLDER, T.BooleanType())])
+
+
+def with_placeholders(rows: DataFrame, tickers: DataFrame, ticker_col: str) -> DataFrame:
+    """``rows`` plus one placeholder row for each ticker of ``tickers`` that has no rows.
+
+    Dynamic partition overwrite only replaces partitions the written rows touch; a
+    ticker whose new content is empty still gets its partition replaced, by a single
+    flagged row that readers drop (see :func:`live_rows`).
+    """
+    missing = (tickers.select(F.col(tickers.columns[0]).alias(ticker_col)).distinct()
+               .join(rows.select(ticker_col), ticker_col, "left_anti"))
+    filler = missing.select(*[F.col(ticker_col) if f.name == ticker_col
+                              else F.lit(None).cast(f.dataType).alias(f.name)
+                              for f in rows.schema.fields])
+    return (rows.withColumn(PLACEHOLDER, F.lit(False))
+            .unionByName(filler.withColumn(PLACEHOLDER, F.lit(True))))
+
+
+def live_rows(stored: DataFrame) -> DataFrame:
+    """Stored rows without placeholders, without the flag column."""
+    return stored.where(~F.coalesce(F.col(PLACEHOLDER), F.lit(False))).drop(PLACEHOLDER)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``, or an empty frame of ``schema`` when it does not exist yet."""
     try:
@@ -70,13 +101,14 @@ def refresh_gold(spark: SparkSession, bars_path: str, gold_path: str, changed: D
     tickers = changed.select("Ticker")
     bars = read_layer(spark, bars_path, schemas.CURRENT_BARS).join(tickers, "Ticker", "left_semi")
     gold = build_gold(build_silver(bars)).checkpoint(eager=True)
-    replace_partitions(gold, gold_path, "ticker", sort_by="date")
+    replace_partitions(with_placeholders(gold, tickers, "ticker"), gold_path, "ticker", sort_by="date")
     return gold
 
 
-def refresh_latest_kpis(gold_changed: DataFrame, kpis_path: str) -> None:
-    """Replace the latest-KPI rows (date, close, cum_ret, vol20) of the refreshed tickers."""
+def refresh_latest_kpis(gold_changed: DataFrame, tickers: DataFrame, kpis_path: str) -> None:
+    """Replace the latest-KPI rows (date, close, cum_ret, vol20) of the refreshed tickers;
+    a ticker left without Gold rows loses its KPI row."""
     kpis = gold_changed.groupBy("ticker").agg(
         F.max("date").alias("date"), F.max_by("close", "date").alias("close"),
         F.max_by("cum_ret", "date").alias("cum_ret"), F.max_by("vol20", "date").alias("vol20"))
-    replace_partitions(kpis, kpis_path, "ticker")
+    replace_partitions(with_placeholders(kpis, tickers, "ticker"), kpis_path, "ticker")

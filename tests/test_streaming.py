@@ -16,6 +16,7 @@ from barlake.streaming.bars import (BarStore, current_bars_table, gold_table, la
 from tests.builders import landing_rows
 
 UTC = dt.timezone.utc
+BASE = dt.datetime(2024, 3, 1, tzinfo=UTC)
 
 
 def _fetches():
@@ -120,3 +121,38 @@ def test_payload_batches_keep_newest_response(spark, workdir):
     assert [r.Close for r in ingest_bars(everything, listings).collect()] == [20.0]
     failures = failures_table(spark, store).collect()
     assert [(r.response_id, r.batch_id, r.reason) for r in failures] == [(3, 1, "malformed")]
+
+
+def test_ticker_left_without_gold_rows_disappears(spark, workdir):
+    from barlake.streaming.bars import apply_landed_batch
+    day0, day1 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    first = [("CCC", day0, 10.0, 1, BASE), ("CCC", day1, 11.0, 1, BASE),
+             ("DDD", day0, 5.0, 1, BASE), ("DDD", day1, 6.0, 1, BASE)]
+    store = BarStore(os.path.join(workdir, "store"))
+    apply_landed_batch(landing_rows(spark, first), store)
+    assert {r.ticker for r in gold_table(spark, store).collect()} == {"CCC", "DDD"}
+    # A later fetch restates CCC's second bar without a close: Silver keeps one bar, Gold none.
+    later = [("CCC", day1, float("nan"), 2, BASE + dt.timedelta(days=1))]
+    apply_landed_batch(landing_rows(spark, later), store)
+    assert {r.ticker for r in gold_table(spark, store).collect()} == {"DDD"}
+    assert {r.ticker for r in latest_kpis_table(spark, store).collect()} == {"DDD"}
+    expected = build_gold(build_silver(merge_versions(landing_rows(spark, first + later))))
+    assert {r.ticker for r in expected.collect()} == {"DDD"}
+
+
+def test_newer_response_without_bars_empties_the_ticker(spark, workdir):
+    from barlake import schemas
+    from barlake.sources.payloads import ingest_bars
+    from barlake.streaming.payloads import PayloadStore, apply_response_batch, bronze_table
+
+    # Response bodies made up for the test.
+    full = (1, "AAA", BASE, "full", 200, '{"Time Series (Daily)": {"2024-01-02": {"4. close": "5"}}}')
+    empty = (2, "AAA", BASE + dt.timedelta(days=1), "full", 200, '{"Time Series (Daily)": {}}')
+    listings = spark.createDataFrame([("AAA", True)], "ticker string, in_universe boolean")
+    store = PayloadStore(os.path.join(workdir, "p"))
+    apply_response_batch(spark.createDataFrame([full], schemas.RESPONSES), 0, listings, store)
+    assert bronze_table(spark, store).count() == 1
+    apply_response_batch(spark.createDataFrame([empty], schemas.RESPONSES), 1, listings, store)
+    assert bronze_table(spark, store).count() == 0
+    both = spark.createDataFrame([full, empty], schemas.RESPONSES)
+    assert ingest_bars(both, listings).count() == 0
