@@ -75,6 +75,17 @@ def landing_profile(spark, tables_dir):
     return merge.landing_profile(tables.landing(spark, tables_dir))
 
 
+def fetch_freshness(spark, tables_dir):
+    """Per fetch and ticker: its latest bar day and how many days behind the fetch it is."""
+    return merge.fetch_freshness(tables.landing(spark, tables_dir))
+
+
+def listing_mismatches(spark, tables_dir, tolerance_days=5):
+    """Listings whose first or last trading day disagrees with the landed bars."""
+    return merge.listing_mismatches(tables.listings(spark, tables_dir),
+                                    tables.landing(spark, tables_dir), tolerance_days)
+
+
 def approx_distinct_tickers(spark, tables_dir):
     """Estimated number of distinct landed tickers (HyperLogLog, 1% standard error)."""
     return merge.approx_ticker_count(tables.landing(spark, tables_dir))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlake.functions import utc_instant
+from barlake.functions import calendar_date, utc_instant
 from barlake.schemas import CURRENT_BARS_COLUMNS
 
 _VALUES = ["Open", "High", "Low", "Close", "Volume"]
@@ -106,6 +106,42 @@ def landing_profile(bars: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetched_at"))
 
 
+def fetch_freshness(bars: DataFrame) -> DataFrame:
+    """Per fetch and ticker: when it ran, its latest bar day and the gap in days.
+
+    The bar day is the UTC calendar date of the bar instant (US Central midnight falls on
+    the same date).  ``lag_days`` counts calendar days from the latest bar day to the UTC
+    date of ``fetched_at``.  Copies of a fetch combine map-side.
+    """
+    day = calendar_date("Date")
+    out = bars.groupBy("fetch_id", "Ticker").agg(
+        F.max("fetched_at").alias("fetched_at"), F.max(day).alias("last_bar_day"),
+        F.count_distinct(day).alias("n_days"))
+    return out.withColumn("lag_days", F.datediff(calendar_date("fetched_at"), F.col("last_bar_day")))
+
+
+def listing_mismatches(listings: DataFrame, bars: DataFrame, tolerance_days: int = 5) -> DataFrame:
+    """Listings whose recorded dates disagree with the landed bars by more than
+    ``tolerance_days``.
+
+    ``listed_on`` is compared with the first bar day and ``delisted_on`` (the day after the
+    last trading day) with the day after the last bar.  Only tickers with landed bars are
+    checked; a NULL date is not a mismatch.  The landed side is reduced to one row per
+    ticker before the join.
+    """
+    day = calendar_date("Date")
+    span = bars.groupBy(F.col("Ticker").alias("_bar_ticker")).agg(
+        F.min(day).alias("first_bar_day"), F.max(day).alias("last_bar_day"))
+    joined = listings.join(span, listings["ticker"] == span["_bar_ticker"]).drop("_bar_ticker")
+    listed_gap = F.datediff("listed_on", "first_bar_day")
+    delisted_gap = F.datediff("delisted_on", F.date_add("last_bar_day", 1))
+    out = joined.select("ticker", "listed_on", "first_bar_day", listed_gap.alias("listed_gap_days"),
+                        "delisted_on", "last_bar_day", delisted_gap.alias("delisted_gap_days"))
+    too_far = (F.coalesce(F.abs("listed_gap_days") > tolerance_days, F.lit(False))
+               | F.coalesce(F.abs("delisted_gap_days") > tolerance_days, F.lit(False)))
+    return out.where(too_far)
+
+
 def approx_ticker_count(bars: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of the distinct ticker texts (relative standard deviation ``rsd``)."""
     return bars.agg(F.approx_count_distinct("Ticker", rsd).cast("double").alias("n_tickers_est"))
@@ -166,3 +202,27 @@ SELECT "Ticker", count(*) AS n_rows, count(DISTINCT fetch_id) AS n_fetches,
        min("Date") AS first_date, max("Date") AS last_date, max(fetched_at) AS last_fetched_at
 FROM bar_landing GROUP BY "Ticker"
 """
+
+#: Latest bar day and lag per fetch and ticker.
+FETCH_FRESHNESS_SQL = """
+SELECT fetch_id, "Ticker", max(fetched_at) AS fetched_at,
+       max(CAST(timezone('UTC', "Date") AS DATE)) AS last_bar_day,
+       count(DISTINCT CAST(timezone('UTC', "Date") AS DATE)) AS n_days,
+       CAST(max(CAST(timezone('UTC', fetched_at) AS DATE)) - max(CAST(timezone('UTC', "Date") AS DATE))
+            AS INTEGER) AS lag_days
+FROM bar_landing GROUP BY fetch_id, "Ticker"
+"""
+
+#: Listings whose dates disagree with landed bars by more than five days.
+LISTING_MISMATCHES_SQL = """
+WITH s AS (SELECT "Ticker", min(CAST(timezone('UTC', "Date") AS DATE)) AS first_bar_day,
+                  max(CAST(timezone('UTC', "Date") AS DATE)) AS last_bar_day
+           FROM bar_landing GROUP BY "Ticker"),
+j AS (SELECT l.ticker, l.listed_on, s.first_bar_day,
+             CAST(l.listed_on - s.first_bar_day AS INTEGER) AS listed_gap_days,
+             l.delisted_on, s.last_bar_day,
+             CAST(l.delisted_on - (s.last_bar_day + 1) AS INTEGER) AS delisted_gap_days
+      FROM listings l JOIN s ON l.ticker = s."Ticker")
+SELECT * FROM j
+WHERE coalesce(abs(listed_gap_days) > 5, false) OR coalesce(abs(delisted_gap_days) > 5, false)
+"""
