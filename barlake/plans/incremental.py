@@ -48,6 +48,6 @@ def incremental_gold_refresh(spark: SparkSession, landing: DataFrame, store: Bar
     for start in batch_starts(landing, period):
         if start in done:
             continue
-        apply_landed_batch(landing.where(bucket == F.lit(start)), store)
+        apply_landed_batch(landing.where(bucket == F.lit(start)), store, kpis=False)
         spark.createDataFrame([(start,)], _COMMITS).write.mode("append").parquet(log)
     return gold_table(spark, store)

@@ -45,12 +45,14 @@ class BarStore:
         return f"{self.root.rstrip('/')}/latest_kpis"
 
 
-def apply_landed_batch(batch: DataFrame, store: BarStore, gold: bool = True) -> None:
-    """Upsert one batch of landed rows; refresh Gold and KPIs of changed tickers."""
+def apply_landed_batch(batch: DataFrame, store: BarStore, gold: bool = True,
+                       kpis: bool = True) -> None:
+    """Upsert one batch of landed rows; refresh Gold (and latest KPIs) of changed tickers."""
     changed = upsert_bars(batch, store.bars)
     if gold and not changed.isEmpty():
         new_gold = refresh_gold(batch.sparkSession, store.bars, store.gold, changed)
-        refresh_latest_kpis(new_gold, changed.select("Ticker"), store.kpis)
+        if kpis:
+            refresh_latest_kpis(new_gold, changed.select("Ticker"), store.kpis)
 
 
 def start_landing_stream(spark: SparkSession, source: str, store: BarStore, checkpoint: str,
