@@ -131,16 +131,19 @@ def ticker_report(gold: DataFrame, ticker: str, start=None, end=None) -> DataFra
 # --------------------------------------------------------------------------------------
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """Requests with parsed bounds ``lo``/``hi`` and a ``bad_range`` flag.
+    """Requests with effective bounds ``lo``/``hi`` and a ``bad_range`` flag.
 
     A bound is valid when it is YYYY-MM-DD naming a real date, optionally followed by
-    T00:00:00.  A NULL bound means no limit on that side.
+    T00:00:00; a non-NULL bound that is not valid makes the request a bad range.  As in
+    the dashboard's range filter, a NULL bound means all dates: when either bound is
+    NULL, both effective bounds are NULL and the whole history is in range.
     """
     lo, hi = parse_day_bound("start_date"), parse_day_bound("end_date")
     bad = ((F.col("start_date").isNotNull() & lo.isNull())
            | (F.col("end_date").isNotNull() & hi.isNull()))
-    return requests.select("request_id", "ticker", lo.alias("lo"), hi.alias("hi"),
-                           bad.alias("bad_range"))
+    bounded = F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
+    return requests.select("request_id", "ticker", F.when(bounded, lo).alias("lo"),
+                           F.when(bounded, hi).alias("hi"), bad.alias("bad_range"))
 
 
 def _answerable(parsed: DataFrame) -> DataFrame:
@@ -274,19 +277,23 @@ FROM {_GOLD} WHERE date BETWEEN DATE '2025-09-01' AND DATE '2025-11-28' GROUP BY
 """
 
 _REQUESTS = """
+WITH p AS (
+  SELECT request_id, ticker, start_date, end_date, requested_at,
+         CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?')
+              THEN TRY_CAST(substr(start_date, 1, 10) AS DATE) END AS lo0,
+         CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?')
+              THEN TRY_CAST(substr(end_date, 1, 10) AS DATE) END AS hi0
+  FROM chart_requests)
 SELECT request_id, ticker, start_date, end_date,
-       CASE WHEN regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?')
-            THEN TRY_CAST(substr(start_date, 1, 10) AS DATE) END AS lo,
-       CASE WHEN regexp_full_match(end_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?')
-            THEN TRY_CAST(substr(end_date, 1, 10) AS DATE) END AS hi
-FROM chart_requests
+       (start_date IS NOT NULL AND lo0 IS NULL) OR (end_date IS NOT NULL AND hi0 IS NULL) AS bad,
+       CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN lo0 END AS lo,
+       CASE WHEN start_date IS NOT NULL AND end_date IS NOT NULL THEN hi0 END AS hi
+FROM p
 """
 
 #: Each request answered from the latest Gold row in its range.
 REQUEST_KPIS_SQL = f"""
-WITH r AS ({_REQUESTS}),
-q AS (SELECT *, (start_date IS NOT NULL AND lo IS NULL) OR (end_date IS NOT NULL AND hi IS NULL)
-                AS bad FROM r),
+WITH q AS ({_REQUESTS}),
 m AS (SELECT q.request_id, arg_max_null(g.date, g.date) AS date, arg_max_null(g.close, g.date) AS close,
              arg_max_null(g.cum_ret, g.date) AS cum_ret, arg_max_null(g.vol20, g.date) AS vol20
       FROM q JOIN {_GOLD} g ON g.ticker = q.ticker
@@ -305,7 +312,7 @@ WITH r AS ({_REQUESTS})
 SELECT r.request_id, {', '.join('g.' + c for c in REQUEST_SERIES)}
 FROM r JOIN {_GOLD} g ON g.ticker = r.ticker
        AND (r.lo IS NULL OR g.date >= r.lo) AND (r.hi IS NULL OR g.date <= r.hi)
-WHERE NOT ((r.start_date IS NOT NULL AND r.lo IS NULL) OR (r.end_date IS NOT NULL AND r.hi IS NULL))
+WHERE NOT r.bad
 """
 
 #: Each Gold ticker's latest row: date, close, cum_ret, vol20 (the snapshot without bounds).

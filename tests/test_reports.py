@@ -103,13 +103,16 @@ def test_request_answers(spark):
     reqs = [(1, "AAA", "2024-01-02", "2024-01-04"), (2, "AAA", "2024-01-02T00:00:00", None),
             (3, "AAA", "2024-01-05", "2024-01-03"), (4, "AAA", "2024-13-01", None),
             (5, "ZZZ", None, None), (6, None, None, None), (7, " AAA", None, None),
-            (8, "AAA", "02/01/2024", None), (9, "BBB", "2024-01-06", "2024-01-08")]
+            (8, "AAA", "02/01/2024", None), (9, "BBB", "2024-01-06", "2024-01-08"),
+            (10, "AAA", "2024-02-01", None), (11, "AAA", None, "2024-01-03")]
     df = spark.createDataFrame(
         [(i, "s", dt.datetime(2024, 3, 1), t, a, b) for i, t, a, b in reqs], schemas.REQUESTS)
     got = {r.request_id: (r.status, r.date and r.date.day) for r in reports.request_kpis(df, g).collect()}
     assert got == {1: ("ok", 4), 2: ("ok", 6), 3: ("no_data", None), 4: ("bad_range", None),
                    5: ("no_data", None), 6: ("no_data", None), 7: ("no_data", None),
-                   8: ("bad_range", None), 9: ("no_data", None)}
+                   8: ("bad_range", None), 9: ("no_data", None),
+                   10: ("ok", 6), 11: ("ok", 6)}   # one NULL bound: all dates
     series = reports.request_series(df, g).collect()
-    assert sorted((r.request_id, r.date.day) for r in series) == \
-        [(1, 2), (1, 3), (1, 4), (2, 2), (2, 3), (2, 4), (2, 5), (2, 6)]
+    whole = [2, 3, 4, 5, 6]
+    assert sorted((r.request_id, r.date.day) for r in series) == sorted(
+        [(1, 2), (1, 3), (1, 4)] + [(i, d) for i in (2, 10, 11) for d in whole])
