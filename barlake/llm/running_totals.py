@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Average number of rows that are sorted together.
-BUCKET_ROWS = 4096
+BUCKET_ROWS = 1024
 
 
 def with_starts(rows: DataFrame, group: str, size: Column, order: list[str]) -> DataFrame:
