@@ -12,10 +12,8 @@ partition; the partial partitions are the items of the next level.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,23 +45,24 @@ def balanced_shards(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
 
 def difference(items: DataFrame, key: str, size: str, shards: int) -> DataFrame:
     """Partition weighted items, one row per ``key``, into ``shards``: (key, shard)."""
-    level = items.select(F.col(key).alias("item"), F.array(F.col(size)).alias("sizes"))
+    level = items.select(F.col(key).cast("string").alias("item"), F.array(F.col(size)).alias("sizes"))
     placed = None
     while True:
-        merged = (level.repartition(level.count() // BATCH_ITEMS + 1, "item")
-                  .mapInPandas(_merger(shards), "item string, sizes array<long>, node string, shards array<int>").checkpoint())
+        batches = level.count() // BATCH_ITEMS + 1
+        merged = (level.withColumn("batch", F.pmod(F.xxhash64("item"), F.lit(batches))).groupBy("batch")
+                  .applyInPandas(_merger(shards), "item string, sizes array<long>, batch long, shards array<int>").checkpoint())
         if placed is None:
-            placed = merged.select(F.col("item").alias(key), "node", F.get("shards", F.lit(0)).alias("shard"))
+            placed = merged.select(F.col("item").alias(key), "batch", F.get("shards", F.lit(0)).alias("shard"))
         else:
-            moves = merged.select(F.col("item").alias("node"), F.col("node").alias("above"), "shards")
-            placed = placed.join(moves, "node").select(key, F.col("above").alias("node"),
-                                                       F.get("shards", F.col("shard")).alias("shard"))
-        level = (merged.select("node", F.explode(F.arrays_zip("shards", "sizes")).alias("part"))
-                 .groupBy(F.col("node").alias("item"))
+            moves = merged.select(F.col("item").cast("long").alias("below"), "batch", "shards")
+            placed = (placed.withColumnRenamed("batch", "below").join(moves, "below")
+                      .select(key, "batch", F.get("shards", F.col("shard")).alias("shard")))
+        if batches == 1:
+            return placed.select(key, "shard")
+        level = (merged.select("batch", F.explode(F.arrays_zip("shards", "sizes")).alias("part"))
+                 .groupBy(F.col("batch").cast("string").alias("item"))
                  .agg(F.array(*[F.sum(F.when(F.col("part.shards") == s, F.col("part.sizes")).otherwise(0))
                                 for s in range(shards)]).alias("sizes")).checkpoint())
-        if level.count() <= 1:
-            return placed.select(key, "shard")
 
 
 def merge_partitions(parts: list[list[int]], shards: int) -> list[list[int]]:
@@ -102,11 +101,9 @@ def merge_partitions(parts: list[list[int]], shards: int) -> list[list[int]]:
 
 
 def _merger(shards: int):
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, batch in enumerate(batches):
-            batch = batch.sort_values("item")
-            batch["node"] = f"{TaskContext.get().partitionId()}-{number}"
-            batch["shards"] = merge_partitions([[int(x) for x in sizes] for sizes in batch["sizes"]], shards)
-            yield batch
+    def merge(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.sort_values("item")
+        batch["shards"] = merge_partitions([[int(x) for x in sizes] for sizes in batch["sizes"]], shards)
+        return batch
 
     return merge
