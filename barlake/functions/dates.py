@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 
 #: A day bound as sent by the dashboard: YYYY-MM-DD, optionally with a midnight time suffix.
-DAY_BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?$"
+DAY_BOUND_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T00:00:00)?\z"
 #: A series key of a vendor response: exactly YYYY-MM-DD.
-DAY_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_KEY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def calendar_date(ts, zone: str = "UTC") -> Column:

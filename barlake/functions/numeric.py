@@ -13,7 +13,8 @@ def is_number(c) -> Column:
 def to_whole_number(c) -> Column:
     """Truncate a double toward zero to a BIGINT; NULL for NULL, NaN or out of range."""
     c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast("bigint")
+    # 2^63 itself is out of range, but the cast would clamp it to the largest BIGINT.
+    return F.when(c < F.lit(2.0 ** 63), c.try_cast("bigint"))
 
 
 def same_value(a, b, rel_tol: float = 0.0) -> Column:

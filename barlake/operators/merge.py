@@ -78,13 +78,15 @@ def restatements(bars: DataFrame) -> DataFrame:
     """Ticker days delivered with different values by different fetches.
 
     A version is (Open, High, Low, Close, Volume) with NULL equal to NULL and NaN
-    equal to NaN; grouping on the struct gives exactly that equality.
+    equal to NaN; grouping on the struct gives exactly that equality.  Rows of one fetch
+    for the same day are copies, so each fetch is reduced to one row first.
     """
-    version = F.struct(*_VALUES)
-    by_fetch = F.struct("fetched_at", "fetch_id", "Close")
-    return (bars.groupBy("Ticker", "Date")
-            .agg(F.count_distinct("fetch_id").alias("n_fetches"),
-                 F.count_distinct(version).alias("n_versions"),
+    by_fetch = F.struct("fetched_at", "fetch_id", "version.Close")
+    fetches = bars.groupBy("Ticker", "Date", "fetch_id").agg(
+        F.min("fetched_at").alias("fetched_at"), F.min(F.struct(*_VALUES)).alias("version"))
+    return (fetches.groupBy("Ticker", "Date")
+            .agg(F.count(F.lit(1)).alias("n_fetches"),
+                 F.count_distinct("version").alias("n_versions"),
                  F.min("fetched_at").alias("first_fetched_at"),
                  F.max("fetched_at").alias("last_fetched_at"),
                  F.min(by_fetch)["Close"].alias("close_first"),

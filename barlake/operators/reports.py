@@ -116,14 +116,14 @@ def ticker_report(gold: DataFrame, ticker: str, start=None, end=None) -> DataFra
     """The dashboard's report for one ticker and range in one table.
 
     One row per Gold row in range carrying the price, return and volatility series,
-    with the KPI cards (taken from the last bar in range) on every row.  The KPI side
-    is one row, so it is broadcast.
+    with the KPI cards (taken from the last bar in range) on every row.  For one ticker the
+    KPI side is one row, so it is broadcast.
     """
     series = date_range_slice(gold, ticker, start, end).select(
         "ticker", *REQUEST_SERIES)
     cards = kpi_labels(gold, start, end, ticker).select(
         "ticker", F.col("date").alias("kpi_date"), *LABEL_COLUMNS)
-    return series.join(F.broadcast(cards), "ticker")
+    return series.join(cards if ticker is None else F.broadcast(cards), "ticker")
 
 
 # --------------------------------------------------------------------------------------

@@ -1,11 +1,10 @@
 """Incremental Gold refresh over successive batches of whole fetches.
 
-Landed fetches are grouped by the calendar period of ``fetched_at`` (a fetch has a
-single ``fetched_at``, so batches hold whole fetches) and applied in time order
-with the same idempotent upserts the streams use: only tickers whose current bars
-changed are recomputed and rewritten.  Each applied batch is recorded in a commit
-log inside the store; a rerun after a stop skips committed batches and resumes
-with the first uncommitted one.
+Landed fetches that have not been applied yet are grouped by the calendar period of
+``fetched_at`` (a fetch has a single ``fetched_at``, so batches hold whole fetches) and
+applied in time order with the same idempotent upserts the streams use.  The ids of applied
+fetches are recorded in a commit log inside the store.  So a rerun resumes after a stop, and
+a fetch that lands late, in a period already processed, is still applied.
 """
 
 from __future__ import annotations
@@ -14,24 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlake.session import ensure_checkpoint_dir
 from barlake.streaming.bars import BarStore, apply_landed_batch, gold_table
 from barlake.streaming.upserts import read_or_empty
 
-_COMMITS = T.StructType([T.StructField("batch_start", T.LongType())])
+_APPLIED = T.StructType([T.StructField("fetch_id", T.LongType())])
 
 
 def _commit_log(store: BarStore) -> str:
-    return f"{store.root.rstrip('/')}/_batches_committed"
-
-
-def _batch_key(period: str):
-    """Start of the fetch's period, in microseconds since the epoch."""
-    return F.unix_micros(F.date_trunc(period, "fetched_at"))
+    return f"{store.root.rstrip('/')}/_fetches_applied"
 
 
 def batch_starts(landing: DataFrame, period: str = "month") -> list[int]:
-    """Period starts holding fetches, oldest first: one batch each (a short list of keys)."""
-    starts = (landing.select(_batch_key(period).alias("b")).distinct()
+    """Starts of the periods that hold fetches, in microseconds since the epoch, oldest
+    first: one batch each (a short list of keys)."""
+    starts = (landing.select(F.unix_micros(F.date_trunc(period, "fetched_at")).alias("b")).distinct()
               .where(F.col("b").isNotNull()).orderBy("b"))
     return [r.b for r in starts.collect()]
 
@@ -41,13 +37,17 @@ def incremental_gold_refresh(spark: SparkSession, landing: DataFrame, store: Bar
     """Apply landed fetches period by period to the stored layers; return stored Gold.
 
     After every batch, stored Gold equals Gold computed from all fetches applied so far.
+    Each batch is a range of ``fetched_at``, which the scan of the landings can use.
     """
+    ensure_checkpoint_dir(spark)
     log = _commit_log(store)
-    done = {r.batch_start for r in read_or_empty(spark, log, _COMMITS).collect()}
-    bucket = _batch_key(period)
-    for start in batch_starts(landing, period):
-        if start in done:
-            continue
-        apply_landed_batch(landing.where(bucket == F.lit(start)), store, kpis=False)
-        spark.createDataFrame([(start,)], _COMMITS).write.mode("append").parquet(log)
+    pending = landing.join(read_or_empty(spark, log, _APPLIED), "fetch_id", "left_anti")
+    for start in batch_starts(pending, period):
+        begin = F.timestamp_micros(F.lit(start))
+        in_period = (F.col("fetched_at") >= begin) & (F.col("fetched_at") < begin + F.expr(f"INTERVAL 1 {period}"))
+        applied = read_or_empty(spark, log, _APPLIED)
+        batch = landing.where(in_period).join(applied, "fetch_id", "left_anti")
+        fetches = batch.select("fetch_id").distinct().checkpoint()
+        apply_landed_batch(batch, store, kpis=False)
+        fetches.write.mode("append").parquet(log)
     return gold_table(spark, store)

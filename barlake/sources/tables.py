@@ -40,19 +40,6 @@ def requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "chart_requests", schemas.REQUESTS)
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` on ``key`` when its scan has fewer splits than cores.
-
-    Tables of few, large rows (whole response bodies) can arrive as a single split,
-    which would leave parsing to one task.  A large table already has enough splits
-    and is returned untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def arrivals_pattern(tables_dir: str, name: str) -> str:
     """Glob of the files a stream watches for a table: ``<name>*.parquet`` in the folder.
 

@@ -4,8 +4,9 @@ Each micro-batch is upserted into the current-bars table (latest fetch wins per
 ticker and day, so late and out-of-order rows settle to the same table as a
 batch merge); tickers whose bars changed get their Gold rows and latest KPIs
 recomputed.  Progress lives in the stream's checkpoint folder: after a stop the
-query resumes from the last committed batch, and a replayed batch changes
-nothing because every step is an idempotent upsert.
+query resumes from the last committed batch.  The bars are written last, because they
+tell which tickers changed: a batch that stopped half-way finds the same changes again
+when it is replayed.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlake import schemas
-from barlake.streaming.upserts import (live_rows, read_or_empty, refresh_gold,
-                                       refresh_latest_kpis, stored_schema, upsert_bars)
+from barlake.streaming.upserts import (live_rows, merge_batch, read_or_empty, refresh_gold,
+                                       refresh_latest_kpis, store_bars, stored_schema)
 
 #: Stored latest KPIs (the partition column last, as Parquet returns it).
 KPI_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("close", T.DoubleType()),
@@ -47,12 +48,16 @@ class BarStore:
 
 def apply_landed_batch(batch: DataFrame, store: BarStore, gold: bool = True,
                        kpis: bool = True) -> None:
-    """Upsert one batch of landed rows; refresh Gold (and latest KPIs) of changed tickers."""
-    changed = upsert_bars(batch, store.bars)
-    if gold and not changed.isEmpty():
-        new_gold = refresh_gold(batch.sparkSession, store.bars, store.gold, changed)
+    """Upsert one batch of landed rows; refresh Gold (and latest KPIs) of tickers whose
+    prices or volumes changed, then store the bars."""
+    merged, changed = merge_batch(batch, store.bars)
+    revised = changed.where("revised").select("Ticker")
+    if gold and not revised.isEmpty():
+        new_gold = refresh_gold(merged, store.gold, revised)
         if kpis:
-            refresh_latest_kpis(new_gold, changed.select("Ticker"), store.kpis)
+            refresh_latest_kpis(new_gold, revised, store.kpis)
+    if not changed.isEmpty():
+        store_bars(merged, changed, store.bars)
 
 
 def start_landing_stream(spark: SparkSession, source: str, store: BarStore, checkpoint: str,

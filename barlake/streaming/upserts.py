@@ -66,12 +66,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str, sort_by: str
      .partitionBy(partition_by).parquet(path))
 
 
-def upsert_bars(batch: DataFrame, bars_path: str) -> DataFrame:
-    """Merge landed rows into the current-bars table; return the tickers whose bars changed.
+def merge_batch(batch: DataFrame, bars_path: str) -> tuple[DataFrame, DataFrame]:
+    """Merge landed rows with the stored bars of their tickers, without writing anything.
 
     For each (Ticker, Date) the version of the latest fetch wins, so applying a batch
-    twice, or batches in any order, gives the same table.  Only tickers whose winning
-    versions changed are rewritten.  Returns (Ticker, first_changed) rows, checkpointed.
+    twice, or batches in any order, gives the same table.  Returns all merged bars of the
+    batch's tickers, and (Ticker, revised) for tickers with a new winning version;
+    ``revised`` tells whether prices or volume changed too.  Both are checkpointed.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
@@ -79,28 +80,29 @@ def upsert_bars(batch: DataFrame, bars_path: str) -> DataFrame:
     touched = incoming.select("Ticker").distinct()
     current = read_or_empty(spark, bars_path, schemas.CURRENT_BARS).join(touched, "Ticker", "left_semi")
     merged = merge_versions(current.unionByName(incoming)).checkpoint(eager=True)
-    old = current.select("Ticker", "Date", F.col("fetch_id").alias("_old_fetch"),
-                         F.col("fetched_at").alias("_old_at"))
-    diff = (merged.join(old, ["Ticker", "Date"], "left")
-            .where(~F.col("fetch_id").eqNullSafe(F.col("_old_fetch"))
-                   | ~F.col("fetched_at").eqNullSafe(F.col("_old_at"))))
-    changed = diff.groupBy("Ticker").agg(F.min("Date").alias("first_changed")).checkpoint(eager=True)
+    fetch, values = F.struct("fetch_id", "fetched_at"), F.struct("Open", "High", "Low", "Close", "Volume")
+    old = current.select("Ticker", "Date", fetch.alias("_fetch"), values.alias("_values"))
+    changed = (merged.join(old, ["Ticker", "Date"], "left").where(~fetch.eqNullSafe(F.col("_fetch")))
+               .groupBy("Ticker").agg(F.max(~values.eqNullSafe(F.col("_values"))).alias("revised"))
+               .checkpoint(eager=True))
+    return merged, changed
+
+
+def store_bars(merged: DataFrame, changed: DataFrame, bars_path: str) -> None:
+    """Replace the stored bars of the changed tickers by their merged bars."""
     replace_partitions(merged.join(changed.select("Ticker"), "Ticker", "left_semi"), bars_path,
                        "Ticker", sort_by="Date")
-    return changed
 
 
-def refresh_gold(spark: SparkSession, bars_path: str, gold_path: str, changed: DataFrame) -> DataFrame:
-    """Recompute Gold of the changed tickers from their current bars and replace their
-    partitions; return the new Gold rows of those tickers.
+def refresh_gold(merged: DataFrame, gold_path: str, tickers: DataFrame) -> DataFrame:
+    """Recompute Gold of ``tickers`` from their merged bars and replace their partitions;
+    return the new Gold rows of those tickers.
 
     A ticker's indicators depend on its whole history (the cumulative return runs from
-    its first bar), so each changed ticker is recomputed over its bars, which per-ticker
-    are bounded by its trading days; rows before the first changed date come out equal.
+    its first bar), so each ticker is recomputed over its bars, which are bounded by its
+    trading days; rows before the first changed date come out equal.
     """
-    tickers = changed.select("Ticker")
-    bars = read_layer(spark, bars_path, schemas.CURRENT_BARS).join(tickers, "Ticker", "left_semi")
-    gold = build_gold(build_silver(bars)).checkpoint(eager=True)
+    gold = build_gold(build_silver(merged.join(tickers, "Ticker", "left_semi"))).checkpoint(eager=True)
     replace_partitions(with_placeholders(gold, tickers, "ticker"), gold_path, "ticker", sort_by="date")
     return gold
 

@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import random
 
+import pytest
+
 from barlake.operators.clean import build_silver
 from barlake.operators.indicators import build_gold
 from barlake.operators.merge import merge_versions
@@ -156,3 +158,47 @@ def test_newer_response_without_bars_empties_the_ticker(spark, workdir):
     assert bronze_table(spark, store).count() == 0
     both = spark.createDataFrame([full, empty], schemas.RESPONSES)
     assert ingest_bars(both, listings).count() == 0
+
+
+def test_late_fetch_of_a_processed_month_is_applied(spark, workdir):
+    """Invented bars: a second fetch lands in a month that was refreshed before."""
+    rows = [("AAA", dt.date(2024, 1, d), 10.0 + d, 1, BASE) for d in (2, 3, 4)]
+    store = BarStore(os.path.join(workdir, "late"))
+    incremental_gold_refresh(spark, landing_rows(spark, rows), store)
+    rows.append(("AAA", dt.date(2024, 1, 5), 20.0, 2, BASE + dt.timedelta(days=4)))
+    landed = landing_rows(spark, rows)
+    cols = ["ticker", "date", "cum_ret"]
+    assert _rows(incremental_gold_refresh(spark, landed, store), cols) == _rows(
+        build_gold(build_silver(merge_versions(landed))), cols)
+
+
+@pytest.mark.parametrize("stop_at", ["refresh_gold", "refresh_latest_kpis", "store_bars"])
+def test_replay_after_a_stop_completes_every_table(spark, workdir, monkeypatch, stop_at):
+    from barlake.streaming import bars
+
+    landed, store = landing_rows(spark, _fetches()), BarStore(os.path.join(workdir, "stopped"))
+    work = getattr(bars, stop_at)
+
+    def write_and_stop(*args):
+        work(*args)
+        raise InterruptedError(stop_at)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(bars, stop_at, write_and_stop)
+        with pytest.raises(InterruptedError):
+            bars.apply_landed_batch(landed, store)
+    bars.apply_landed_batch(landed, store)
+    expected = build_gold(build_silver(merge_versions(landed)))
+    assert _rows(gold_table(spark, store), ["ticker", "date", "cum_ret"]) == _rows(expected, ["ticker", "date", "cum_ret"])
+    assert latest_kpis_table(spark, store).count() == expected.select("ticker").distinct().count()
+
+
+def test_identical_refetch_leaves_gold_files(spark, workdir):
+    from barlake.streaming.bars import apply_landed_batch
+
+    rows, store = _fetches()[:25], BarStore(os.path.join(workdir, "again"))
+    apply_landed_batch(landing_rows(spark, rows), store)
+    before = _files(store.gold)
+    apply_landed_batch(landing_rows(spark, [(*r[:3], 500, r[4] + dt.timedelta(days=40)) for r in rows]), store)
+    assert _files(store.gold) == before
+    assert {r.fetch_id for r in current_bars_table(spark, store).collect()} == {500}
