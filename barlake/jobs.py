@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import indicators, merge, profiling, ranking, reports, validation
+from barlake.operators import (adjusted, coverage, indicators, merge, profiling, ranking, reports,
+                               validation)
 from barlake.operators.clean import build_silver, silver_types as _silver_types
 from barlake.plans import as_of, refresh
 from barlake.schemas import CURRENT_BARS_COLUMNS, GOLD_COLUMNS
@@ -189,6 +190,38 @@ def rolling_volatility(spark, tables_dir):
     return silver_indicators(spark, tables_dir).select("ticker", "date", "vol20", "vol50")
 
 
+# -- split-adjusted prices and coverage ----------------------------------------------------
+
+def split_adjustment(spark, tables_dir):
+    """Every Silver bar adjusted for the share splits found in the prices, with its returns."""
+    return adjusted.adjust_splits(silver(spark, tables_dir))
+
+
+def market_comparison(spark, tables_dir):
+    """Return, beta and correlation of every ticker against the mean of all tickers."""
+    return adjusted.compare_with_market(split_adjustment(spark, tables_dir))
+
+
+def crossover_backtest(spark, tables_dir):
+    """What holding a ticker only while its 20-bar average is above the 50-bar one returned."""
+    return adjusted.backtest_crossover(split_adjustment(spark, tables_dir))
+
+
+def period_bars(spark, tables_dir):
+    """Weekly, monthly and yearly candles of every ticker, with returns."""
+    return adjusted.period_candles(split_adjustment(spark, tables_dir))
+
+
+def history_gaps(spark, tables_dir):
+    """Runs of trading days missing inside each ticker's history."""
+    return coverage.history_gaps(_silver_types(current_bars(spark, tables_dir)))
+
+
+def fetch_plan(spark, tables_dir):
+    """The next vendor calls for the configured tickers, within the vendor's call limits."""
+    return coverage.fetch_plan(tables.listings(spark, tables_dir), silver(spark, tables_dir))
+
+
 # -- Gold -----------------------------------------------------------------------------------
 
 def gold_table(spark, tables_dir):
