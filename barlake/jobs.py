@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlake.operators import (adjusted, coverage, indicators, merge, profiling, ranking, reports,
                                validation)
 from barlake.operators.clean import build_silver, silver_types as _silver_types
-from barlake.plans import as_of, refresh
+from barlake.plans import as_of, refresh, store as kept
 from barlake.schemas import CURRENT_BARS_COLUMNS, GOLD_COLUMNS
 from barlake.session import scratch_dir
 from barlake.sources import payloads, tables
@@ -51,9 +51,13 @@ def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- landing and Bronze ----------------------------------------------------------------
 
-def bar_merge(spark, tables_dir):
-    """Current Bronze bars: one row per ticker and day, from the latest fetch."""
-    return current_bars(spark, tables_dir)
+def bar_merge(spark, tables_dir, store=None):
+    """Landed bars upserted into the store's table of current bars: one row per ticker and
+    day, from the latest fetch."""
+    from barlake.streaming.bars import BarStore, apply_landed_batch, current_bars_table
+    bars = BarStore(store or scratch_dir(spark, "bars"))
+    apply_landed_batch(tables.landing(spark, tables_dir), bars, gold=False)
+    return current_bars_table(spark, bars).select(*CURRENT_BARS_COLUMNS)
 
 
 def bars_as_of(spark, tables_dir, cutoff=DEFAULT_CUTOFF):
@@ -103,16 +107,24 @@ def universe_gaps(spark, tables_dir):
     return merge.universe_gaps(tables.listings(spark, tables_dir), tables.landing(spark, tables_dir))
 
 
-def bar_validation(spark, tables_dir):
-    """Landed rows breaking data-quality rules, with every reason."""
-    return validation.quarantine(tables.landing(spark, tables_dir))
+def bar_validation(spark, tables_dir, store=None):
+    """Landed rows breaking data-quality rules, with every reason, as kept in the store's
+    quarantine table."""
+    store = store or scratch_dir(spark, "quarantine")
+    return validation.write_quarantine(tables.landing(spark, tables_dir), f"{store.rstrip('/')}/quarantine")
 
 
 # -- vendor responses --------------------------------------------------------------------
 
-def ingest_payloads(spark, tables_dir):
-    """Bronze bars from the latest usable saved response of each universe ticker."""
-    return payloads.ingest_bars(tables.responses(spark, tables_dir), tables.listings(spark, tables_dir))
+def ingest_payloads(spark, tables_dir, store=None):
+    """Stored Bronze from the latest usable saved response of each universe ticker.
+
+    The store also gets the report on every universe ticker, under ``ingest_report``.
+    """
+    store = store or scratch_dir(spark, "ingest")
+    _, report = refresh.ingest_to_bronze(tables.responses(spark, tables_dir), tables.listings(spark, tables_dir), store)
+    report.write.mode("overwrite").parquet(f"{store.rstrip('/')}/ingest_report")
+    return refresh.stored(spark, store, "bronze")
 
 
 def ingest_report(spark, tables_dir):
@@ -138,9 +150,12 @@ def silver_types(spark, tables_dir):
     return _silver_types(current_bars(spark, tables_dir)).select(*SILVER_COLUMNS)
 
 
-def silver_table(spark, tables_dir):
-    """Silver: typed current bars without the bars lacking a close."""
-    return silver(spark, tables_dir)
+def silver_table(spark, tables_dir, store=None):
+    """Stored Silver: typed current bars without the bars lacking a close."""
+    store = store or scratch_dir(spark, "silver")
+    refresh.build_current_layer(current_bars(spark, tables_dir), store)
+    refresh.build_silver_layer(spark, store)
+    return refresh.stored(spark, store, "silver")
 
 
 def first_bars(spark, tables_dir, n=10):
@@ -224,9 +239,12 @@ def fetch_plan(spark, tables_dir):
 
 # -- Gold -----------------------------------------------------------------------------------
 
-def gold_table(spark, tables_dir):
-    """Gold: Silver plus ten indicators, warm-up rows dropped."""
-    return gold(spark, tables_dir)
+def gold_table(spark, tables_dir, store=None):
+    """Stored Gold: Silver plus ten indicators, warm-up rows dropped."""
+    store = store or scratch_dir(spark, "gold")
+    silver_table(spark, tables_dir, store)
+    refresh.build_gold_layer(spark, store)
+    return refresh.stored(spark, store, "gold")
 
 
 def max_drawdown(spark, tables_dir):
@@ -332,7 +350,7 @@ def gold_as_of(spark, tables_dir, cutoff=DEFAULT_CUTOFF):
 
 def gold_changes_since(spark, tables_dir, cutoff=DEFAULT_CUTOFF):
     """Gold rows new, revised or removed since ``cutoff``."""
-    landed = tables.landing(spark, tables_dir)
+    landed = as_of.fetched_since(tables.landing(spark, tables_dir), cutoff)
     now = indicators.build_gold(build_silver(merge.merge_versions(landed)))
     return as_of.gold_changes(now, as_of.gold_as_of(landed, cutoff))
 
@@ -475,6 +493,29 @@ def incremental_gold_refresh(spark, tables_dir):
     return refresh_by_period(spark, tables.landing(spark, tables_dir), store).select(*GOLD_COLUMNS)
 
 
-def quarantine_counts(spark, tables_dir):
-    """Flagged landed rows written to a quarantine table; rows per data-quality rule."""
-    return validation.write_quarantine(tables.landing(spark, tables_dir), scratch_dir(spark, "quarantine"))
+def quarantine_counts(spark, tables_dir, store=None):
+    """Rows per data-quality rule in the quarantine table."""
+    return validation.rule_counts(bar_validation(spark, tables_dir, store))
+
+
+# -- the kept store ----------------------------------------------------------------------------
+
+def store_refresh(spark, tables_dir, store):
+    """Bronze, Silver and Gold of a kept store brought up to date with the landed fetches."""
+    return kept.refresh_store(spark, tables.landing(spark, tables_dir), kept.LayerStore(store))
+
+
+def _refreshed(spark, tables_dir, store):
+    layers = kept.LayerStore(store or scratch_dir(spark, "store"))
+    kept.refresh_store(spark, tables.landing(spark, tables_dir), layers)
+    return layers
+
+
+def publish_reports(spark, tables_dir, store=None):
+    """Chart series, leaderboard and index of all tickers published from stored Gold."""
+    return kept.publish_reports(spark, _refreshed(spark, tables_dir, store))
+
+
+def inspect_store(spark, tables_dir, store=None, ticker=DEFAULT_TICKER):
+    """Every column of the stored layers: type, rows, missing values and range."""
+    return kept.inspect_store(spark, _refreshed(spark, tables_dir, store), ticker)

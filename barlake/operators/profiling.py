@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlake.functions import is_number
+from barlake.functions import calendar_date, is_number
 from barlake.operators.clean import SILVER_SQL
 from barlake.operators.indicators import GOLD_SQL
 from barlake.operators.merge import CURRENT_BARS_SQL
-from barlake.schemas import GOLD_NUMERIC_COLUMNS
+from barlake.schemas import BRONZE, GOLD, GOLD_NUMERIC_COLUMNS, SILVER
 
 
 def layer_count(df: DataFrame, layer: str, ticker_col: str) -> DataFrame:
@@ -74,6 +74,27 @@ def column_profile(df: DataFrame, columns=GOLD_NUMERIC_COLUMNS, by: str = "ticke
     return wide.select(by, F.inline(entries))
 
 
+def layer_columns(df: DataFrame, layer: str) -> DataFrame:
+    """One row per column of a layer: type, rows, NULLs, NaNs and range, from one aggregate.
+
+    Dates and timestamps have their range as calendar dates in UTC, texts have none.
+    """
+    number, day = F.lit(None).cast("double"), F.lit(None).cast("date")
+    aggs, entries = [F.count(F.lit(1)).alias("_rows")], []
+    for c, kind in df.dtypes:
+        value = F.when(is_number(c), F.col(c).cast("double")) if kind in ("double", "bigint") else number
+        date = calendar_date(c) if kind == "timestamp" else F.col(c) if kind == "date" else day
+        nan = F.isnan(c) if kind == "double" else F.lit(False)
+        aggs += [F.struct(F.count_if(F.col(c).isNull()).alias("n_null"), F.count_if(nan).alias("n_nan"),
+                          F.min(value).alias("min_value"), F.max(value).alias("max_value"),
+                          F.min(date).alias("min_date"), F.max(date).alias("max_date")).alias(f"_{c}")]
+        entries.append(F.struct(F.lit(layer).alias("layer"), F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"),
+                                F.col("_rows").alias("n_rows"),
+                                *[F.col(f"_{c}")[f].alias(f) for f in ("n_null", "n_nan", "min_value", "max_value",
+                                                                       "min_date", "max_date")]))
+    return df.agg(*aggs).select(F.inline(F.array(*entries)))
+
+
 def first_bars(df: DataFrame, n: int = 10) -> DataFrame:
     """Each ticker's ``n`` earliest rows, ``position`` 1 for the earliest."""
     w = Window.partitionBy("ticker").orderBy(F.asc("date"))
@@ -147,3 +168,24 @@ FROM {_GOLD} GROUP BY ticker""")
 
 #: Per ticker and numeric column profile of Gold.
 LAYER_PROFILE_SQL = _profile_sql()
+
+
+def _columns_sql(layer: str, sql: str, types: dict[str, str]) -> str:
+    parts = []
+    for c, kind in types.items():
+        number = f'CASE WHEN NOT isnan("{c}") THEN "{c}" END' if kind == "double" else f'CAST("{c}" AS DOUBLE)'
+        number = number if kind in ("double", "bigint") else "CAST(NULL AS DOUBLE)"
+        day = {"timestamp": f"""CAST(timezone('UTC', "{c}") AS DATE)""", "date": f'"{c}"'}.get(kind, "CAST(NULL AS DATE)")
+        nan = f'isnan("{c}")' if kind == "double" else "false"
+        parts.append(f"""
+SELECT '{layer}' AS layer, '{c}' AS column_name, '{kind}' AS data_type, count(*) AS n_rows,
+       count(*) FILTER (WHERE "{c}" IS NULL) AS n_null, count(*) FILTER (WHERE {nan}) AS n_nan,
+       min({number}) AS min_value, max({number}) AS max_value, min({day}) AS min_date, max({day}) AS max_date
+FROM ({sql})""")
+    return "\nUNION ALL".join(parts)
+
+
+#: Every column of the three layers.
+STORE_COLUMNS_SQL = "\nUNION ALL".join(
+    _columns_sql(layer, sql, {f.name: f.dataType.simpleString() for f in schema.fields})
+    for layer, sql, schema in (("bronze", CURRENT_BARS_SQL, BRONZE), ("silver", SILVER_SQL, SILVER), ("gold", GOLD_SQL, GOLD)))

@@ -223,13 +223,12 @@ def range_rows(gold: DataFrame, ranges: DataFrame, carry=()) -> DataFrame:
     """Gold rows inside each (ticker, lo_key, hi_key) range, with the ``carry`` columns.
 
     A range join on ticker alone would test every range against every bar of its
-    ticker.  Instead each range is clamped to its ticker's history, expanded into the
-    calendar months it touches, and equi-joined to Gold on (ticker, month); only bars
-    of the touched months are tested against the bounds.  The per-ticker history spans
-    are one row per ticker, joined as a small side.
+    ticker.  Instead each range is clamped to the dates of the whole table (one row),
+    expanded into the calendar months it touches, and equi-joined to Gold on (ticker,
+    month); only bars of the touched months are tested against the bounds.
     """
-    spans = gold.groupBy("ticker").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    clamped = (ranges.join(spans, "ticker")
+    span = gold.agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    clamped = (ranges.join(F.broadcast(span))
                .withColumn("_lo", F.greatest("lo_key", "_first"))
                .withColumn("_hi", F.least("hi_key", "_last"))
                .where(F.col("_lo") <= F.col("_hi")))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import is_number
+from barlake.sources.storage import read_layer
 
 #: Rule names, in the order they are reported.
 RULES = ["missing_close", "nonpositive_price", "high_low", "negative_volume", "duplicate"]
+_BLOCK = 10_000
 
 
 def _num(c):
@@ -24,19 +26,16 @@ def _any(*conds):
 
 
 def flag_bars(bars: DataFrame) -> DataFrame:
-    """Add ``reasons``: the broken rules joined by ',' (empty when none).
-
-    Rules are tested only on values that are numbers, except ``missing_close``.  The
-    duplicate rule needs the number of copies of each (fetch_id, Ticker, Date): it is
-    counted with an aggregate that combines map-side, then joined back on the key.  A
-    window over the key would instead gather every copy of a row into one task, however
-    many times the row was landed; the join's count side has one row per key, and
-    adaptive skew handling splits a heavily repeated key on the row side.
+    """One row per key with ``reasons``: the broken rules joined by ',' (empty when none).
+
+    Rules are tested only on values that are numbers, except ``missing_close``.  Rows of one
+    (fetch_id, Ticker, Date) are copies of each other, so they are reduced to one row with
+    their number, which combines before the shuffle; ``_copies`` is that number.
     """
     o, h, l, c, v = (_num(x) for x in ("Open", "High", "Low", "Close", "Volume"))
     key = ["fetch_id", "Ticker", "Date"]
-    counts = bars.groupBy(*key).agg(F.count(F.lit(1)).alias("_copies"))
-    bars = bars.join(counts, key, "left").select(*bars.columns, "_copies")
+    values = [F.first(x).alias(x) for x in bars.columns if x not in key]
+    bars = bars.groupBy(*key).agg(*values, F.count(F.lit(1)).alias("_copies"))
     copies = F.col("_copies")
     rules = {
         "missing_close": ~is_number("Close"),
@@ -46,12 +45,17 @@ def flag_bars(bars: DataFrame) -> DataFrame:
         "duplicate": copies > 1,
     }
     reasons = F.concat_ws(",", *[F.when(rules[name], F.lit(name)) for name in RULES])
-    return bars.withColumn("reasons", reasons).drop("_copies")
+    return bars.withColumn("reasons", reasons)
 
 
 def quarantine(bars: DataFrame) -> DataFrame:
     """Landed rows that break at least one rule, copies included, with their reasons."""
-    return (flag_bars(bars).where(F.col("reasons") != "")
+    flagged = flag_bars(bars).where(F.col("reasons") != "")
+    # Copies are put out again in blocks, which keeps the arrays behind them short.
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / _BLOCK)))
+    in_block = F.least(F.lit(_BLOCK).cast("long"), F.col("_copies") - F.col("_block") * _BLOCK)
+    return (flagged.withColumn("_block", blocks)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), in_block)))
             .select("Ticker", "Date", "fetch_id", "fetched_at", "Open", "High", "Low",
                     "Close", "Volume", "reasons"))
 
@@ -65,6 +69,14 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
         F.struct(F.lit(r).alias("rule"), F.col(r).alias("n_rows")) for r in RULES])))
 
 
+def write_quarantine(bars: DataFrame, path: str) -> DataFrame:
+    """Write the flagged rows to a quarantine table at ``path``, a folder per ticker, and
+    return them as written."""
+    flagged = quarantine(bars)
+    flagged.repartition("Ticker").write.mode("overwrite").partitionBy("Ticker").parquet(path)
+    return read_layer(bars.sparkSession, path, flagged.schema)
+
+
 # Reference SQL (DuckDB) for :func:`quarantine`; see the test suite.
 QUARANTINE_SQL = """
 WITH v AS (
@@ -86,12 +98,3 @@ f AS (
 SELECT "Ticker", "Date", fetch_id, fetched_at, "Open", "High", "Low", "Close", "Volume", reasons
 FROM f WHERE reasons <> ''
 """
-
-
-
-def write_quarantine(bars: DataFrame, path: str) -> DataFrame:
-    """Write the flagged rows to a quarantine table at ``path`` (partitioned by ticker)
-    and return the number of flagged rows per rule, counted from what was written."""
-    flagged = quarantine(bars)
-    flagged.write.mode("overwrite").partitionBy("Ticker").parquet(path)
-    return rule_counts(bars.sparkSession.read.schema(flagged.schema).parquet(path))

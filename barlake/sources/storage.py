@@ -7,6 +7,7 @@ overwrite and history can be named instead where its connector is installed.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -14,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+_LOG = logging.getLogger(__name__)
+
 
 class LayerMissingError(FileNotFoundError):
     """The input layer of a build does not exist."""
@@ -31,8 +34,9 @@ def read_layer(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
     """Read a layer with its explicit schema, columns in schema order.
 
     An explicit schema keeps partition values as written: a ticker such as '004731'
-    stays a string instead of being inferred as a number.  Raises
-    :class:`LayerMissingError` when nothing exists at ``path``.
+    stays a string instead of being inferred as a number.  A folder name cannot hold an
+    empty ticker, which Spark then returns as NULL; tickers are never NULL in a layer, so
+    it is turned back.  Raises :class:`LayerMissingError` when nothing exists at ``path``.
     """
     try:
         df = spark.read.format(fmt).schema(schema).load(path)
@@ -40,7 +44,7 @@ def read_layer(spark: SparkSession, path: str, schema, fmt: str = "parquet") ->
         if exc.getCondition() == "PATH_NOT_FOUND":
             raise LayerMissingError(path) from exc
         raise
-    return df.select(*schema.fieldNames())
+    return df.select(*[F.coalesce(c, F.lit("")).alias(c) if c.lower() == "ticker" else c for c in schema.fieldNames()])
 
 
 def write_layer(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet",
@@ -66,6 +70,8 @@ def write_layer(df: DataFrame, path: str, partition_by: str, fmt: str = "parquet
         out = out.sortWithinPartitions(partition_by, *([sort_by] if sort_by else []))
         (out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
          .partitionBy(partition_by).save(path))
-        return LayerWrite("written", int(seen.get["n_rows"]))
+        n_rows = int(seen.get["n_rows"])
+        _LOG.info("%s: %d rows written", path, n_rows)
+        return LayerWrite("written", n_rows)
     finally:
         staged.unpersist()

@@ -83,8 +83,8 @@ def test_write_quarantine_counts_what_was_written(spark, workdir):
     day = dt.datetime(2024, 1, 2, 6, tzinfo=UTC)
     rows = [(day, 1.0, 2.0, 0.5, None, 10.0, "A", 1, at), (day, 1.0, 2.0, 0.5, 1.5, 10.0, "B", 1, at)]
     from barlake.operators.validation import write_quarantine
-    counts = {r.rule: r.n_rows for r in write_quarantine(
-        spark.createDataFrame(rows, schemas.LANDING), workdir + "/q").collect()}
+    counts = {r.rule: r.n_rows for r in rule_counts(write_quarantine(
+        spark.createDataFrame(rows, schemas.LANDING), workdir + "/q")).collect()}
     assert counts["missing_close"] == 1 and sum(counts.values()) == 1
 
 

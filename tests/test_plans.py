@@ -9,13 +9,15 @@ import pytest
 from barlake import jobs, schemas
 from barlake.operators.indicators import build_gold
 from barlake.operators.ranking import daily_leaderboard
+from barlake.operators.validation import quarantine
 from barlake.sources.storage import read_layer, write_layer
 from tests.builders import silver_rows
 
 # Jobs that write tables or run streams are left out: their plans are several actions.
 SKIP = {"full_refresh", "layer_roundtrip", "layer_guards", "stream_bar_merge",
         "stream_gold_refresh", "stream_latest_kpis", "stream_ingest_payloads",
-        "incremental_gold_refresh", "quarantine_counts", "performance_ranking"}
+        "incremental_gold_refresh", "quarantine_counts", "performance_ranking",
+        "store_refresh", "publish_reports", "inspect_store"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonMapInArrow")
 JOBS = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
@@ -68,3 +70,8 @@ def test_daily_top_k_is_limited_before_the_shuffle(spark):
     gold = build_gold(silver_rows(spark, [1.0, 2.0, 3.0], "A").unionByName(silver_rows(spark, [4.0, 5.0], "B")))
     plan = _plan(daily_leaderboard(gold))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_validation_reads_the_landings_once(spark, data_root):
+    landed = jobs.tables.landing(spark, os.path.join(data_root, "sf0.001"))
+    assert _plan(quarantine(landed)).count("FileScan") == 1

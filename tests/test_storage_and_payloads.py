@@ -85,8 +85,7 @@ def test_failures_and_messages(spark):
 def test_ingest_latest_usable_response(spark):
     listings = _listings(spark, ["AAA", "BBB", "HHH", "ZZZ"])
     bars = payloads.ingest_bars(_responses(spark), listings).orderBy("Date").collect()
-    assert [(r.Date.isoformat() if r.Date.tzinfo else r.Date) for r in bars][:0] == []
-    assert len(bars) == 3 and {r.Ticker for r in bars} == {"AAA"}
+    assert len(bars) == len({r.Date for r in bars}) == 3 and {r.Ticker for r in bars} == {"AAA"}
     first, second, third = bars
     assert (first.Open, first.Close, first.Volume) == (9.0, None, 80.5)
     assert (second.Open, second.Close) == (10.0, 11.0)
