@@ -78,8 +78,8 @@ def _hits(keyed: DataFrame, items: DataFrame, window_words: int, gram_words: int
     suspects = (keyed.alias("k").join(matches.alias("m"), _same_text("k", "m"))
                 .select("k.id", "k.version", "marks", _words(_folded(F.col("text"))).alias("words")))
     around = (suspects.select("id", "version", "words", F.explode(F.array(*[
-                  F.struct(F.lit(n).alias("length"), _starts(n, min(n, gram_words)).alias("starts"))
-                  for n in [window_words, *short]])).alias("near"))
+                  F.struct(F.lit(n).alias("length"), _starts(n, gram).alias("starts"))
+                  for n, gram in [(window_words, gram_words), *zip(short, short)]])).alias("near"))
               .select("id", "version", F.explode(F.transform("near.starts", lambda s: F.struct(
                   s.alias("start"), F.col("near.length").alias("length"),
                   F.array_join(F.slice("words", s + 1, F.col("near.length")), " ").alias("window")))).alias("at"))
