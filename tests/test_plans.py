@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -49,7 +50,8 @@ def test_ticker_filter_prunes_stored_partitions(spark, workdir):
     write_layer(gold, path, "ticker")
     df = read_layer(spark, path, schemas.GOLD).where("ticker = 'A'")
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(ticker" in plan and "(ticker#" in plan
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]
+    assert re.fullmatch(r"\(coalesce\(ticker#\d+, \) = A\)", filters)
     assert {r.ticker for r in df.collect()} == {"A"}
 
 
