@@ -1,10 +1,10 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences, and each is normalised and looked up among known licence
-sentences.  What remains is a short sequence of sentence identifiers, in text order, with
-gaps where other text stands.  Ordered rules name the licence that a sequence of
-identifiers stands for; earlier rules take their sentences first, so a full licence text is
-not also reported as a mere mention.
+A text is cut at sentence ends and line ends, and the normalised parts are looked up, alone and
+joined with those after them, among known licence sentences.  What remains is a short sequence
+of sentence identifiers, in text order, with gaps where other text stands.  Ordered rules name
+the licence that a sequence of identifiers stands for; earlier rules take their sentences first,
+so a full licence text is not also reported as a mere mention.
 """
 
 from __future__ import annotations
@@ -32,30 +32,57 @@ SENTENCES = {
     "you may obtain a copy of the license at": "apache-copy",
     "this work is licensed under the gnu general public license version 3": "gpl-3-mention",
     "licensed under the gnu general public license version 3": "gpl-3-mention",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 3 of the license or at your option any later "
-    "version": "gpl-3-or-later-grant",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version 2 of the license or at your option any later "
-    "version": "gpl-2-or-later-grant",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following "
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
     "disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display the following acknowledgement":
+        "bsd-advertising",
+    "neither the name may be used to endorse or promote products derived from this software without specific prior "
+    "written permission": "bsd-endorsement",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl-2-grant",
+    "the contents of this file are subject to the mozilla public license version 1 1 the license": "mpl-1-1-grant",
     "licensed under cc by nc 4 0": "cc-by-nc-4-mention",
     "licensed under cc by 4 0": "cc-by-4-mention",
     "licensed under cc by sa 4 0": "cc-by-sa-4-mention",
 }
 
-#: Licences by the sentence identifiers that stand for them, in the order they are tried.
+SENTENCES |= {f"you may obtain a copy of the license at {scheme} www {place}": "apache-copy"
+              for scheme in ("http", "https") for place in ("apache org licenses license 2 0", "mozilla org mpl")}
+
+#: GNU licences: name, identifier, what their notices call them, and version.
+_GNU = [("GPL-2.0", "gpl-2", "general", "2"), ("GPL-3.0", "gpl-3", "general", "3"),
+        ("LGPL-2.0", "lgpl-2", "library general", "2"), ("LGPL-2.1", "lgpl-2-1", "lesser general", "2 1"),
+        ("LGPL-3.0", "lgpl-3", "lesser general", "3"), ("AGPL-3.0", "agpl-3", "affero general", "3")]
+_PUBLISHED = "as published by the free software foundation"
+for _, _key, _called, _version in _GNU:
+    for _subject in ("", "this program is free software ", "this library is free software "):
+        _terms = f"{_subject}you can redistribute it and or modify it under the terms of the gnu {_called} public license"
+        SENTENCES |= {
+            f"{_terms} {_PUBLISHED} either version {_version} of the license or at your option any later version":
+                f"{_key}-or-later-grant",
+            f"{_terms} {_PUBLISHED} version {_version} of the license": f"{_key}-only-grant",
+            f"{_terms} version {_version} {_PUBLISHED}": f"{_key}-only-grant",
+        }
+
+#: Licences by the sentence identifiers that stand for them, in the order they are tried; None is a gap.
 RULES = [
     ("MIT", ("mit-grant", "mit-notice")),
     ("Apache-2.0", ("apache-2-grant", "apache-condition", "apache-copy")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", None, "bsd-endorsement")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
-    ("GPL-3.0-or-later", ("gpl-3-or-later-grant",)),
-    ("GPL-2.0-or-later", ("gpl-2-or-later-grant",)),
+    ("ISC", ("isc-grant",)),
+    ("MPL-2.0", ("mpl-2-grant",)),
+    ("MPL-1.1", ("mpl-1-1-grant", "apache-condition", "apache-copy")),
+    ("MPL-1.1", ("mpl-1-1-grant",)),
+    *[(f"{name}-{extent}", (f"{key}-{extent}-grant",)) for name, key, _, _ in _GNU for extent in ("or-later", "only")],
     ("MIT", ("mit-mention",)),
     ("Apache-2.0", ("apache-2-mention",)),
     ("Apache-2.0", ("apache-2-grant",)),
@@ -69,10 +96,15 @@ RULES = [
 CLUES = ("licen", "permi", "copyright", "redistribut")
 UNKNOWN = "unknown"
 
-_SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+|\n\s*\n")
-_LINE_END = re.compile(r"\n")
+_PART_END = re.compile(r"(?<=[.!?:;])\s+|\n")
 _NOT_WORD = re.compile(r"[\W_]+")
-_NUMBERING = re.compile(r"^(?:\d+ )+")
+_NUMBERING = re.compile(r"^(?:(?:\d+|[a-z]|[ivx]+)(?: |$))+")
+#: The clause that names the holder, whose name may be anything.
+_HOLDER = re.compile(r"\bneither\W+the\W+names?\W+of\b.{1,300}?\bmay\W+be\W+used\W+to\W+endorse\b", re.DOTALL | re.IGNORECASE)
+
+_BY_FIRST_WORD: dict[str, list[str]] = {}
+for _sentence in SENTENCES:
+    _BY_FIRST_WORD.setdefault(_sentence.split(" ", 1)[0], []).append(_sentence)
 
 
 def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,21 +122,40 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def sentence_ids(text: str) -> list[str | None]:
     """Identifiers of the text's sentences; None stands for other text in between.
 
-    A sentence may be wrapped over lines, or stand on a line of its own without a full stop.
+    A sentence may be wrapped over lines, or stand on a line of its own without a full stop.  List
+    numbers and lines without words are no text.
     """
     found: list[str | None] = []
     if not any(clue in text.lower() for clue in CLUES):
         return found
-    for sentence in _SENTENCE_END.split(text):
-        known = SENTENCES.get(_normalised(sentence))
-        for part in [sentence] if known else _LINE_END.split(sentence):
-            normal = _normalised(part)
-            name = known or SENTENCES.get(normal) or (UNKNOWN if "licens" in normal or "copyright" in normal else None)
-            if name or (found and found[-1]):
-                found.append(name)
+    text = _HOLDER.sub("neither the name may be used to endorse", text)
+    parts = [part for part in map(_normalised, _PART_END.split(text)) if part]
+    at = 0
+    while at < len(parts):
+        part = _NUMBERING.sub("", parts[at])
+        name, taken = _known(part, parts, at + 1)
+        if not name and ("licens" in part or "copyright" in part):
+            name = UNKNOWN
+        if name or (part and found and found[-1]):
+            found.append(name)
+        at += taken
     return found
 
 
+def _known(said: str, parts: list[str], after: int) -> tuple[str | None, int]:
+    """The longest known sentence made of ``said`` and the parts after it, and how many parts it takes."""
+    name, taken, read = None, 1, 1
+    likely = _BY_FIRST_WORD.get(said.split(" ", 1)[0], [])
+    while likely:
+        if said in SENTENCES:
+            name, taken = SENTENCES[said], read
+        likely = [sentence for sentence in likely if sentence.startswith(said + " ")]
+        if after == len(parts):
+            break
+        said, after, read = f"{said} {parts[after]}", after + 1, read + 1
+    return name, taken
+
+
 def match_rules(ids: list[str | None]) -> tuple[list[str], int]:
     """Licences of a sequence of sentence identifiers, and how many no rule took."""
     left, licenses = list(ids), set()
@@ -117,7 +168,7 @@ def match_rules(ids: list[str | None]) -> tuple[list[str], int]:
 
 
 def _normalised(sentence: str) -> str:
-    return _NUMBERING.sub("", _NOT_WORD.sub(" ", sentence.lower()).strip())
+    return _NOT_WORD.sub(" ", sentence.lower()).strip()
 
 
 def _scan(texts: pd.Series) -> pd.DataFrame:

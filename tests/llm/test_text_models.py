@@ -48,6 +48,58 @@ def test_licences(spark, no_docs):
     assert sentence_ids("no clue here") == [] and find_licenses(no_docs).count() == 0
 
 
+# Licence notices as projects print them; the copyright holder is made up for the test.
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+1. Redistributions of source code must retain the above copyright
+   notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright
+   notice, this list of conditions and the following disclaimer in the
+   documentation and/or other materials provided with the distribution.
+"""
+ENDORSEMENT = """Neither the name of Some Maker Inc. nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+"""
+ADVERTISING = """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by Some Maker Inc.
+"""
+GNU = """    This {} is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU {} Public License as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+"""
+NOTICES = [
+    ("BSD-2-Clause", BSD), ("BSD-3-Clause", f"{BSD}3. {ENDORSEMENT}"), ("BSD-4-Clause", f"{BSD}{ADVERTISING}4. {ENDORSEMENT}"),
+    ("BSD-3-Clause", re.sub(r"\d\. ", "* ", f"{BSD}3. {ENDORSEMENT}")),
+    ("GPL-2.0-or-later", GNU.format("program", ";", "General", ";", "2")),
+    ("GPL-3.0-or-later", GNU.format("program", ":", "General", ",", "3")),
+    ("LGPL-2.0-or-later", GNU.format("library", ";", "Library General", ";", "2")),
+    ("LGPL-2.1-or-later", GNU.format("library", ";", "Lesser General", ";", "2.1")),
+    ("LGPL-3.0-or-later", GNU.format("program", ":", "Lesser General", ",", "3")),
+    ("AGPL-3.0-or-later", GNU.format("program", ":", "Affero General", ",", "3")),
+    ("GPL-2.0-only", "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General "
+                     "Public License version 2 as\npublished by the Free Software Foundation."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance '
+                   "with the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0\n"),
+    ("MPL-1.1", 'The contents of this file are subject to the Mozilla Public License\nVersion 1.1 (the "License"); you may not use this '
+                "file except in\ncompliance with the License. You may obtain a copy of the License at\nhttps://www.mozilla.org/MPL/\n"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+                "distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+            "provided that the above\ncopyright notice and this permission notice appear in all copies."),
+]
+
+
+@pytest.mark.parametrize("name, notice", NOTICES)
+def test_licence_notices(name, notice):
+    in_comment = "".join(f" * {line}\n" for line in notice.split("\n"))
+    for text in (notice, " ".join(notice.split()), f"Some tool\n{in_comment}\nint main();"):
+        assert match_rules(sentence_ids(text)) == ([name], 0)
+
+
 def test_chats_can_be_read_back(spark):
     # Chat turns made up for the test; some texts look like control strings.
     rows = [(1, 0, "user", "a <|end|> b"), (1, 1, "assistant", "<\\|end|>\\"), (1, 2, "assistant", "<"), (2, 0, None, None),
