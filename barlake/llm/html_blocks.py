@@ -14,18 +14,25 @@ class Block(NamedTuple):
     features: frozenset[str]
 
 
-#: Elements whose content is never text of the page.
-_SILENT = "script|style|noscript|template|iframe|svg|object|canvas|math"
+#: Elements whose content is never text of the page, with what ends them.
+_SILENT = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?>", re.IGNORECASE)
+           for tag in "script style noscript template iframe svg object canvas".split()}
+#: Of these, those that hide the rest of the page if nothing ends them.
+_ENDLESS = ("script", "style")
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
-    rf"|<({_SILENT})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
-                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                    "ruby s samp small span strike strong sub sup time tt u var wbr canvas iframe object svg "
+                    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover "
+                    "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr "
+                    "munder munderover semantics".split())
+#: Parts of formulas that stand apart from the text before them.
+_APART = ("annotation", "mtd")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when another of their kind begins, unless one of the others lies between.
 _IMPLIED_END = {"p": (), "li": ("ul", "ol"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("table",),
@@ -53,6 +60,7 @@ def blocks(page: str) -> list[Block]:
     stack: list[tuple[str, frozenset[str], str]] = [("", frozenset(), "")]
     texts: list[str] = []
     linked, at, block_tag = 0, 0, ""
+    unended: set[str] = set()
 
     def close() -> None:
         nonlocal linked
@@ -70,16 +78,30 @@ def blocks(page: str) -> list[Block]:
             if any(entry[0] == "a" for entry in stack):
                 linked += len(text.strip())
 
-    for match in _MARKUP.finditer(page):
+    def silent_end(tag: str, start: int) -> int:
+        """Where a silent element that starts at ``start`` ends, or 0 if it is not closed."""
+        if tag not in unended:
+            if end := _SILENT[tag].search(page, page.index(">", start)):
+                return end.end()
+            unended.add(tag)
+        return len(page) if tag in _ENDLESS else 0
+
+    while match := _MARKUP.search(page, at):
         hear(page[at:match.start()])
         at = match.end()
-        tag = (match[3] or match[6] or "").lower()
+        tag = (match[2] or match[5] or "").lower()
         if not tag:
             continue
-        ends, attributes = match[2] or match[5], match[4] or match[7] or ""
+        ends, attributes = match[1] or match[4], match[3] or match[6] or ""
+        if tag in _SILENT and not ends:
+            if tag == "svg" and attributes.endswith("/"):
+                continue
+            if end := silent_end(tag, match.start()):
+                at = end
+                continue
         if tag not in _INLINE:
             close()
-        elif tag == "br":
+        elif tag == "br" or (tag in _APART and not ends):
             texts.append(" ")
         if ends:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)

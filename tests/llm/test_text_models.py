@@ -164,6 +164,17 @@ def test_main_text():
     assert extract("", model) == "" and blocks("<p") != [] and extract("<!-- x", model) == ""
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<p>One <svg-icon name='x'></svg-icon></p><p>Two", ["One", "Two"]),
+    ("<p>One <svg width='1' title='a > b'/> two</p><p>Three", ["One two", "Three"]),
+    ("<p>One <svg><text>label</text></svg> two</p><svg><p>Three", ["One two", "Three"]),
+    ("<iframe src='x'><p>One</p><object><p>Two</p><template><p>Three", ["One", "Two", "Three"]),
+    ("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p><math/><p>Two", ["Let x=2 hold.", "Two"]),
+    ("<p>One</p><SCRIPT>if (a<b) '<p>x</p>'</Script ><p>Two</p><style>p {} <p>Three", ["One", "Two"])])
+def test_only_silent_elements_are_skipped(page, texts):
+    assert [block.text for block in blocks(page)] == texts
+
+
 def test_pages_without_text(spark):
     model = fit_blocks(made_up_pages(50))
     pages = spark.createDataFrame([(1, None), (2, ""), (2, "<p>" + "word " * 50_000)], "page_id long, html string")
