@@ -24,6 +24,8 @@ _MARKUP = re.compile(
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
+#: Styles that hide an element; other styles say nothing about what it is for.
+_UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
@@ -138,6 +140,8 @@ def _inherited(parent: tuple[str, frozenset[str], str], tag: str, attributes: st
     if attributes and tag not in ("body", "html"):
         for match in _NAMES.finditer(attributes):
             value = match[1] or match[2] or match[3] or match[0]
+            if match[0][:5].lower() == "style":
+                value = "hidden" if _UNSEEN.search(value) else ""
             for part in _NAME_PART.findall(value):
                 if hint := _HINTS.get(part.lower()):
                     own.add(f"named {hint}")

@@ -175,6 +175,14 @@ def test_only_silent_elements_are_skipped(page, texts):
     assert [block.text for block in blocks(page)] == texts
 
 
+@pytest.mark.parametrize("style, hidden", [
+    ("border:none", False), ("text-decoration: none; overflow:hidden", False), ("color:red; display: none", True),
+    ("VISIBILITY:hidden", True), ("", False)])
+def test_styles_that_hide(style, hidden):
+    [block] = blocks(f"<p style='{style}'>Some text.</p>")
+    assert {f for f in block.features if f.startswith("named")} == ({"named hidden"} if hidden else set())
+
+
 def test_pages_without_text(spark):
     model = fit_blocks(made_up_pages(50))
     pages = spark.createDataFrame([(1, None), (2, ""), (2, "<p>" + "word " * 50_000)], "page_id long, html string")
