@@ -69,11 +69,10 @@ def _hits(keyed: DataFrame, items: DataFrame, window_words: int, gram_words: int
     sized = F.least(F.size("words"), F.lit(window_words))
     windows = (items.select("item", F.explode(_runs(F.col("words"), sized)).alias("window"))
                .groupBy("window").agg(F.collect_set("item").alias("items")))
-    marks = items.select(F.explode(_kept_hashes(F.transform("words", F.lower), window_words, gram_words, short)
-                                   ).alias("mark")).distinct()
+    marks = items.select(F.explode(_kept_hashes(F.col("words"), window_words, gram_words, short)).alias("mark")).distinct()
 
     matches = (keyed.select("id", "version", F.explode(
-                   _kept_hashes(_words(F.lower("text")), window_words, gram_words, short)).alias("mark"))
+                   _kept_hashes(_words(_folded(F.col("text"))), window_words, gram_words, short)).alias("mark"))
                .join(marks, "mark").groupBy("id", "version").agg(F.collect_set("mark").alias("marks")))
     suspects = (keyed.alias("k").join(matches.alias("m"), _same_text("k", "m"))
                 .select("k.id", "k.version", "marks", _words(_folded(F.col("text"))).alias("words")))
@@ -135,7 +134,7 @@ def _gram_hashes(hashes: Column, length: int) -> Column:
 
 def _starts(length: int, gram: int) -> Column:
     """Starts of all windows of ``length`` words that hold a k-gram with a matching hash."""
-    grams = let(F.transform("words", lambda w: F.xxhash64(F.lower(w))), lambda hashes: _gram_hashes(hashes, gram))
+    grams = let(_hashes(F.col("words")), lambda hashes: _gram_hashes(hashes, gram))
     at = F.filter(F.transform(grams, lambda h, i: F.when(F.array_contains("marks", h), i)), lambda i: i.isNotNull())
     starts = F.flatten(F.transform(at, lambda i: F.sequence(i - (length - gram), i)))
     return F.filter(F.array_distinct(starts), lambda s: (s >= 0) & (s + length <= F.size("words")))
