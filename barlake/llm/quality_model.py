@@ -65,17 +65,20 @@ def encode(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     features = np.zeros((len(owner), FEATURES), dtype=np.float32)
     if filled.any():
         begins, from_word = word_starts[first[filled]], first[filled]
-        cuts = np.r_[begins, len(data)]
-        slots = np.repeat(np.arange(len(begins)), np.diff(cuts)).astype(np.int64) * (len(CLASSES) + 1)
+        # Between a text's last passage and the next text's first word lies white space of the next text.
+        ends = np.minimum(np.r_[begins[1:], len(data)], np.r_[text_starts[1:], len(data)][owner[filled]])
+        cuts = np.r_[np.column_stack([begins, ends]).ravel(), len(data)]
+        slots = np.repeat(np.arange(2 * len(begins)), np.diff(cuts)).astype(np.int64) * (len(CLASSES) + 1)
         classes = _CLASS_OF[data[begins[0]:]]
-        counts = np.bincount(slots + classes, minlength=len(begins) * (len(CLASSES) + 1)).reshape(-1, len(CLASSES) + 1)
+        counts = np.bincount(slots + classes, minlength=2 * len(begins) * (len(CLASSES) + 1)).reshape(-1, len(CLASSES) + 1)[::2]
         shares = counts / counts.sum(axis=1, keepdims=True)
 
         within = np.minimum(np.arange(len(data)) - np.repeat(np.r_[0, word_starts], np.diff(np.r_[0, word_starts, len(data)])), 63)
         hashes = np.add.reduceat(np.where(space, 0, data).astype(np.uint64) * _POWERS[within], word_starts)
         words = np.diff(np.r_[from_word, len(word_starts)])
         mean = lambda values: np.add.reduceat(values.astype(np.float64), from_word) / words
-        repeats = lambda step: np.r_[np.zeros(min(step, len(hashes)), dtype=bool), hashes[step:] == hashes[:-step]]
+        place = np.arange(len(hashes)) - np.repeat(first_word, n_words)
+        repeats = lambda step: np.r_[np.zeros(min(step, len(hashes)), dtype=bool), hashes[step:] == hashes[:-step]] & (place >= step)
         single = (lengths == 1) & np.isin(data[word_starts], list(b"|#*-="))
         features[filled] = np.column_stack([shares[:, :len(CLASSES)], mean(lengths) / 10, mean(lengths > 20),
                                             mean(repeats(1)), mean(repeats(2)), mean(single)])

@@ -1,13 +1,14 @@
 import collections
 import re
 
+import numpy as np
 import pytest
 
 from barlake.llm.chat_format import chat_records, format_chats, format_record, read_learned, read_turns
 from barlake.llm.html_blocks import blocks
 from barlake.llm.licenses import find_licenses, match_rules, sentence_ids
 from barlake.llm.main_text import extract, fit_blocks, made_up_pages, main_text
-from barlake.llm.quality_model import fit_quality, keep_quality, score_quality
+from barlake.llm.quality_model import encode, fit_quality, keep_quality, score_quality
 from barlake.llm.quality_rules import adaptive_quality
 from barlake.llm.token_counts import PieceCounter, count_tokens
 from pyspark.sql import functions as F
@@ -152,6 +153,13 @@ def test_classifier_learns_from_labels(spark, odd_docs, no_docs):
     assert {r.score for r in score_quality(odd_docs, fit_quality(docs, labels.limit(0))).collect()} == {0.5}
 
 
+def test_passages_do_not_depend_on_other_texts():
+    texts = [b"Some words here", b" \n\n\t here here again", b"", b"   \n ", b"again " * 70, b"\n\n\n", b"Some words here"]
+    together, starts = encode(texts)
+    for text, bag in zip(texts, np.split(together, starts[1:])):
+        assert np.array_equal(bag, encode([text])[0])
+
+
 def test_main_text():
     model = fit_blocks(made_up_pages())
     page = ("<html><head><title>T</title><script>var a='<p>x</p>'</script></head><body><nav><a href='/'>Home</a></nav>"
