@@ -90,25 +90,21 @@ def _count(pattern: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Number of words covered by three-word runs that occur at least twice in ``words``.
 
-    Each run becomes one number: its hash in the upper bits, its position in as many lower
-    bits as the text needs.  Sorting them puts equal runs side by side.
+    Sorting the runs by their hashes puts equal ones side by side.
     """
     def covered(hashes: Column) -> Column:
-        bits = F.length(F.bin(F.size(hashes)))
-        shifted = lambda number: F.call_function("shiftleft", number, bits)
-        runs = F.transform(F.slice(hashes, 1, F.size(hashes) - 2), lambda h, i: shifted(
-            F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2))).bitwiseOR(i.cast("long")))
-        return let(shifted(F.lit(-1).cast("long")), lambda upper: let(
-            F.sort_array(runs), lambda ordered: _covered(_repeated_places(ordered, upper))))
+        runs = F.transform(F.slice(hashes, 1, F.size(hashes) - 2), lambda h, i: F.struct(
+            F.xxhash64(h, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("hash"), i.cast("long").alias("place")))
+        return let(F.sort_array(runs), lambda ordered: _covered(_repeated_places(ordered)))
 
     return F.when(F.size(words) > 3, let(F.transform(words, lambda w: F.xxhash64(w)), covered)).otherwise(0)
 
 
-def _repeated_places(ordered: Column, upper: Column) -> Column:
+def _repeated_places(ordered: Column) -> Column:
     """Positions, in order, of the runs whose hash also stands beside them in ``ordered``."""
-    same = lambda x, i: x.bitwiseXOR(F.get(ordered, i)).bitwiseAND(upper) == 0
-    repeated = F.filter(ordered, lambda x, i: same(x, i + 1) | same(x, i - 1))
-    return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.bitwise_not(upper))))
+    same = lambda run, i: run["hash"] == F.get(ordered, i)["hash"]
+    repeated = F.filter(ordered, lambda run, i: same(run, i + 1) | same(run, i - 1))
+    return F.sort_array(F.transform(repeated, lambda run: run["place"]))
 
 
 def _covered(places: Column) -> Column:

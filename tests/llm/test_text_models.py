@@ -138,6 +138,13 @@ def test_quality_rules_measure_like_plain_code(odd_docs, no_docs):
     assert adaptive_quality(no_docs).count() == 0
 
 
+def test_runs_with_like_hashes_are_no_repeats(spark):
+    # The lower 48 bits of the hashes of these two runs are equal.
+    text = " ".join(["a3490 a5318 a0", *(f"w{i}" for i in range(33_000)), "a7012 a6524 a0"])
+    docs = spark.createDataFrame([(1, text, "en", "s")], "doc_id long, text string, lang string, source string")
+    assert adaptive_quality(docs).first().n_repeat_words == 0
+
+
 def test_classifier_learns_from_labels(spark, odd_docs, no_docs):
     shouted = odd_docs.where("doc_id < 120").withColumn("text", F.upper("text")).withColumn("doc_id", F.col("doc_id") + 1000)
     docs = odd_docs.unionByName(shouted)
