@@ -17,6 +17,7 @@ from barlake.llm.licenses import find_licenses
 from barlake.llm.main_text import fit_blocks, made_up_pages, main_text
 from barlake.llm.mixing import mix_sources
 from barlake.llm.near_duplicates import near_duplicates
+from barlake.llm.packing import pack_documents
 from barlake.llm.quality_model import QualityModel, fit_quality, score_quality
 from barlake.llm.quality_rules import adaptive_quality
 from barlake.llm.sharding import balanced_shards
@@ -29,6 +30,7 @@ MIX = {"weights": (5, 2, 1), "max_repeats": 3, "block_words": 64, "seed": 20}
 LEAST_QUALITY = 0.3
 SHARDS = 16
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PACKING_VOCABULARY = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -118,5 +120,17 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def document_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every piece of every document in full training sequences, with a checksum of its tokens.
+
+    The vocabulary lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, PACKING_VOCABULARY), encoding="utf-8") as file:
+        pieces = pack_documents(table(spark, tables_dir, "documents"), file.read())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset", "context", "step_id")
+
+
 def _held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
