@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.chat_format import format_chats, read_learned, read_turns
+from barlake.llm.collocations import mine_phrases
 from barlake.llm.decontamination import benchmark_overlap
 from barlake.llm.licenses import find_licenses
 from barlake.llm.main_text import fit_blocks, made_up_pages, main_text
@@ -132,5 +133,10 @@ def document_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
                          "sequence_id", "offset", "context", "step_id")
 
 
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of two to five words in each language."""
+    return mine_phrases(table(spark, tables_dir, "documents"))
+
+
 def _held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
