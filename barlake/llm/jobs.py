@@ -23,6 +23,7 @@ from barlake.llm.quality_model import QualityModel, fit_quality, score_quality
 from barlake.llm.quality_rules import adaptive_quality
 from barlake.llm.sharding import balanced_shards
 from barlake.llm.token_counts import count_tokens, read_ranks
+from barlake.llm.whitening import whiten
 
 #: Words per shingle and differing bits at most of near duplicates.
 SHINGLE_WORDS, MAX_DISTANCE = 3, 3
@@ -121,6 +122,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 16 greatest principal components, scaled to variance one: a row for each."""
+    rows = whiten(table(spark, tables_dir, "embeddings"))
+    return (rows.select("*", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "on"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").try_cast("long").alias("deviation"),
+                    "on.whitened", "on.explained", "identity_error"))
+
+
 def document_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place of every piece of every document in full training sequences, with a checksum of its tokens.
 
