@@ -153,8 +153,7 @@ def silver_types(spark, tables_dir):
 def silver_table(spark, tables_dir, store=None):
     """Stored Silver: typed current bars without the bars lacking a close."""
     store = store or scratch_dir(spark, "silver")
-    refresh.build_current_layer(current_bars(spark, tables_dir), store)
-    refresh.build_silver_layer(spark, store)
+    refresh.refresh_from_bars(spark, current_bars(spark, tables_dir), store, gold=False)
     return refresh.stored(spark, store, "silver")
 
 
@@ -242,8 +241,7 @@ def fetch_plan(spark, tables_dir):
 def gold_table(spark, tables_dir, store=None):
     """Stored Gold: Silver plus ten indicators, warm-up rows dropped."""
     store = store or scratch_dir(spark, "gold")
-    silver_table(spark, tables_dir, store)
-    refresh.build_gold_layer(spark, store)
+    refresh.refresh_from_bars(spark, current_bars(spark, tables_dir), store)
     return refresh.stored(spark, store, "gold")
 
 

@@ -17,16 +17,17 @@ _RENAMES = {"Date": "date", "Open": "open", "High": "high", "Low": "low",
 def silver_types(bronze: DataFrame, zone: str = "UTC") -> DataFrame:
     """Type and rename Bronze bars into Silver columns; no row is dropped.
 
-    ``date`` is the calendar date of the bar instant in ``zone`` (bars stamped at
-    US Central midnight have the same date in UTC).  ``volume`` is truncated toward
+    ``date`` is the vendor's ``Day`` where the bars carry it, else the calendar date of the bar
+    instant in ``zone`` (bars stamped at US Central midnight have the same date in UTC).  ``volume`` is truncated toward
     zero, NULL when it is NULL, NaN or outside BIGINT.  Prices pass unchanged, NULL
     and NaN included.  Columns other than the Bronze ones are carried after the Silver
     columns, except fetch lineage, which Silver does not keep.
     """
     extra = [c for c in bronze.columns
-             if c not in _RENAMES and c not in ("fetch_id", "fetched_at")]
+             if c not in _RENAMES and c not in ("fetch_id", "fetched_at", "Day")]
+    date = calendar_date("Date", zone)
     return bronze.select(
-        calendar_date("Date", zone).alias("date"),
+        (F.coalesce("Day", date) if "Day" in bronze.columns else date).alias("date"),
         F.col("Open").cast("double").alias("open"),
         F.col("High").cast("double").alias("high"),
         F.col("Low").cast("double").alias("low"),

@@ -33,6 +33,8 @@ REQUESTS = _struct(("request_id", _L), ("session_id", _S), ("requested_at", _TS)
 BRONZE = _struct(("Date", _TS), ("Open", _D), ("High", _D), ("Low", _D), ("Close", _D),
                  ("Volume", _D), ("Ticker", _S))
 BRONZE_COLUMNS = BRONZE.fieldNames()
+#: Bronze as stored: ``Day`` is the vendor's trading day, NULL where only the instant is known.
+STORED_BRONZE = T.StructType(BRONZE.fields + [T.StructField("Day", T.DateType())])
 
 #: Current Bronze bars with the fetch that delivered each version.
 CURRENT_BARS = LANDING

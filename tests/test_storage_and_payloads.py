@@ -7,11 +7,11 @@ import os
 
 import pytest
 
-from barlake import schemas
+from barlake import jobs, schemas
 from barlake.plans import refresh
 from barlake.sources import payloads
 from barlake.sources.storage import LayerMissingError, read_layer, write_layer
-from tests.builders import silver_rows
+from tests.builders import landing_rows, silver_rows
 
 UTC = dt.timezone.utc
 
@@ -131,3 +131,26 @@ def test_bar_dates_use_the_response_time_zone(spark):
     micros = bars.selectExpr("unix_micros(Date) AS m").first().m
     tokyo_midnight = dt.datetime(2024, 1, 1, 15, tzinfo=UTC)   # 2024-01-02 00:00 at UTC+9
     assert micros == int(tokyo_midnight.timestamp() * 1_000_000)
+
+
+def test_silver_keeps_the_vendor_days_east_of_utc(spark, workdir):
+    # Response body made up for the test.
+    body = ('{"Meta Data": {"Time Zone": "Asia/Tokyo"}, "Time Series (Daily)": {'
+            + ", ".join(f'"2025-01-0{day}": {{"4. close": "{day}"}}' for day in (6, 7, 8)) + "}}")
+    rows = [(1, "TYO", dt.datetime(2025, 3, 1, tzinfo=UTC), "full", 200, body)]
+    report = refresh.full_refresh(spark, spark.createDataFrame(rows, schemas.RESPONSES), _listings(spark, ["TYO"]), workdir)
+    assert [(r.layer, r.status, r.n_rows) for r in report.collect()] == [
+        ("bronze", "written", 3), ("silver", "written", 3), ("gold", "written", 2)]
+    silver = refresh.stored(spark, workdir, "silver").orderBy("date").collect()
+    assert [(r.date.isoformat(), r.close) for r in silver] == [("2025-01-06", 6.0), ("2025-01-07", 7.0), ("2025-01-08", 8.0)]
+
+
+def test_an_empty_landing_keeps_the_layers(spark, workdir):
+    landed = landing_rows(spark, [("A", dt.date(2024, 1, day), float(day), 1, dt.datetime(2024, 2, 1, tzinfo=UTC)) for day in (2, 3)])
+    folder, store = os.path.join(workdir, "tables"), os.path.join(workdir, "store")
+    for name, rows in (("some", landed), ("none", landed.limit(0))):
+        rows.write.parquet(os.path.join(folder, name, "bar_landing.parquet"))
+    none = os.path.join(folder, "none")
+    assert jobs.silver_table(spark, none).collect() == jobs.gold_table(spark, none).collect() == []
+    assert jobs.gold_table(spark, os.path.join(folder, "some"), store).count() == 1
+    assert jobs.gold_table(spark, none, store).count() == 1 and jobs.silver_table(spark, none, store).count() == 2
