@@ -4,9 +4,8 @@ Each micro-batch is upserted into the current-bars table (latest fetch wins per
 ticker and day, so late and out-of-order rows settle to the same table as a
 batch merge); tickers whose bars changed get their Gold rows and latest KPIs
 recomputed.  Progress lives in the stream's checkpoint folder: after a stop the
-query resumes from the last committed batch.  The bars are written last, because they
-tell which tickers changed: a batch that stopped half-way finds the same changes again
-when it is replayed.
+query resumes from the last committed batch.  All changes go through a journal, so a
+batch that stopped while a table was being replaced is completed by the next run.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlake import schemas
+from barlake.streaming.journal import Journal
 from barlake.streaming.upserts import (live_rows, merge_batch, read_or_empty, refresh_gold,
                                        refresh_latest_kpis, store_bars, stored_schema)
 
@@ -50,14 +50,20 @@ def apply_landed_batch(batch: DataFrame, store: BarStore, gold: bool = True,
                        kpis: bool = True) -> None:
     """Upsert one batch of landed rows; refresh Gold (and latest KPIs) of tickers whose
     prices or volumes changed, then store the bars."""
+    def replace(tables: dict[str, DataFrame]) -> None:
+        merged = tables["bars"]
+        revised = merged.where("revised").select("Ticker").distinct()
+        if gold and not revised.isEmpty():
+            new_gold = refresh_gold(merged, store.gold, revised)
+            if kpis:
+                refresh_latest_kpis(new_gold, revised, store.kpis)
+        store_bars(merged.select(*schemas.CURRENT_BARS_COLUMNS), store.bars)
+
+    journal = Journal(batch.sparkSession, store.root, replace)
+    journal.recover()
     merged, changed = merge_batch(batch, store.bars)
-    revised = changed.where("revised").select("Ticker")
-    if gold and not revised.isEmpty():
-        new_gold = refresh_gold(merged, store.gold, revised)
-        if kpis:
-            refresh_latest_kpis(new_gold, revised, store.kpis)
     if not changed.isEmpty():
-        store_bars(merged, changed, store.bars)
+        journal.apply({"bars": merged.join(changed, "Ticker")})
 
 
 def start_landing_stream(spark: SparkSession, source: str, store: BarStore, checkpoint: str,

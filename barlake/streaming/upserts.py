@@ -77,8 +77,12 @@ def merge_batch(batch: DataFrame, bars_path: str) -> tuple[DataFrame, DataFrame]
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
     incoming = merge_versions(batch)
-    touched = incoming.select("Ticker").distinct()
-    current = read_or_empty(spark, bars_path, schemas.CURRENT_BARS).join(touched, "Ticker", "left_semi")
+    try:
+        stored = read_layer(spark, bars_path, schemas.CURRENT_BARS)
+    except LayerMissingError:  # nothing to merge with: every ticker is new
+        merged = incoming.checkpoint(eager=True)
+        return merged, merged.select("Ticker", F.lit(True).alias("revised")).distinct().checkpoint(eager=True)
+    current = stored.join(incoming.select("Ticker").distinct(), "Ticker", "left_semi")
     merged = merge_versions(current.unionByName(incoming)).checkpoint(eager=True)
     fetch, values = F.struct("fetch_id", "fetched_at"), F.struct("Open", "High", "Low", "Close", "Volume")
     old = current.select("Ticker", "Date", fetch.alias("_fetch"), values.alias("_values"))
@@ -88,10 +92,9 @@ def merge_batch(batch: DataFrame, bars_path: str) -> tuple[DataFrame, DataFrame]
     return merged, changed
 
 
-def store_bars(merged: DataFrame, changed: DataFrame, bars_path: str) -> None:
-    """Replace the stored bars of the changed tickers by their merged bars."""
-    replace_partitions(merged.join(changed.select("Ticker"), "Ticker", "left_semi"), bars_path,
-                       "Ticker", sort_by="Date")
+def store_bars(merged: DataFrame, bars_path: str) -> None:
+    """Replace the stored bars of the tickers in ``merged``."""
+    replace_partitions(merged, bars_path, "Ticker", sort_by="Date")
 
 
 def refresh_gold(merged: DataFrame, gold_path: str, tickers: DataFrame) -> DataFrame:
@@ -102,7 +105,7 @@ def refresh_gold(merged: DataFrame, gold_path: str, tickers: DataFrame) -> DataF
     its first bar), so each ticker is recomputed over its bars, which are bounded by its
     trading days; rows before the first changed date come out equal.
     """
-    gold = build_gold(build_silver(merged.join(tickers, "Ticker", "left_semi"))).checkpoint(eager=True)
+    gold = build_gold(build_silver(merged.join(tickers, "Ticker", "left_semi").select(*schemas.BRONZE_COLUMNS))).checkpoint(eager=True)
     replace_partitions(with_placeholders(gold, tickers, "ticker"), gold_path, "ticker", sort_by="date")
     return gold
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import random
+import shutil
 
 import pytest
 
@@ -202,3 +203,57 @@ def test_identical_refetch_leaves_gold_files(spark, workdir):
     apply_landed_batch(landing_rows(spark, [(*r[:3], 500, r[4] + dt.timedelta(days=40)) for r in rows]), store)
     assert _files(store.gold) == before
     assert {r.fetch_id for r in current_bars_table(spark, store).collect()} == {500}
+
+
+def _stop_after_removing(path, key):
+    """A partition replacement that removes the old partitions and stops before it writes new ones."""
+    def stop(df, target, *args, **kwargs):
+        if target != path:
+            return upserts_replace(df, target, *args, **kwargs)
+        for row in df.select(key).distinct().collect():
+            shutil.rmtree(os.path.join(target, f"{key}={row[0]}"))
+        raise InterruptedError(target)
+
+    from barlake.streaming.upserts import replace_partitions as upserts_replace
+    return stop
+
+
+@pytest.mark.parametrize("table", ["bars", "gold", "kpis"])
+def test_a_stop_between_removing_and_writing_loses_no_bars(spark, workdir, monkeypatch, table):
+    from barlake.streaming import bars, upserts
+
+    rows, store = _fetches(), BarStore(os.path.join(workdir, "removed"))
+    bars.apply_landed_batch(landing_rows(spark, rows[:150]), store)
+    key = "Ticker" if table == "bars" else "ticker"
+    with monkeypatch.context() as patched:
+        patched.setattr(upserts, "replace_partitions", _stop_after_removing(getattr(store, table), key))
+        with pytest.raises(InterruptedError):
+            bars.apply_landed_batch(landing_rows(spark, rows[150:]), store)
+    bars.apply_landed_batch(landing_rows(spark, rows[150:]), store)
+    merged = merge_versions(landing_rows(spark, rows))
+    expected, cols = build_gold(build_silver(merged)), ["ticker", "date", "cum_ret"]
+    assert _rows(current_bars_table(spark, store), ["Ticker", "Date", "Close"]) == _rows(merged, ["Ticker", "Date", "Close"])
+    assert _rows(gold_table(spark, store), cols) == _rows(expected, cols)
+    assert latest_kpis_table(spark, store).count() == expected.select("ticker").distinct().count()
+
+
+def test_a_stop_while_winners_are_replaced_keeps_the_newest_response(spark, workdir, monkeypatch):
+    from barlake import schemas
+    from barlake.streaming import payloads
+
+    # Response bodies made up for the test.
+    def batch(response_id, days, close):
+        body = '{"Time Series (Daily)": {"2024-01-02": {"4. close": "%s"}}}' % close
+        return spark.createDataFrame([(response_id, "AAA", BASE + dt.timedelta(days=days), "full", 200, body)], schemas.RESPONSES)
+
+    listings = spark.createDataFrame([("AAA", True)], "ticker string, in_universe boolean")
+    store = payloads.PayloadStore(os.path.join(workdir, "p"))
+    payloads.apply_response_batch(batch(1, 1, 10), 0, listings, store)
+    with monkeypatch.context() as patched:
+        patched.setattr(payloads, "replace_partitions", lambda df, path, *a, **k: (
+            _stop_after_removing(store.bronze, "Ticker")(df, path, *a, **k)))
+        with pytest.raises(InterruptedError):
+            payloads.apply_response_batch(batch(2, 5, 20), 1, listings, store)
+    shutil.rmtree(store.winners)
+    payloads.apply_response_batch(batch(3, 3, 30), 2, listings, store)  # older than the stopped one: loses
+    assert [r.Close for r in payloads.bronze_table(spark, store).collect()] == [20.0]
