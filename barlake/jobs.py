@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import (adjusted, coverage, indicators, merge, profiling, ranking, reports,
-                               validation)
+from barlake.operators import (adjusted, coverage, indicators, merge, profiling, ranking, reports, signals,
+                               similarity, sketches, traffic, validation)
 from barlake.operators.clean import build_silver, silver_types as _silver_types
 from barlake.plans import as_of, refresh, store as kept
 from barlake.schemas import CURRENT_BARS_COLUMNS, GOLD_COLUMNS
@@ -226,6 +226,33 @@ def period_bars(spark, tables_dir):
     return adjusted.period_candles(split_adjustment(spark, tables_dir))
 
 
+def exponential_indicators(spark, tables_dir):
+    """Exponential averages over 20 and 50 bars and the 14-bar relative strength index of every bar."""
+    return signals.exponential_indicators(split_adjustment(spark, tables_dir))
+
+
+def price_outliers(spark, tables_dir, limit=10.0):
+    """Bars whose return lies far outside the ticker's own 20 returns before it."""
+    return signals.price_outliers(split_adjustment(spark, tables_dir), limit)
+
+
+def day_patterns(spark, tables_dir, pattern="D{4,}U{2,}"):
+    """Stretches of rising (U), falling (D) and flat (F) days that match a regular expression."""
+    return signals.day_patterns(split_adjustment(spark, tables_dir), pattern)
+
+
+def similar_tickers(spark, tables_dir):
+    """The ten tickers whose daily returns move most closely with each ticker's."""
+    return similarity.similar_tickers(split_adjustment(spark, tables_dir))
+
+
+def return_quantiles(spark, tables_dir, store=None, first=None, last=None):
+    """Quantiles of each ticker's returns per year and in all, from stored monthly summaries."""
+    path = f"{(store or scratch_dir(spark, 'sketches')).rstrip('/')}/return_sketches"
+    sketches.write_return_sketches(split_adjustment(spark, tables_dir), path)
+    return sketches.return_quantiles(sketches.read_return_sketches(spark, path, first, last))
+
+
 def history_gaps(spark, tables_dir):
     """Runs of trading days missing inside each ticker's history."""
     return coverage.history_gaps(_silver_types(current_bars(spark, tables_dir)))
@@ -415,6 +442,18 @@ def request_load(spark, tables_dir):
     return reports.request_load(tables.requests(spark, tables_dir), gold(spark, tables_dir))
 
 
+def request_subtotals(spark, tables_dir):
+    """Requests and sessions by exchange, ticker and day, with all subtotals and the grand total."""
+    return traffic.request_subtotals(tables.requests(spark, tables_dir), tables.listings(spark, tables_dir))
+
+
+def returning_sessions(spark, tables_dir, store=None):
+    """Sessions per ticker and week, and those that came back from the week before, from stored summaries."""
+    path = f"{(store or scratch_dir(spark, 'sketches')).rstrip('/')}/session_sketches"
+    sketches.write_session_sketches(tables.requests(spark, tables_dir), path)
+    return sketches.returning_sessions(spark.read.parquet(path))
+
+
 def request_kpi_labels(spark, tables_dir):
     """KPI card labels of every logged request that has data."""
     return reports.request_kpi_labels(tables.requests(spark, tables_dir), gold(spark, tables_dir))
@@ -472,6 +511,33 @@ def stream_latest_kpis(spark, tables_dir):
     return latest_kpis_table(spark, store)
 
 
+def request_sessions(spark, tables_dir):
+    """Visits: the requests of each session up to a pause of more than 30 minutes, grouped by a stream."""
+    from barlake.streaming.requests import FeedStore, start_visit_stream, visits_table
+    store, source = FeedStore(scratch_dir(spark, "visits")), tables.arrivals_pattern(tables_dir, "chart_requests")
+    _run_feed(spark, tables_dir, store, lambda: start_visit_stream(spark, source, store))
+    return visits_table(spark, store)
+
+
+def stream_request_freshness(spark, tables_dir):
+    """Each request with its ticker's fetches of the 24 hours before, matched by a stream."""
+    from barlake.streaming.requests import FeedStore, freshness_table, start_freshness_stream
+    store = FeedStore(scratch_dir(spark, "freshness"))
+    asked, landed = (tables.arrivals_pattern(tables_dir, name) for name in ("chart_requests", "bar_landing"))
+    _run_feed(spark, tables_dir, store, lambda: start_freshness_stream(spark, asked, landed, store))
+    return freshness_table(spark, store).select("request_id", "requested_at", "ticker", "n_fetches", "last_fetched_at", "age_seconds")
+
+
+def _run_feed(spark, tables_dir, store, start):
+    """Run a stream over all requests that have landed, then once more to finish the last ones."""
+    from barlake.streaming.requests import end_feed
+    start().awaitTermination()
+    last = tables.requests(spark, tables_dir).agg({"requested_at": "max"}).first()[0]
+    if last is not None:
+        end_feed(spark, store, last)
+        start().awaitTermination()
+
+
 def stream_ingest_payloads(spark, tables_dir):
     """Bronze maintained by a stream over the saved vendor responses."""
     from barlake.streaming.payloads import PayloadStore, bronze_table, start_response_stream
