@@ -7,14 +7,15 @@ differ in few bits.  The index finds all pairs within a small bit distance:
   blocks of bits.  Each fingerprint is filed once per block, rotated so that this block
   leads; all fingerprints with the same leading block hang below one upper node.
 * Below it they are sorted by their rank in the Gray code, which puts fingerprints with
-  shared bits next to each other, and are cut into leaves.  A leaf keeps the bits that all
-  its members share.
-* Two leaves whose shared bits already differ in more than ``d`` places are pruned as a
-  whole; within the rest, members that differ too much from the other leaf's shared bits
-  are dropped before the remaining pairs are compared.
-
-Leaves are cut from a range-partitioned sort, so one crowded block spreads over many
-tasks.  Linked members are reduced to one link per member or pair of sub-groups, never
+  shared bits next to each other, and are cut into leaves, and runs of leaves into inner
+  nodes.  Leaves and nodes keep the bits that all fingerprints below them share.
+* Two nodes whose shared bits already differ in more than ``d`` places are pruned as a
+  whole.  The differences of the others are passed down to their leaves, which add those in
+  the bits that only they share; within the leaves that remain, members that differ too much
+  from the other leaf's shared bits are dropped before the remaining pairs are compared.
+
+Leaves are cut from a range-partitioned sort, and compared by pairs of inner nodes, so one
+crowded block spreads over many tasks.  Linked members are reduced to one link per member or pair of sub-groups, never
 to all pairs.
 """
 
@@ -30,14 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.components import connected_components
+from barlake.llm.sieve import sieved, without_keys
 from barlake.session import ensure_checkpoint_dir
 
 HASH_SEED = 42
 #: Fingerprints per leaf of the index, and shingles whose bits are counted at a time.
 LEAF_SIZE = 256
+#: Leaves per inner node.
+NODE_LEAVES = 32
 COUNTED_AT_ONCE = 1 << 15
 
-_LEAVES = ("block int, branch long, first long, shared long, pattern long, "
+_LEAVES = ("block int, branch long, node long, first long, shared long, pattern long, "
            "prints array<long>, ids array<long>, groups array<long>")
 
 
@@ -55,30 +59,40 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int,
     keeps its fingerprint but makes no links; it takes the component of documents with the
     same fingerprint, or NULL if there are none.  Other columns are ignored.
     """
+    return (_grouped(docs, shingle_words, max_distance, id_col, text_col)
+            .select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
+                    "component_id"))
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
+    """Id, hash of id and text, fingerprint and component of every row."""
     ensure_checkpoint_dir(docs.sparkSession)
-    signed = (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-              .select("id", _fingerprints(shingle_words)("text").alias("print")).checkpoint())
+    signed = (docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("version"),
+                          F.col(text_col).cast("binary").alias("text"))
+              .select("id", "version", _fingerprints(shingle_words)("text").alias("print")).checkpoint())
     distinct = signed.groupBy("print").agg(F.min("id").alias("first_id")).checkpoint()
     links = _links(distinct.where("first_id IS NOT NULL"), max_distance)
     groups = (distinct.join(connected_components(links, "a", "b"), F.col("first_id") == F.col("node"), "left")
               .select("print", F.coalesce("component", "first_id").alias("component_id")))
-    return (signed.join(groups, "print", "left")
-            .select(F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"),
-                    "component_id"))
+    return signed.join(groups, "print", "left")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs``, with all columns, with one document of each group of near duplicates.
 
-    The document with the smallest id stays.  Of repeated ids one row stays, and of rows
-    without an id one for each text.
+    The document with the smallest id stays.  Where rows repeat an id, each text of it is judged by
+    itself, so a text only goes if a similar one stays.  Equal rows, and rows without an id that
+    have the same text, stay once.
     """
-    repeats = (near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
-               .where(F.col(id_col) != F.col("component_id")).select(id_col).distinct())
-    return (docs.join(repeats, id_col, "left_anti")
-            .withColumn("_text", F.when(F.col(id_col).isNull(), F.col(text_col)))
-            .dropDuplicates([id_col, "_text"]).select(*docs.columns))
+    rows = (_grouped(docs, shingle_words, max_distance, id_col, text_col)
+            .groupBy("version").agg(F.max(F.coalesce(F.col("id") != F.col("component_id"), F.lit(False))).alias("repeat"),
+                                    F.count("*").alias("n")).checkpoint())
+    version = F.xxhash64(id_col, text_col)
+    kept = without_keys(docs, version, rows.where("repeat").select("version"))
+    copied = sieved(kept, version, rows.where("NOT repeat AND n > 1").select("version"))
+    once = copied.where("likely").groupBy("key").agg(F.first("row").alias("row"))
+    return copied.where("NOT likely").select("row.*").unionByName(once.select("row.*"))
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -119,11 +133,26 @@ def _links(prints: DataFrame, max_distance: int) -> DataFrame:
 
     inside = leaves.select(F.explode(F.arrays_zip("ids", "groups")).alias("m")).select(
         F.col("m.ids").alias("a"), F.col("m.groups").alias("b")).where("a != b")
-    one, two = leaves.alias("one"), leaves.alias("two")
-    differences = F.bit_count(F.col("one.pattern").bitwiseXOR(F.col("two.pattern"))
-                              .bitwiseAND(F.col("one.shared")).bitwiseAND(F.col("two.shared")))
-    pairs = one.join(two, (F.col("one.block") == F.col("two.block")) & (F.col("one.branch") == F.col("two.branch"))
-                     & (F.col("one.first") < F.col("two.first")) & (differences <= max_distance))
+    # The shared bits of a node: those in which the least and the greatest pattern below it agree.
+    lowest, highest = F.bit_and("pattern"), F.bit_or(F.col("pattern").bitwiseOR(F.bitwise_not("shared")))
+    nodes = leaves.groupBy("block", "branch", "node").agg(
+        lowest.alias("pattern"), F.bitwise_not(lowest.bitwiseXOR(highest)).alias("shared")).checkpoint()
+
+    def common(one: str, two: str):
+        return F.col(f"{one}.shared").bitwiseAND(F.col(f"{two}.shared"))
+
+    def differences(one: str, two: str):
+        return F.col(f"{one}.pattern").bitwiseXOR(F.col(f"{two}.pattern"))
+
+    so_far = F.bit_count(differences("m", "n").bitwiseAND(common("m", "n")))
+    near = (nodes.alias("m").join(nodes.alias("n"), (F.col("m.block") == F.col("n.block")) & (F.col("m.branch") == F.col("n.branch"))
+                                  & (F.col("m.node") <= F.col("n.node")) & (so_far <= max_distance))
+            .select(F.col("m.block").alias("near_block"), F.col("m.node").alias("low"), F.col("n.node").alias("high"),
+                    common("m", "n").alias("known"), so_far.alias("so_far")))
+    added = F.bit_count(differences("one", "two").bitwiseAND(common("one", "two")).bitwiseAND(F.bitwise_not("known")))
+    pairs = (near.join(leaves.alias("one"), (F.col("near_block") == F.col("one.block")) & (F.col("low") == F.col("one.node")))
+             .join(leaves.alias("two"), (F.col("near_block") == F.col("two.block")) & (F.col("high") == F.col("two.node"))
+                   & (F.col("one.first") < F.col("two.first")) & (F.col("so_far") + added <= max_distance)))
     across = pairs.select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("one", "two")
                             for c in ("prints", "groups", "shared", "pattern")]
                           ).mapInArrow(_leaf_matcher(max_distance), "a long, b long")
@@ -148,6 +177,11 @@ def _leaf_builder(width: int, max_distance: int):
             at = np.arange(len(ids))
             new |= (at - np.maximum.accumulate(np.where(new, at, 0))) % LEAF_SIZE == 0
             starts, leaf = np.flatnonzero(new), np.cumsum(new)
+            # Inner nodes: runs of leaves below the same upper node, named by the first rank in them.
+            other = np.r_[True, (block[starts][1:] != block[starts][:-1]) | (branch[starts][1:] != branch[starts][:-1])]
+            number = np.arange(len(starts))
+            begun = np.maximum.accumulate(np.where(other, number, 0))
+            node = rank[starts][begun + (number - begun) // NODE_LEAVES * NODE_LEAVES]
             low, high = np.bitwise_and.reduceat(bits, starts), np.bitwise_or.reduceat(bits, starts)
             ends, left, right = np.r_[starts[1:], len(ids)], [], []
             for step in range(1, int((ends - starts).max())):
@@ -159,9 +193,9 @@ def _leaf_builder(width: int, max_distance: int):
             offsets = np.r_[starts, len(ids)].astype(np.int32)
             listed = [pa.ListArray.from_arrays(offsets, x) for x in (prints, ids, groups)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block[starts]), pa.array(branch[starts].astype(np.int64)), pa.array(rank[starts]),
+                [pa.array(block[starts]), pa.array(branch[starts].astype(np.int64)), pa.array(node), pa.array(rank[starts]),
                  pa.array((~(low ^ high)).view(np.int64)), pa.array(low.view(np.int64)), *listed],
-                names=["block", "branch", "first", "shared", "pattern", "prints", "ids", "groups"])
+                names=["block", "branch", "node", "first", "shared", "pattern", "prints", "ids", "groups"])
 
     return build
 

@@ -55,6 +55,19 @@ def test_one_of_each_group_stays(odd_docs):
     assert sorted(ids) == sorted({c for i, c in groups.items() if i is not None})
 
 
+def test_texts_of_repeated_ids_and_clashing_columns_survive(spark):
+    """Invented texts: A and B share an id, and other columns carry names that the operator might use."""
+    one, two = "a b c d e f", "some other words in a text"
+    rows = [(3, one), (5, one), (5, two), (9, two), (7, None), (7, None), (None, "x y z"), (None, "x y z"), (None, "u v w")]
+    docs = spark.createDataFrame([(*row, f"v{n // 2}", 1, 2) for n, row in enumerate(rows)],
+                                 "doc_id long, text string, version string, key int, row int")
+    kept = drop_near_duplicates(docs, 3, 3)
+    assert kept.columns == docs.columns
+    found = sorted(((row.doc_id, row.text) for row in kept.collect()), key=str)
+    assert found == sorted([(3, one), (5, two), (7, None), (None, "x y z"), (None, "u v w")], key=str)
+    assert {row.version for row in kept.collect()} <= {f"v{n}" for n in range(5)}
+
+
 def test_no_documents(no_docs):
     assert near_duplicates(no_docs, 3, 3).collect() == []
     assert drop_near_duplicates(no_docs, 3, 3).collect() == []
