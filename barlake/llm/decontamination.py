@@ -3,11 +3,11 @@
 Winnowing keeps, of every run of neighbouring word k-grams, the one with the smallest
 hash.  Two texts that share a span as long as a whole run plus one k-gram keep the same
 hash there, so joining the kept hashes finds every shared span of that length while
-storing a fraction of the k-grams.  Each match is then extended: all windows around it are
-compared word for word with the windows of the benchmark.
+storing a fraction of the k-grams.  Documents with a match are then looked at closely: all their
+windows are compared word for word with the windows of the benchmark.
 
-Everything runs as DataFrame expressions.  Only hashes are exploded for all documents;
-texts are read again only for documents with a match.
+Everything runs as DataFrame expressions.  Only hashes are exploded for all documents; texts are
+read again, and moved, only for documents with a match.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.llm.expressions import let
+from barlake.llm.sieve import sieved, without_keys
+from barlake.session import ensure_checkpoint_dir
 
 #: Everything in ASCII that is neither a digit nor a letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -38,7 +40,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     an item without an id makes hits but is not listed.  Repeated rows get equal results
     and repeated items count once per id.  Other columns are ignored.
     """
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("version"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     found = _hits(keyed, items, window_words, gram_words)
     return (keyed.select("id", "version", F.size(_words(F.col("text"))).cast("long").alias("n_words")).alias("d")
@@ -52,10 +54,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int =
                       id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``docs``, with all columns, without the documents that hold a window of an item."""
-    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("version"))
+    keyed = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("version"))
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    found = _hits(keyed, items, window_words, gram_words).select(F.col("id").alias("_id"), "version")
-    return docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("version")), "left_anti")
+    found = _hits(keyed, items, window_words, gram_words).select("version").checkpoint()
+    return without_keys(docs, F.xxhash64(id_col, text_col), found)
 
 
 def _same_text(one: str, two: str) -> Column:
@@ -64,6 +66,7 @@ def _same_text(one: str, two: str) -> Column:
 
 def _hits(keyed: DataFrame, items: DataFrame, window_words: int, gram_words: int) -> DataFrame:
     """Documents with a benchmark window: (id, version, n_hit, items), one row per distinct text."""
+    ensure_checkpoint_dir(keyed.sparkSession)
     items = items.select("item", _words(_folded(F.col("text"))).alias("words")).where("size(words) > 0")
     short = sorted(r[0] for r in items.select(F.size("words")).distinct().where(f"size(words) < {window_words}").collect())
     sized = F.least(F.size("words"), F.lit(window_words))
@@ -73,17 +76,14 @@ def _hits(keyed: DataFrame, items: DataFrame, window_words: int, gram_words: int
 
     matches = (keyed.select("id", "version", F.explode(
                    _kept_hashes(_words(_folded(F.col("text"))), window_words, gram_words, short)).alias("mark"))
-               .join(marks, "mark").groupBy("id", "version").agg(F.collect_set("mark").alias("marks")))
-    suspects = (keyed.alias("k").join(matches.alias("m"), _same_text("k", "m"))
-                .select("k.id", "k.version", "marks", _words(_folded(F.col("text"))).alias("words")))
-    around = (suspects.select("id", "version", "words", F.explode(F.array(*[
-                  F.struct(F.lit(n).alias("length"), _starts(n, gram).alias("starts"))
-                  for n, gram in [(window_words, gram_words), *zip(short, short)]])).alias("near"))
-              .select("id", "version", F.explode(F.transform("near.starts", lambda s: F.struct(
-                  s.alias("start"), F.col("near.length").alias("length"),
-                  F.array_join(F.slice("words", s + 1, F.col("near.length")), " ").alias("window")))).alias("at"))
-              .select("id", "version", "at.*"))
-    return (around.join(windows, "window").groupBy("id", "version")
+               .join(marks, "mark").select("version").distinct().checkpoint())
+    likely = sieved(keyed, F.col("version"), matches).where("likely").select("row.*")
+    lengths = F.explode(F.array(*map(F.lit, sorted({window_words, *short})))).alias("length")
+    suspects = likely.join(matches, "version", "left_semi").select("id", "version", _words(_folded(F.col("text"))).alias("words"), lengths)
+    inside = suspects.select("id", "version", "length", F.posexplode(let(F.col("words"), lambda words: F.when(
+        F.size(words) >= F.col("length"), _runs(words, F.col("length"))))).alias("start", "window"))
+    shared = sieved(inside, F.xxhash64("window"), windows.select(F.xxhash64("window").alias("key"))).where("likely").select("row.*")
+    return (shared.join(windows, "window").groupBy("id", "version")
             .agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"),
                  F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
             .select("id", "version", _covered("spans").alias("n_hit"), "items"))
@@ -132,14 +132,6 @@ def _gram_hashes(hashes: Column, length: int) -> Column:
     return F.when(F.size(hashes) >= length, grams).otherwise(F.array().cast("array<bigint>"))
 
 
-def _starts(length: int, gram: int) -> Column:
-    """Starts of all windows of ``length`` words that hold a k-gram with a matching hash."""
-    grams = let(_hashes(F.col("words")), lambda hashes: _gram_hashes(hashes, gram))
-    at = F.filter(F.transform(grams, lambda h, i: F.when(F.array_contains("marks", h), i)), lambda i: i.isNotNull())
-    starts = F.flatten(F.transform(at, lambda i: F.sequence(i - (length - gram), i)))
-    return F.filter(F.array_distinct(starts), lambda s: (s >= 0) & (s + length <= F.size("words")))
-
-
 def _covered(spans: str) -> Column:
     """Number of words covered by sorted (start, length) spans."""
     zero = F.struct(F.lit(0).alias("reach"), F.lit(0).cast("long").alias("hit"))
