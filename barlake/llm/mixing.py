@@ -1,7 +1,7 @@
 """Mix sources to target weights by drawing fixed-length blocks of words.
 
 The words of each source are packed, in a fixed document order, into blocks of equal
-length.  The output is a row of slots, dealt over shards of equal size, and each slot takes
+length; sources that give few words have shorter blocks, so that whole blocks come near the target.  The output is a row of slots, dealt over shards of equal size, and each slot takes
 one block.  How many slots of a shard go to which source is drawn at random in proportion
 to the targets: a multinomial draw, held to the targets over all shards, which keeps small
 sources from missing theirs by chance.  The n-th slot of a source takes the n-th block of a
@@ -26,6 +26,8 @@ from barlake.session import ensure_checkpoint_dir
 SHARD_SLOTS = 1024
 ROUNDS = 8
 CELLS = 1024
+#: Least number of blocks that a source's target is made of, if it has as many words.
+LEAST_BLOCKS = 64
 #: A whole document, in the unit that shares of documents are added up in.
 _WHOLE = 1_000_000
 
@@ -46,22 +48,23 @@ def mix_sources(docs: DataFrame, weights: Sequence[float], max_repeats: int, blo
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
                         F.size(words(F.col(text_col))).cast("long").alias("size")).checkpoint()
+    length = F.greatest(F.lit(1), F.least(F.lit(block_words), F.floor(F.col("target") / LEAST_BLOCKS))).cast("long")
     sources = (source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats)
-               .withColumn("blocks", F.ceil(F.col("source_size") / block_words)).checkpoint())
+               .withColumn("length", length).withColumn("blocks", F.ceil(F.col("source_size") / F.col("length"))).checkpoint())
     times = draw_blocks(sources, seed).groupBy("source", "block").agg(F.count("*").alias("times"))
 
-    first, last = F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}")
-    packed = with_starts(sized, "source", F.col("size"), ["id", "size"])
-    pieces = packed.select("*", F.explode_outer(F.when(F.col("size") > 0, F.sequence(first, last))).alias("at"))
-    overlap = (F.least(F.col("start") + F.col("size"), (F.col("at") + 1) * block_words)
-               - F.greatest(F.col("start"), F.col("at") * block_words))
-    taken = (pieces.alias("p").join(times.alias("t"), (F.col("at") == F.col("block"))
-                                    & F.col("p.source").eqNullSafe(F.col("t.source")), "left")
-             .groupBy("p.source", "bucket", "place", "id", "size")
-             .agg(F.coalesce(F.sum(overlap * F.col("times")), F.lit(0)).cast("long").alias("taken")))
-    return (taken.alias("d").join(sources.alias("s"), F.col("d.source").eqNullSafe(F.col("s.source")))
-            .select(F.col("id").alias(id_col), F.col("d.source").alias(source_col), "size", "source_size", "target",
-                    "taken"))
+    known = sources.select(F.col("source").alias("of"), "source_size", "target", "length")
+    packed = (with_starts(sized, "source", F.col("size"), ["id", "size"])
+              .join(known, F.col("source").eqNullSafe(F.col("of"))))
+    covered = F.expr("sequence(start div length, (start + size - 1) div length)")
+    pieces = packed.select("*", F.explode_outer(F.when(F.col("size") > 0, covered)).alias("at"))
+    overlap = (F.least(F.col("start") + F.col("size"), (F.col("at") + 1) * F.col("length"))
+               - F.greatest(F.col("start"), F.col("at") * F.col("length")))
+    return (pieces.alias("p").join(times.alias("t"), (F.col("at") == F.col("block"))
+                                   & F.col("p.source").eqNullSafe(F.col("t.source")), "left")
+            .groupBy("p.source", "bucket", "place", "id", "size", "source_size", "target")
+            .agg(F.coalesce(F.sum(overlap * F.col("times")), F.lit(0)).cast("long").alias("taken"))
+            .select(F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "taken"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float], max_repeats: int, block_words: int, seed: int,

@@ -36,6 +36,15 @@ def test_mix_meets_targets(odd_docs):
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(odd_docs.repartition(5), **MIX).collect()))
 
 
+def test_small_sources_come_near_their_targets(spark):
+    docs = spark.createDataFrame([(n, "w " * 30, f"s{n % 9}") for n in range(27)], "doc_id long, text string, source string")
+    taken, target = defaultdict(int), {}
+    for row in mix_sources(docs, weights=(5, 2, 1), max_repeats=3, block_words=64, seed=20).collect():
+        taken[row.source] += row.taken
+        target[row.source] = row.target
+    assert len(target) == 9 and all(abs(taken[source] - target[source]) <= 2 for source in target)
+
+
 def test_every_slot_gets_a_block(spark):
     sources = spark.createDataFrame([("a", 80, 240.0, 10), (None, 800, 320.0, 100)],
                                     "source string, source_size long, target double, blocks long")
