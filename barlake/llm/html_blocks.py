@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 
@@ -21,11 +22,17 @@ _SILENT = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*+)?>", re.IGNORECASE)
 _ENDLESS = ("script", "style")
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>"
-    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
+    r"""|<(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>"""
     r"|<(/?)([a-z][^\s/>]*+)([^>]*+)>", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role|hidden|style)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
 #: Styles that hide an element; other styles say nothing about what it is for.
 _UNSEEN = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
+#: Hints and landmarks that a whole page can carry too, such as a layout with a sidebar or a form around it.
+_WRAPPING = frozenset("form aside header footer nav address menu dialog".split()) | {"menu", "edge", "side", "form", "notice", "social"}
+#: What marks the article itself.
+_MARKED = frozenset(["in article", "in main", "named body", "tag h1"])
+#: Words that make a block prose, and the share of a page's prose that only its wrappers hold.
+_PROSE_WORDS, _WRAPPED_SHARE = 8, 0.8
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
@@ -56,19 +63,54 @@ _HINTS = {word: hint for hint, listed in {
 }.items() for word in listed.split()}
 
 
+class _Open(NamedTuple):
+    """An open element: its tag, what its content inherits, and what lies around it."""
+
+    tag: str
+    number: int
+    ancestors: frozenset[str]
+    nearest: str
+    linked: bool
+    block: int  # place in the stack of the nearest block-level element, itself included
+    named: tuple[int, ...]  # numbers of the open elements that only a wrapper may be around an article
+
+
 def blocks(page: str) -> list[Block]:
-    """The blocks of a page in page order; the markup may be broken."""
+    """The blocks of a page in page order; the markup may be broken.
+
+    An element that holds nearly all prose of the page wraps it, whatever its name says: a form
+    around a whole page, or a layout named after its sidebar.  It does not if headlines or parts
+    marked as the article lie outside it.
+    """
+    found, around = _blocks(page, frozenset())
+    prose = [len(block.text) if len(block.text.split()) >= _PROSE_WORDS else 0 for block in found]
+    held: Counter[int] = Counter()
+    for size, named in zip(prose, around):
+        held.update({number: size for number in named} if size else {})
+    marked = [set(named) for block, named in zip(found, around) if block.features & _MARKED]
+    wrappers = frozenset(number for number, size in held.items()
+                         if size >= _WRAPPED_SHARE * sum(prose) and all(number in named for named in marked))
+    return _blocks(page, wrappers)[0] if wrappers else found
+
+
+def _blocks(page: str, wrappers: frozenset[int]) -> tuple[list[Block], list[tuple[int, ...]]]:
+    """The blocks, and the numbers of the named elements around each; names of ``wrappers`` say nothing."""
     found: list[Block] = []
-    stack: list[tuple[str, frozenset[str], str]] = [("", frozenset(), "")]
+    around: list[tuple[int, ...]] = []
+    stack = [_Open("", 0, frozenset(), "", False, 0, ())]
+    # Open block-level elements, and for each of them the inline elements open right inside it.
+    open_blocks: Counter[str] = Counter()
+    open_inline: list[Counter[str]] = [Counter()]
     texts: list[str] = []
-    linked, at, block_tag = 0, 0, ""
+    linked, at, number, block = 0, 0, 0, stack[0]
     unended: set[str] = set()
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(texts).split())
         if text:
-            found.append(Block(text, _features(text, linked, stack, block_tag)))
+            found.append(Block(text, _features(text, linked, stack[-1], block.tag)))
+            around.append(stack[-1].named)
         texts.clear()
         linked = 0
 
@@ -77,7 +119,7 @@ def blocks(page: str) -> list[Block]:
         if raw:
             text = html.unescape(raw) if "&" in raw else raw
             texts.append(text)
-            if any(entry[0] == "a" for entry in stack):
+            if stack[-1].linked:
                 linked += len(text.strip())
 
     def silent_end(tag: str, start: int) -> int:
@@ -88,6 +130,35 @@ def blocks(page: str) -> list[Block]:
             unended.add(tag)
         return len(page) if tag in _ENDLESS else 0
 
+    def leave(depth: int) -> None:
+        """Close all elements from this place in the stack on."""
+        while len(stack) > depth:
+            tag = stack.pop().tag
+            if tag in _INLINE:
+                open_inline[-1][tag] -= 1
+            else:
+                open_blocks[tag] -= 1
+                open_inline.pop()
+
+    def leave_tag(tag: str) -> None:
+        """Close the last open element of this kind; an inline one only if no block began in it."""
+        if (open_inline[-1] if tag in _INLINE else open_blocks)[tag]:
+            depth = len(stack) - 1
+            while stack[depth].tag != tag:
+                depth = depth - 1 if tag in _INLINE or stack[depth].tag not in _INLINE else stack[depth].block
+            leave(depth)
+
+    def end_implied(tag: str) -> None:
+        """Close what ends when this element begins."""
+        if stack[stack[-1].block].tag == "p":
+            leave(stack[-1].block)
+        if tag in _IMPLIED_END and tag != "p" and open_blocks[tag]:
+            depth = stack[-1].block
+            while depth and stack[depth].tag != tag and stack[depth].tag not in _IMPLIED_END[tag]:
+                depth = stack[depth - 1].block
+            if depth and stack[depth].tag == tag:
+                leave(depth)
+
     while match := _MARKUP.search(page, at):
         hear(page[at:match.start()])
         at = match.end()
@@ -106,52 +177,50 @@ def blocks(page: str) -> list[Block]:
         elif tag == "br" or (tag in _APART and not ends):
             texts.append(" ")
         if ends:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if depth and (tag not in _INLINE or all(entry[0] in _INLINE for entry in stack[depth:])):
-                del stack[depth:]
+            leave_tag(tag)
         else:
             if tag not in _INLINE:
-                _end_implied(stack, tag)
+                end_implied(tag)
             if tag not in _VOID and not attributes.endswith("/"):
-                stack.append((tag, *_inherited(stack[-1], tag, attributes)))
-        block_tag = next((entry[0] for entry in reversed(stack) if entry[0] not in _INLINE), "")
+                number += 1
+                stack.append(_opened(stack[-1], len(stack), tag, attributes, number, number in wrappers))
+                if tag in _INLINE:
+                    open_inline[-1][tag] += 1
+                else:
+                    open_blocks[tag] += 1
+                    open_inline.append(Counter())
+        block = stack[stack[-1].block]
     hear(page[at:])
     close()
-    return found
-
-
-def _end_implied(stack: list, tag: str) -> None:
-    for open_tag in ("p", tag) if tag in _IMPLIED_END and tag != "p" else ("p",):
-        limits = _IMPLIED_END[open_tag]
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i][0] == open_tag:
-                del stack[i:]
-                break
-            if stack[i][0] in limits or (open_tag == "p" and stack[i][0] not in _INLINE):
-                break
+    return found, around
 
 
-def _inherited(parent: tuple[str, frozenset[str], str], tag: str, attributes: str) -> tuple[frozenset[str], str]:
-    """Ancestor features of an element's content, and the nearest thing that tells its purpose."""
-    own, nearest = set(), parent[2]
-    if tag in _LANDMARKS:
+def _opened(parent: _Open, place: int, tag: str, attributes: str, number: int, wraps: bool) -> _Open:
+    """An element with the ancestor features of its content and the nearest thing that tells its purpose."""
+    own, nearest, named = set(), parent.nearest, parent.named
+    if tag in _LANDMARKS and not (wraps and tag in _WRAPPING):
         own.add(f"in {tag}")
         nearest = tag
+        if tag in _WRAPPING:
+            named = (*parent.named, number)
     if attributes and tag not in ("body", "html"):
         for match in _NAMES.finditer(attributes):
             value = match[1] or match[2] or match[3] or match[0]
             if match[0][:5].lower() == "style":
                 value = "hidden" if _UNSEEN.search(value) else ""
             for part in _NAME_PART.findall(value):
-                if hint := _HINTS.get(part.lower()):
+                hint = _HINTS.get(part.lower())
+                if hint and not (wraps and hint in _WRAPPING):
                     own.add(f"named {hint}")
                     nearest = hint if hint != "body" or nearest == "" else nearest
-    return (parent[1] | own if own else parent[1]), nearest
+                    if hint in _WRAPPING and named[-1:] != (number,):
+                        named = (*named, number)
+    return _Open(tag, number, parent.ancestors | own if own else parent.ancestors, nearest, parent.linked or tag == "a",
+                 parent.block if tag in _INLINE else place, named)
 
 
-def _features(text: str, linked: int, stack: list, tag: str) -> frozenset[str]:
-    _, ancestors, nearest = stack[-1]
-    own = {"any", f"nearest {nearest or 'nothing'}", f"tag {tag or 'none'}",
+def _features(text: str, linked: int, inside: _Open, tag: str) -> frozenset[str]:
+    own = {"any", f"nearest {inside.nearest or 'nothing'}", f"tag {tag or 'none'}",
            "short" if len(text) < 30 else "long" if len(text) > 120 else "medium"}
     if text[-1] in ".!?:\"')":
         own.add("stops")
@@ -159,4 +228,4 @@ def _features(text: str, linked: int, stack: list, tag: str) -> frozenset[str]:
         own.add("linked")
     if "©" in text[:40]:
         own.add("copyright")
-    return ancestors | own
+    return inside.ancestors | own

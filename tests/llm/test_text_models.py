@@ -1,5 +1,7 @@
 import collections
+import itertools
 import re
+import time
 
 import numpy as np
 import pytest
@@ -203,3 +205,40 @@ def test_pages_without_text(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (2, "<p>" + "word " * 50_000)], "page_id long, html string")
     assert sorted(len(r.text) for r in main_text(pages, model).collect()) == [0, 0, 5 * 50_000 - 1]
     assert main_text(pages.limit(0), model).count() == 0
+
+
+SENTENCE = "The quick brown fox jumps over the lazy dog near the old river bank today."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form action='/x'><div><div>{0}</div><div>{0}</div></div></form></body>",
+    "<body><form><article><p>{0}</p><p>{0}</p></article></form></body>",
+    "<div class='layout-sidebar'><p>{0}</p><p>{0}</p></div>", "<div class='popular-science'><p>{0}</p><p>{0}</p></div>",
+    "<p title=\"5\" tall\">{0}</p><p title=\"6\" tall\">{0}</p>"])
+def test_wrappers_and_stray_quotes_lose_no_text(page):
+    """Invented pages whose outer markup looks like a part that is not the article."""
+    assert extract(page.format(SENTENCE), fit_blocks(made_up_pages())) == f"{SENTENCE}\n\n{SENTENCE}"
+
+
+def test_named_parts_beside_an_article_still_go():
+    page = f"<h1>A short note</h1><p>{SENTENCE}</p><div class='sidebar'>{f'<p>{SENTENCE} More.</p>' * 9}</div><form><label>Your name</label></form>"
+    assert extract(page, fit_blocks(made_up_pages())) == f"A short note\n\n{SENTENCE}"
+
+
+@pytest.mark.parametrize("tag", ["b", "div", "li", "td"])
+def test_unclosed_elements_take_linear_time(tag):
+    start = time.process_time()
+    assert "x" in blocks(f"<{tag}>x" * 100_000)[0].text
+    assert time.process_time() - start < 20
+
+
+def test_viterbi_finds_the_best_of_all_labellings():
+    model, draw = fit_blocks(made_up_pages()), np.random.default_rng(1)
+    names = sorted(model.weights)
+    for _ in range(20):
+        page = [frozenset(draw.choice(names, 4)) for _ in range(7)]
+        def score(labels):
+            return (sum(model.weights[f] for block, main in zip(page, labels) if main for f in block)
+                    + sum(model.steps[int(a), int(b)] for a, b in zip(labels, labels[1:])))
+        best = max(itertools.product([False, True], repeat=7), key=score)
+        assert score(model.main_blocks(page)) == pytest.approx(score(best))
