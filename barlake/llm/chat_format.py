@@ -101,6 +101,10 @@ def _layout_paths(layout: tuple | dict[str, str]) -> set[str]:
 
 _BY_HASH = {layout_hash(_layout_paths(x)): x for x in LAYOUTS}
 _BY_HASH |= {layout_hash({f"{x[0]}[]"}): x for x in LAYOUTS if isinstance(x, tuple)}
+# Beside a list of messages, a prompt repeats the first of them, and a system text comes before them.
+_BESIDE = ("prompt", "system")
+_BY_HASH |= {layout_hash({*paths, *beside}): x for x in LAYOUTS if isinstance(x, tuple)
+             for paths in (_layout_paths(x), {f"{x[0]}[]"}) for beside in (_BESIDE, _BESIDE[:1], _BESIDE[1:])}
 _DECLARED = set().union(*map(_layout_paths, LAYOUTS))
 
 
@@ -112,7 +116,10 @@ def format_record(record: str | None) -> tuple[str | None, str | None, list[dict
         value = None
     if not isinstance(value, dict):
         return None, None, None
-    key = layout_hash(field_paths(value) & _DECLARED)
+    paths = field_paths(value) & _DECLARED
+    if value.get("input") in (None, ""):
+        paths -= {"input"}  # without an input, the instruction is all that the user says
+    key = layout_hash(paths)
     layout = _BY_HASH.get(key)
     if layout is None:
         return key, None, None
@@ -121,6 +128,8 @@ def format_record(record: str | None) -> tuple[str | None, str | None, list[dict
     else:
         items, role, text, names = layout
         turns = [(m.get(role), m.get(text)) for m in value[items] if isinstance(m, dict)]
+        if value.get("system") and [name for name, _ in turns[:1]] != ["system"]:
+            turns.insert(0, ("system", value["system"]))
     parts, mask, at = [], [], 0
     for role, text in turns:
         role = names.get(role, role) if isinstance(role, str) else ""

@@ -71,8 +71,35 @@ for _, _key, _called, _version in _GNU:
             f"{_terms} version {_version} {_PUBLISHED}": f"{_key}-only-grant",
         }
 
+#: Headings of full licence texts: what they say, and the name of the licence.
+_TITLES = {
+    "apache license version 2 0 january 2004": "Apache-2.0",
+    "mozilla public license version 2 0": "MPL-2.0",
+    "gnu general public license version 2 june 1991": "GPL-2.0-only",
+    "gnu general public license version 3 29 june 2007": "GPL-3.0-only",
+    "gnu library general public license version 2 june 1991": "LGPL-2.0-only",
+    "gnu lesser general public license version 2 1 february 1999": "LGPL-2.1-only",
+    "gnu lesser general public license version 3 29 june 2007": "LGPL-3.0-only",
+    "gnu affero general public license version 3 19 november 2007": "AGPL-3.0-only",
+}
+SENTENCES |= {title: f"{name} title" for title, name in _TITLES.items()}
+SENTENCES["this is free and unencumbered software released into the public domain"] = "unlicense-grant"
+
+#: Names that a line ``SPDX-License-Identifier`` can give; GNU licences also go by older forms.
+_NAMED = {name: name for name in (
+    "0BSD", "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "BSL-1.0",
+    "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0", "ISC", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib")}
+for _name, _, _, _ in _GNU:
+    _NAMED |= {f"{_name}-only": f"{_name}-only", _name: f"{_name}-only",
+               f"{_name}-or-later": f"{_name}-or-later", f"{_name}+": f"{_name}-or-later"}
+SENTENCES |= {f"spdx license identifier {' '.join(re.findall('[a-z0-9]+', name.lower()))}": f"{name} named"
+              for name in sorted(set(_NAMED.values()))}
+
 #: Licences by the sentence identifiers that stand for them, in the order they are tried; None is a gap.
 RULES = [
+    *[(name, (f"{name} named",)) for name in sorted(set(_NAMED.values()))],
+    *[(name, (f"{name} title",)) for name in _TITLES.values()],
+    ("Unlicense", ("unlicense-grant",)),
     ("MIT", ("mit-grant", "mit-notice")),
     ("Apache-2.0", ("apache-2-grant", "apache-condition", "apache-copy")),
     ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", None, "bsd-endorsement")),
@@ -92,15 +119,21 @@ RULES = [
     ("CC-BY-SA-4.0", ("cc-by-sa-4-mention",)),
 ]
 
+#: The sample notices at the end of full licence texts, by their headings.
+_SAMPLES = {f"{name}-only title": f"{key}-or-later-grant" for name, key, _, _ in _GNU}
+
 #: Every known sentence holds one of these; texts without them need no further look.
-CLUES = ("licen", "permi", "copyright", "redistribut")
+CLUES = ("licen", "permi", "copyright", "redistribut", "unencumbered")
 UNKNOWN = "unknown"
 
 _PART_END = re.compile(r"(?<=[.!?:;])\s+|\n")
 _NOT_WORD = re.compile(r"[\W_]+")
 _NUMBERING = re.compile(r"^(?:(?:\d+|[a-z]|[ivx]+)(?: |$))+")
-#: The clause that names the holder, whose name may be anything.
-_HOLDER = re.compile(r"\bneither\W+the\W+names?\W+of\b.{1,300}?\bmay\W+be\W+used\W+to\W+endorse\b", re.DOTALL | re.IGNORECASE)
+#: The clauses that name the holder, whose name may be anything but the start of another such clause.
+_HOLDER = re.compile(
+    r"\bneither\W+the\W+names?\W+of\b(?:(?!\bneither\W+the\W+name).)+?\bmay\W+be\W+used\W+to\W+endorse\b"
+    r"|\bthe\W+names?\W+of\b(?:(?!\bthe\W+names?\b).)+?\bmay\W+not\W+be\W+used\W+to\W+endorse\b", re.DOTALL | re.IGNORECASE)
+_IDENTIFIER = re.compile(r"\bSPDX-License-Identifier:[ \t]*([^\n]+)", re.IGNORECASE)
 
 _BY_FIRST_WORD: dict[str, list[str]] = {}
 for _sentence in SENTENCES:
@@ -128,7 +161,7 @@ def sentence_ids(text: str) -> list[str | None]:
     found: list[str | None] = []
     if not any(clue in text.lower() for clue in CLUES):
         return found
-    text = _HOLDER.sub("neither the name may be used to endorse", text)
+    text = _HOLDER.sub("neither the name may be used to endorse", _IDENTIFIER.sub(_identifiers, text))
     parts = [part for part in map(_normalised, _PART_END.split(text)) if part]
     at = 0
     while at < len(parts):
@@ -142,6 +175,12 @@ def sentence_ids(text: str) -> list[str | None]:
     return found
 
 
+def _identifiers(line: re.Match) -> str:
+    """A line for each licence that an identifier line names, as in ``MIT OR GPL-2.0+``."""
+    names = [_NAMED[word] for word in re.findall(r"[\w.+-]+", line[1]) if word in _NAMED]
+    return "\n".join(f"SPDX-License-Identifier {name}" for name in names) or line[0]
+
+
 def _known(said: str, parts: list[str], after: int) -> tuple[str | None, int]:
     """The longest known sentence made of ``said`` and the parts after it, and how many parts it takes."""
     name, taken, read = None, 1, 1
@@ -157,8 +196,14 @@ def _known(said: str, parts: list[str], after: int) -> tuple[str | None, int]:
 
 
 def match_rules(ids: list[str | None]) -> tuple[list[str], int]:
-    """Licences of a sequence of sentence identifiers, and how many no rule took."""
+    """Licences of a sequence of sentence identifiers, and how many no rule took.
+
+    A full licence text ends with a sample notice for its users, which grants nothing.
+    """
     left, licenses = list(ids), set()
+    for at, name in enumerate(left):
+        if sample := _SAMPLES.get(name):
+            left[at:] = [None if other == sample else other for other in left[at:]]
     for name, rule in RULES:
         for at in range(len(left) - len(rule) + 1):
             if tuple(left[at:at + len(rule)]) == rule:

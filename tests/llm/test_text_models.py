@@ -96,6 +96,24 @@ NOTICES = [
 ]
 
 
+HOLDERS = ", ".join(f"Maker {n} Ltd." for n in range(60))
+NAMED = [
+    (["BSD-3-Clause"], f"{BSD}3. {ENDORSEMENT}".replace("Some Maker Inc.", HOLDERS)),
+    (["BSD-3-Clause"], f"{BSD}3. The name of the author may not be used to endorse or promote products\n   derived from this software "
+                       "without specific prior written permission."),
+    (["MIT"], "# SPDX-License-Identifier: MIT\nimport os"), (["GPL-2.0-only"], "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */"),
+    (["Apache-2.0", "GPL-2.0-or-later"], "// SPDX-License-Identifier: (GPL-2.0+ OR Apache-2.0)"),
+    (["Apache-2.0"], "   Apache License\n   Version 2.0, January 2004\n   http://www.apache.org/licenses/\n\nTERMS AND CONDITIONS"),
+    (["GPL-3.0-only", "ISC"], "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n" + NOTICES[5][1] + "\nOther part:\n" + NOTICES[-1][1]),
+    (["Unlicense"], "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it."),
+]
+
+
+@pytest.mark.parametrize("names, text", NAMED)
+def test_licence_texts_and_identifiers(names, text):
+    assert match_rules(sentence_ids(text))[0] == names
+
+
 @pytest.mark.parametrize("name, notice", NOTICES)
 def test_licence_notices(name, notice):
     in_comment = "".join(f" * {line}\n" for line in notice.split("\n"))
@@ -118,7 +136,10 @@ def test_chats_can_be_read_back(spark):
 
 @pytest.mark.parametrize("record, turns", [
     ('{"prompt": "p", "completion": "c", "id": 3}', 2), ('{"conversations": [{"from": "human", "value": "p"}]}', 1),
-    ('{"messages": []}', 0), ('{"instruction": "i", "input": null, "output": "o"}', 3), ('{"other": 1}', None),
+    ('{"messages": []}', 0), ('{"instruction": "i", "input": null, "output": "o"}', 2), ('{"other": 1}', None),
+    ('{"instruction": "i", "input": "x", "output": "o"}', 3), ('{"prompt": "p", "messages": [{"role": "user", "content": "p"}]}', 1),
+    ('{"system": "s", "messages": [{"role": "user", "content": "p"}]}', 2),
+    ('{"system": "s", "prompt": "p", "conversations": [{"from": "system", "value": "s"}, {"from": "human", "value": "p"}]}', 2),
     ("[1]", None), ("{", None), (None, None)])
 def test_layouts(record, turns):
     formatted = format_record(record)[1]
