@@ -21,7 +21,8 @@ to all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,9 @@ LEAF_SIZE = 256
 #: Leaves per inner node.
 NODE_LEAVES = 32
 COUNTED_AT_ONCE = 1 << 15
+#: Bytes of a text that are split into words at a time.
+BYTES_AT_ONCE = 1 << 20
+_SPACE = re.compile(rb"\s")
 
 _LEAVES = ("block int, branch long, node long, first long, shared long, pattern long, "
            "prints array<long>, ids array<long>, groups array<long>")
@@ -97,16 +101,34 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_distance: int,
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
     """SimHash of one text: a bit is set if more than half of the shingle hashes set it."""
-    words = (text or b"").lower().split()
-    if not words:
-        return 0
-    runs = zip(*(words[i:] for i in range(shingle_words))) if len(words) >= shingle_words else [words]
+    counts, total, words = np.zeros(64, dtype=np.int64), 0, []
+    for part in _slices(text or b""):
+        words += part.lower().split()
+        if len(words) >= shingle_words:
+            total += _count_bits(zip(*(words[i:] for i in range(shingle_words))), counts)
+            words = words[len(words) - shingle_words + 1:]
+    if not total:
+        total = _count_bits([words] if words else [], counts)
+    return int(np.packbits(2 * counts > total, bitorder="little").view("<u8")[0])
+
+
+def _slices(text: bytes) -> Iterator[bytes]:
+    """Parts of a text, cut at white space, so that memory does not follow its length."""
+    begin = 0
+    while begin < len(text):
+        space = _SPACE.search(text, begin + BYTES_AT_ONCE)
+        end = space.start() if space else len(text)
+        yield text[begin:end]
+        begin = end
+
+
+def _count_bits(runs: Iterable[Iterable[bytes]], counts: np.ndarray) -> int:
+    """Add the bits set in the hashes of all runs of words to ``counts``; the number of runs."""
     hashes = np.array([xxhash.xxh64_intdigest(b" ".join(run), HASH_SEED) for run in runs], dtype="<u8")
-    counts = np.zeros(64, dtype=np.int64)
     for start in range(0, len(hashes), COUNTED_AT_ONCE):
         bits = np.unpackbits(hashes[start:start + COUNTED_AT_ONCE].view(np.uint8), bitorder="little")
         counts += bits.reshape(-1, 64).sum(axis=0, dtype=np.int32)
-    return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
+    return len(hashes)
 
 
 def _fingerprints(shingle_words: int):

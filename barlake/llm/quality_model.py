@@ -126,27 +126,49 @@ def _scores(docs: DataFrame, model: QualityModel):
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(np.concatenate([shared.value.score(*encode(part)) for part in _parts(texts)] or [np.empty(0)]))
+            yield pd.Series(np.concatenate([shared.value.score(*_bags(part)) for part in _parts(texts)] or [np.empty(0)]))
 
     return scores
 
 
+def _bags(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``encode``, but a long text is encoded in slices of whole passages, to bound memory."""
+    if len(texts) > 1:
+        return encode(texts)
+    return np.concatenate([encode([part])[0] for part in _slices(texts[0])]), np.zeros(1, dtype=np.int64)
+
+
+def _slices(text: bytes) -> Iterator[bytes]:
+    begin, reach = 0, ENCODED_AT_ONCE
+    while len(text) - begin > reach:
+        space = _SPACE[np.frombuffer(text, np.uint8, reach, begin)]
+        starts = np.flatnonzero(~space & np.r_[True, space[:-1]])
+        whole = max(len(starts) - 1, 0) // PASSAGE_WORDS * PASSAGE_WORDS
+        if whole:
+            yield text[begin:begin + starts[whole]]
+            begin, reach = begin + int(starts[whole]), ENCODED_AT_ONCE
+        else:  # very long words or blanks: look further
+            reach *= 2
+    yield text[begin:]
+
+
 def _parts(texts: pd.Series) -> Iterator[list[bytes]]:
     """Lists of texts of a few megabytes each, so that memory does not follow the batch."""
     part, size = [], 0
     for text in texts:
-        part.append(text or b"")
-        size += len(part[-1])
-        if size >= ENCODED_AT_ONCE:
+        text = text or b""
+        if size + len(text) > ENCODED_AT_ONCE and part:
             yield part
             part, size = [], 0
+        part.append(text)
+        size += len(text)
     if part:
         yield part
 
 
 def _encoded_bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        batch["passages"] = [encode([text or b""])[0].tobytes() for text in batch["text"]]
+        batch["passages"] = [_bags([text or b""])[0].tobytes() for text in batch["text"]]
         yield batch[["id", "label", "passages"]]
 
 

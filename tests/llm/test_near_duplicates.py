@@ -76,3 +76,11 @@ def test_no_documents(no_docs):
 def test_long_chain_is_one_component(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r.component for r in connected_components(links, "a", "b").collect()} == {0}
+
+
+def test_long_texts_are_read_in_slices(monkeypatch):
+    from barlake.llm import near_duplicates as module
+    text = " ".join(f"w{n % 97}\n" for n in range(500)).encode()
+    wanted = {words: fingerprint(text, words) for words in (1, 3, 600)}
+    monkeypatch.setattr(module, "BYTES_AT_ONCE", 20)
+    assert {words: fingerprint(text, words) for words in wanted} == wanted

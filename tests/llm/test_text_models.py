@@ -263,3 +263,13 @@ def test_viterbi_finds_the_best_of_all_labellings():
                     + sum(model.steps[int(a), int(b)] for a, b in zip(labels, labels[1:])))
         best = max(itertools.product([False, True], repeat=7), key=score)
         assert score(model.main_blocks(page)) == pytest.approx(score(best))
+
+
+def test_long_texts_are_encoded_in_slices(monkeypatch):
+    from barlake.llm import quality_model
+    text = " ".join(f"word{n} and | more" for n in range(3000)).encode()
+    wanted = encode([text])[0]
+    monkeypatch.setattr(quality_model, "ENCODED_AT_ONCE", 5000)
+    found, starts = quality_model._bags([text])
+    assert found.shape == wanted.shape and np.abs(found - wanted).max() < 0.02 and starts.tolist() == [0]
+    assert quality_model._bags([b" " * 20_000])[0].shape == encode([b""])[0].shape
