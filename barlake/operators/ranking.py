@@ -59,6 +59,16 @@ def on_latest_date(gold: DataFrame) -> DataFrame:
             .drop("as_of"))
 
 
+def latest_performance(gold: DataFrame) -> DataFrame:
+    """Ticker and cumulative return of the tickers with a row on the table's latest date.
+
+    Histories are reduced to one row per ticker first, and the latest date is taken from those, so
+    Gold is computed once.
+    """
+    last = gold.groupBy("ticker").agg(F.max("date").alias("date"), F.max_by("cum_ret", "date").alias("cum_ret"))
+    return on_latest_date(last).select("ticker", "cum_ret")
+
+
 def fresh_tickers(gold: DataFrame) -> DataFrame:
     """Tickers with a Gold row on the table's latest date."""
     return on_latest_date(gold).select("ticker", "date")
@@ -80,7 +90,7 @@ def rank_performance(rows: DataFrame) -> DataFrame:
 
 def performance_ranking(gold: DataFrame) -> DataFrame:
     """Fresh tickers ranked by cumulative return on the latest date, best first."""
-    return rank_performance(on_latest_date(gold))
+    return rank_performance(latest_performance(gold))
 
 
 def top_and_bottom(rows: DataFrame, k: int = 5) -> DataFrame:
@@ -103,7 +113,7 @@ def top_and_bottom(rows: DataFrame, k: int = 5) -> DataFrame:
 
 def leaderboard(gold: DataFrame, k: int = 5) -> DataFrame:
     """Top and bottom ``k`` fresh tickers by cumulative return on the latest date."""
-    return top_and_bottom(on_latest_date(gold), k)
+    return top_and_bottom(latest_performance(gold), k)
 
 
 def daily_leaderboard(gold: DataFrame, k: int = 5) -> DataFrame:
