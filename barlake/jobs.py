@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlake.operators import (adjusted, coverage, indicators, merge, profiling, ranking, reports, signals,
-                               similarity, sketches, traffic, validation)
+from barlake.functions import calendar_date
+from barlake.operators import (adjusted, coverage, foresight, indicators, merge, profiling, ranking, reconciliation,
+                               reports, signals, similarity, sketches, traffic, validation)
 from barlake.operators.clean import build_silver, silver_types as _silver_types
 from barlake.plans import as_of, refresh, store as kept
 from barlake.schemas import CURRENT_BARS_COLUMNS, GOLD_COLUMNS
@@ -142,6 +143,13 @@ def union_feeds(spark, tables_dir):
     return payloads.union_feeds(tables.landing(spark, tables_dir), tables.responses(spark, tables_dir))
 
 
+def feed_reconciliation(spark, tables_dir):
+    """Days on which the landed bars and those of the saved responses disagree."""
+    landed = current_bars(spark, tables_dir).withColumn("Day", calendar_date("Date"))
+    saved = payloads.ingest_bars(tables.responses(spark, tables_dir), tables.listings(spark, tables_dir))
+    return reconciliation.reconcile_feeds(landed, saved)
+
+
 # -- Silver --------------------------------------------------------------------------------
 
 def silver_types(spark, tables_dir):
@@ -253,6 +261,17 @@ def return_quantiles(spark, tables_dir, store=None, first=None, last=None):
     return sketches.return_quantiles(sketches.read_return_sketches(spark, path, first, last))
 
 
+def leaderboard_backtest(spark, tables_dir):
+    """What holding each month's top five, bottom five or all tickers through the next month returned."""
+    bars = silver(spark, tables_dir)
+    return foresight.backtest_leaderboard(indicators.build_gold(bars), adjusted.adjust_splits(bars))
+
+
+def volatility_forecast(spark, tables_dir, test_start="2025-11-01"):
+    """Each ticker's forecast volatility over the next 20 bars, measured against assuming no change."""
+    return foresight.forecast_volatility(split_adjustment(spark, tables_dir), test_start)
+
+
 def history_gaps(spark, tables_dir):
     """Runs of trading days missing inside each ticker's history."""
     return coverage.history_gaps(_silver_types(current_bars(spark, tables_dir)))
