@@ -18,7 +18,7 @@ from barlake.functions import calendar_date
 from barlake.operators import (adjusted, coverage, foresight, indicators, merge, profiling, ranking, reconciliation,
                                reports, signals, similarity, sketches, traffic, validation)
 from barlake.operators.clean import build_silver, silver_types as _silver_types
-from barlake.plans import as_of, refresh, store as kept
+from barlake.plans import as_of, refresh, store as kept, validated, versions
 from barlake.schemas import CURRENT_BARS_COLUMNS, GOLD_COLUMNS
 from barlake.session import scratch_dir
 from barlake.sources import payloads, tables
@@ -487,6 +487,11 @@ def full_refresh(spark, tables_dir):
                                 tables.listings(spark, tables_dir), store)
 
 
+def validated_refresh(spark, tables_dir, store=None):
+    """Silver and Gold from valid bars only, bad rows in quarantine; what each ticker kept and lost."""
+    return validated.validated_refresh(tables.landing(spark, tables_dir), store or scratch_dir(spark, "validated"))
+
+
 def layer_roundtrip(spark, tables_dir):
     """Silver written partitioned by ticker to a new folder and read back."""
     return refresh.layer_roundtrip(spark, silver(spark, tables_dir), scratch_dir(spark, "silver"))
@@ -602,3 +607,19 @@ def publish_reports(spark, tables_dir, store=None):
 def inspect_store(spark, tables_dir, store=None, ticker=DEFAULT_TICKER):
     """Every column of the stored layers: type, rows, missing values and range."""
     return kept.inspect_store(spark, _refreshed(spark, tables_dir, store), ticker)
+
+
+# -- versions of Gold --------------------------------------------------------------------------
+
+def versioned_refresh(spark, tables_dir, store):
+    """Gold kept in ``store`` as a new version; the history of all versions."""
+    kept_versions = versions.GoldVersions(spark, store)
+    kept_versions.refresh(gold(spark, tables_dir))
+    return kept_versions.history()
+
+
+def restore_version(spark, tables_dir, store, version):
+    """An earlier version of the Gold in ``store`` made current again; the history of all versions."""
+    kept_versions = versions.GoldVersions(spark, store)
+    kept_versions.restore(int(version))
+    return kept_versions.history()

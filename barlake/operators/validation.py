@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import is_number
@@ -25,6 +25,22 @@ def _any(*conds):
     return out
 
 
+def row_rules() -> dict[str, Column]:
+    """The rules that a bar breaks by its own values, by name; never NULL."""
+    o, h, l, c, v = (_num(x) for x in ("Open", "High", "Low", "Close", "Volume"))
+    return {
+        "missing_close": ~is_number("Close"),
+        "nonpositive_price": _any(o <= 0, h <= 0, l <= 0, c <= 0),
+        "high_low": _any(h < l, h < o, h < c, l > o, l > c),
+        "negative_volume": _any(v < 0),
+    }
+
+
+def broken_rules(rules: dict[str, Column]) -> Column:
+    """Names of the broken rules joined by ',', empty when there is none."""
+    return F.concat_ws(",", *[F.when(rules[name], F.lit(name)) for name in RULES if name in rules])
+
+
 def flag_bars(bars: DataFrame) -> DataFrame:
     """One row per key with ``reasons``: the broken rules joined by ',' (empty when none).
 
@@ -32,20 +48,10 @@ def flag_bars(bars: DataFrame) -> DataFrame:
     (fetch_id, Ticker, Date) are copies of each other, so they are reduced to one row with
     their number, which combines before the shuffle; ``_copies`` is that number.
     """
-    o, h, l, c, v = (_num(x) for x in ("Open", "High", "Low", "Close", "Volume"))
     key = ["fetch_id", "Ticker", "Date"]
     values = [F.first(x).alias(x) for x in bars.columns if x not in key]
     bars = bars.groupBy(*key).agg(*values, F.count(F.lit(1)).alias("_copies"))
-    copies = F.col("_copies")
-    rules = {
-        "missing_close": ~is_number("Close"),
-        "nonpositive_price": _any(o <= 0, h <= 0, l <= 0, c <= 0),
-        "high_low": _any(h < l, h < o, h < c, l > o, l > c),
-        "negative_volume": _any(v < 0),
-        "duplicate": copies > 1,
-    }
-    reasons = F.concat_ws(",", *[F.when(rules[name], F.lit(name)) for name in RULES])
-    return bars.withColumn("reasons", reasons)
+    return bars.withColumn("reasons", broken_rules(row_rules() | {"duplicate": F.col("_copies") > 1}))
 
 
 def quarantine(bars: DataFrame) -> DataFrame:
@@ -72,9 +78,13 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
 def write_quarantine(bars: DataFrame, path: str) -> DataFrame:
     """Write the flagged rows to a quarantine table at ``path``, a folder per ticker, and
     return them as written."""
-    flagged = quarantine(bars)
+    return write_flagged(quarantine(bars), path)
+
+
+def write_flagged(flagged: DataFrame, path: str) -> DataFrame:
+    """Replace the quarantine table at ``path``; return it as written."""
     flagged.repartition("Ticker").write.mode("overwrite").partitionBy("Ticker").parquet(path)
-    return read_layer(bars.sparkSession, path, flagged.schema)
+    return read_layer(flagged.sparkSession, path, flagged.schema)
 
 
 # Reference SQL (DuckDB) for :func:`quarantine`; see the test suite.
