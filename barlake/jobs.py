@@ -21,7 +21,7 @@ from barlake.operators.clean import build_silver, silver_types as _silver_types
 from barlake.plans import as_of, refresh, store as kept, validated, versions
 from barlake.schemas import CURRENT_BARS_COLUMNS, GOLD_COLUMNS
 from barlake.session import scratch_dir
-from barlake.sources import payloads, tables
+from barlake.sources import payloads, tables, vendor_frames
 
 #: Report defaults: the watched ticker and the dashboard's default range.
 DEFAULT_TICKER = "XQTM"
@@ -487,6 +487,12 @@ def full_refresh(spark, tables_dir):
                                 tables.listings(spark, tables_dir), store)
 
 
+def refresh_from_files(spark, tables_dir, responses_dir, store=None):
+    """As ``full_refresh``, from a folder of one ``<ticker>.json`` response for each symbol."""
+    return refresh.full_refresh(spark, vendor_frames.read_response_files(spark, responses_dir),
+                                tables.listings(spark, tables_dir), store or scratch_dir(spark, "store"))
+
+
 def validated_refresh(spark, tables_dir, store=None):
     """Silver and Gold from valid bars only, bad rows in quarantine; what each ticker kept and lost."""
     return validated.validated_refresh(tables.landing(spark, tables_dir), store or scratch_dir(spark, "validated"))

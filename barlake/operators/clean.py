@@ -9,9 +9,9 @@ from barlake.functions import calendar_date, is_number, to_whole_number
 from barlake.operators.merge import CURRENT_BARS_SQL
 from barlake.schemas import SILVER_COLUMNS
 
-# Vendor (Bronze) names and their Silver names.
-_RENAMES = {"Date": "date", "Open": "open", "High": "high", "Low": "low",
-            "Close": "close", "Volume": "volume", "Ticker": "ticker"}
+#: Bronze names and their Silver names.
+BRONZE_TO_SILVER = {"Date": "date", "Open": "open", "High": "high", "Low": "low",
+                    "Close": "close", "Volume": "volume", "Ticker": "ticker"}
 
 
 def silver_types(bronze: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -24,7 +24,7 @@ def silver_types(bronze: DataFrame, zone: str = "UTC") -> DataFrame:
     columns, except fetch lineage, which Silver does not keep.
     """
     extra = [c for c in bronze.columns
-             if c not in _RENAMES and c not in ("fetch_id", "fetched_at", "Day")]
+             if c not in BRONZE_TO_SILVER and c not in ("fetch_id", "fetched_at", "Day")]
     date = calendar_date("Date", zone)
     return bronze.select(
         (F.coalesce("Day", date) if "Day" in bronze.columns else date).alias("date"),

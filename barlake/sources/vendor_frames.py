@@ -7,20 +7,18 @@ functions bring such inputs into the Bronze shape with Spark.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake import schemas
+from barlake.operators.clean import BRONZE_TO_SILVER
+from barlake.sources.payloads import FIELDS
 
 #: Vendor field names of a daily frame and their Bronze names.
-VENDOR_TO_BRONZE = {"date": "Date", "1. open": "Open", "2. high": "High", "3. low": "Low",
-                    "4. close": "Close", "5. volume": "Volume"}
-
-#: Bronze names and their Silver names; each is renamed only when present.
-BRONZE_TO_SILVER = {"Date": "date", "Open": "open", "High": "high", "Low": "low",
-                    "Close": "close", "Volume": "volume", "Ticker": "ticker"}
+VENDOR_TO_BRONZE = {"date": "Date"} | {field: name for name, field in FIELDS.items()}
 
 
 def rename_vendor(df: DataFrame) -> DataFrame:
@@ -37,9 +35,10 @@ def tag_ticker(df: DataFrame, ticker: str) -> DataFrame:
 def conform_bronze(df: DataFrame) -> DataFrame:
     """Cast a frame with Bronze column names to the Bronze schema, in schema order.
 
-    ``try_cast`` turns unreadable values into NULL instead of failing the job.
+    ``try_cast`` turns unreadable values into NULL instead of failing the job; absent columns are NULL.
     """
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schemas.BRONZE.fields])
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).try_cast(f.dataType).alias(f.name)
+                       for f in schemas.BRONZE.fields])
 
 
 def normalize_names(df: DataFrame) -> DataFrame:
@@ -52,6 +51,18 @@ def combine(frames) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def bars_of_frames(frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Bronze bars of daily frames in the vendor's field names, by ticker.
+
+    A field that a frame lacks is NULL, and so is a value that cannot be read.  Of rows with the
+    same day in one frame, one stays: the greatest by price and volume, whatever their order.
+    """
+    empty = SparkSession.active().createDataFrame([], schemas.BRONZE)
+    bars = combine([empty, *(conform_bronze(tag_ticker(rename_vendor(df), t)) for t, df in frames.items())])
+    values = F.max(F.struct(*FIELDS)).alias("_values")
+    return bars.groupBy("Ticker", "Date").agg(values).select("Date", *[f"_values.{c}" for c in FIELDS], "Ticker")
+
+
 def read_response_files(spark: SparkSession, folder: str, suffix: str = ".json") -> DataFrame:
     """Saved responses stored as one ``<ticker>.json`` file per symbol, as a responses table.
 

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from barlake import schemas
-from barlake.sources import payloads, vendor_frames
+import pytest
+from pyspark.sql import functions as F
+
+from barlake import jobs, schemas
 from barlake.operators.merge import universe_tickers
+from barlake.plans import refresh
+from barlake.sources import payloads, vendor_frames
 
 
 def test_rename_tag_conform_and_combine(spark):
@@ -42,3 +46,32 @@ def test_response_files_feed_the_same_ingest(spark, workdir):
     assert [(r.Ticker, r.Close) for r in bars] == [("AAA", 11.0)]
     failed = payloads.payload_failures(resp).collect()
     assert [(r.ticker, r.reason) for r in failed] == [("0700", "no_series")]
+
+
+def test_frames_become_layers(spark, workdir):
+    """Frames made up for the test, one of them without volumes and with a repeated day."""
+    fields = "date timestamp, `1. open` double, `2. high` double, `3. low` double, `4. close` string"
+    day = [dt.datetime(2024, 1, d, 6) for d in (2, 3)]
+    a = spark.createDataFrame([(day[0], 1.0, 1.0, 1.0, "10"), (day[1], 1.0, 1.0, 1.0, "12"), (day[1], 1.0, 1.0, 1.0, "12")], fields)
+    b = spark.createDataFrame([(day[0], 1.0, 1.0, 1.0, "none", 5.0)], fields + ", `5. volume` double")
+    bars = vendor_frames.bars_of_frames({"A": a, "B": b, "C": a.limit(0)})
+    assert sorted((r.Ticker, r.Date.day, r.Close, r.Volume) for r in bars.collect()) == [
+        ("A", 2, 10.0, None), ("A", 3, 12.0, None), ("B", 2, None, 5.0)]
+    assert vendor_frames.bars_of_frames({}).collect() == []
+    outcomes = refresh.refresh_from_bars(spark, bars, workdir)
+    assert [o.n_rows for o in outcomes.values()] == [3, 2, 1]
+    assert refresh.stored(spark, workdir, "gold").first().ret == pytest.approx(0.2)
+
+
+def test_a_folder_of_responses_becomes_layers(spark, workdir):
+    """Response bodies and listings made up for the test."""
+    folder = os.path.join(workdir, "responses")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "AAA.json"), "w") as fh:
+        fh.write('{"Time Series (Daily)": {"2024-01-02": {"4. close": "11"}, "2024-01-03": {"4. close": "12"}}}')
+    listed = spark.createDataFrame([("AAA", True)], "ticker string, in_universe boolean")
+    columns = [listed[f.name] if f.name in listed.columns else F.lit(None).cast(f.dataType).alias(f.name)
+               for f in schemas.LISTINGS]
+    listed.select(*columns).write.parquet(f"{workdir}/listings.parquet")
+    report = jobs.refresh_from_files(spark, workdir, folder)
+    assert [tuple(r) for r in report.collect()] == [("bronze", "written", 2), ("silver", "written", 2), ("gold", "written", 1)]
