@@ -85,6 +85,9 @@ class GoldVersions:
         return self.spark.read.schema(_PARTS).parquet(f"{self.root}/parts/{entry.parts}")
 
     def _rows(self, parts: DataFrame) -> DataFrame:
+        """The rows that ``parts`` points to.  The filter, which all parts meet, makes Spark look up
+        the folders first and read no others."""
+        parts = parts.where("n_rows > 0")
         rows = read_or_empty(self.spark, f"{self.root}/rows", _ROWS)
         return rows.join(parts, ["written", "ticker"], "left_semi").select(*schemas.GOLD_COLUMNS)
 
