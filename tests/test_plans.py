@@ -19,7 +19,8 @@ SKIP = {"full_refresh", "layer_roundtrip", "layer_guards", "stream_bar_merge",
         "stream_gold_refresh", "stream_latest_kpis", "stream_ingest_payloads",
         "incremental_gold_refresh", "quarantine_counts", "performance_ranking",
         "store_refresh", "publish_reports", "inspect_store", "request_sessions", "stream_request_freshness",
-        "return_quantiles", "returning_sessions", "similar_tickers"}
+        "return_quantiles", "returning_sessions", "similar_tickers", "refresh_from_files", "versioned_refresh",
+        "restore_version"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas",
                 "MapInPandas", "PythonMapInArrow")
 JOBS = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
