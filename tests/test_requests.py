@@ -89,3 +89,21 @@ def test_freshness_equals_a_plain_search(spark, workdir, pieces):
         wanted.append((number, len(near), last, last and (at - last) // dt.timedelta(seconds=1)))
     found = freshness_table(spark, store).select("request_id", "n_fetches", "last_fetched_at", "age_seconds").collect()
     assert _plain(found) == wanted
+
+
+def test_many_fetches_leave_one_row_per_request(spark, workdir):
+    asked = [(number, "s", START + dt.timedelta(hours=7 * number), "AAA", None, None) for number in range(6)]
+    # Fetch 0 occurs at several times, but is one fetch.
+    fetches = [(START, 1.0, 1.0, 1.0, 1.0, 1.0, "AAA", number % 50, START + dt.timedelta(minutes=20 * number)) for number in range(100)]
+    spark.createDataFrame(asked, schemas.REQUESTS).write.parquet(f"{workdir}/requests")
+    spark.createDataFrame(fetches, schemas.LANDING).write.parquet(f"{workdir}/landing")
+    store = FeedStore(f"{workdir}/feed")
+    run = lambda: start_freshness_stream(spark, f"{workdir}/requests", f"{workdir}/landing", store).awaitTermination()
+    run()
+    end_feed(spark, store, asked[-1][2])
+    run()
+    day = dt.timedelta(hours=24)
+    wanted = {number: len({fetch[7] for fetch in fetches if dt.timedelta(0) <= at - fetch[8] <= day}) for number, _, at, *_ in asked}
+    stored = spark.read.parquet(store.path("answers")).collect()
+    assert len(stored) == len(asked)
+    assert {row.request_id: row.n_fetches for row in stored} == wanted
