@@ -9,11 +9,13 @@ import random
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from barlake.operators.clean import build_silver
 from barlake.operators.indicators import build_gold
 from barlake.operators.merge import merge_versions
 from barlake.plans.incremental import incremental_gold_refresh
+from barlake.streaming.upserts import replace_partitions, with_placeholders
 from barlake.streaming.bars import (BarStore, current_bars_table, gold_table, latest_kpis_table,
                                     start_landing_stream)
 from tests.builders import landing_rows
@@ -257,3 +259,11 @@ def test_a_stop_while_winners_are_replaced_keeps_the_newest_response(spark, work
     shutil.rmtree(store.winners)
     payloads.apply_response_batch(batch(3, 3, 30), 2, listings, store)  # older than the stopped one: loses
     assert [r.Close for r in payloads.bronze_table(spark, store).collect()] == [20.0]
+
+
+def test_small_partitions_are_written_by_several_tasks(spark, workdir):
+    rows = spark.range(60).groupBy(F.col("id").cast("string").alias("ticker")).agg(F.max("id").alias("close"))
+    replace_partitions(with_placeholders(rows, rows.select("ticker"), "ticker"), f"{workdir}/kpis", "ticker")
+    files = spark.read.parquet(f"{workdir}/kpis").inputFiles()
+    assert len(files) == 60
+    assert len({os.path.basename(file).split("-")[1] for file in files}) > 1
