@@ -24,8 +24,7 @@ from barlake.operators.clean import build_silver
 from barlake.operators.indicators import build_gold
 from barlake.session import ensure_checkpoint_dir
 from barlake.sources.storage import read_layer, write_layer
-from barlake.streaming.upserts import (live_rows, merge_batch, read_or_empty, replace_partitions, stored_schema,
-                                       with_placeholders)
+from barlake.streaming.upserts import merge_batch, read_or_empty, read_tickers, replace_tickers
 
 _LAYERS = {"bronze": schemas.CURRENT_BARS, "silver": schemas.SILVER, "gold": schemas.GOLD}
 _RUNS = T.StructType([T.StructField("run", T.IntegerType()), T.StructField("folder", T.StringType()),
@@ -48,8 +47,7 @@ class LayerStore:
 
     def layer(self, spark: SparkSession, name: str) -> DataFrame:
         """Stored ``bronze``, ``silver`` or ``gold``; no rows if the layer does not exist yet."""
-        schema = _LAYERS[name]
-        return live_rows(read_or_empty(spark, self.path(name), stored_schema(schema))).select(*schema.fieldNames())
+        return read_tickers(spark, self.path(name), _LAYERS[name])
 
 
 def _replace_changed(spark: SparkSession, store: LayerStore, folder: str) -> None:
@@ -58,10 +56,9 @@ def _replace_changed(spark: SparkSession, store: LayerStore, folder: str) -> Non
     changes = spark.read.parquet(store.path(f"changes/{folder}"))
     revised = changes.where("revised")
     tickers = revised.select("Ticker").distinct()
-    silver = build_silver(revised)
-    for name, rows, key, order in (("bronze", changes.drop("revised"), "Ticker", "Date"),
-                                   ("silver", silver, "ticker", "date"), ("gold", build_gold(silver), "ticker", "date")):
-        replace_partitions(with_placeholders(rows, tickers, key), store.path(name), key, sort_by=order)
+    replace_tickers(changes.drop("revised"), store.path("bronze"), changes.select("Ticker"), sort_by="Date")
+    silver = replace_tickers(build_silver(revised), store.path("silver"), tickers, sort_by="date")
+    replace_tickers(build_gold(silver), store.path("gold"), tickers, sort_by="date")
 
 
 def refresh_store(spark: SparkSession, landing: DataFrame, store: LayerStore) -> DataFrame:
@@ -107,7 +104,7 @@ def refresh_store(spark: SparkSession, landing: DataFrame, store: LayerStore) ->
 def publish_reports(spark: SparkSession, store: LayerStore) -> DataFrame:
     """Write the dashboard's tables from stored Gold and return the index of reports.
 
-    Under ``reports``: ``series`` (a folder per ticker, so a viewer reads one ticker only),
+    Under ``reports``: ``series`` (sorted by ticker, so a viewer reads one ticker only),
     ``leaderboard`` and ``index``.
     """
     gold = store.layer(spark, "gold")

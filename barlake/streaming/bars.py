@@ -17,10 +17,9 @@ from pyspark.sql import types as T
 
 from barlake import schemas
 from barlake.streaming.journal import Journal
-from barlake.streaming.upserts import (live_rows, merge_batch, read_or_empty, refresh_gold,
-                                       refresh_latest_kpis, store_bars, stored_schema)
+from barlake.streaming.upserts import merge_batch, read_tickers, refresh_gold, refresh_latest_kpis, store_bars
 
-#: Stored latest KPIs (the partition column last, as Parquet returns it).
+#: Stored latest KPIs.
 KPI_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("close", T.DoubleType()),
                            T.StructField("cum_ret", T.DoubleType()),
                            T.StructField("vol20", T.DoubleType()),
@@ -85,14 +84,12 @@ def start_landing_stream(spark: SparkSession, source: str, store: BarStore, chec
 
 
 def current_bars_table(spark: SparkSession, store: BarStore) -> DataFrame:
-    return read_or_empty(spark, store.bars, schemas.CURRENT_BARS)
+    return read_tickers(spark, store.bars, schemas.CURRENT_BARS)
 
 
 def gold_table(spark: SparkSession, store: BarStore) -> DataFrame:
-    stored = read_or_empty(spark, store.gold, stored_schema(schemas.GOLD))
-    return live_rows(stored).select(*schemas.GOLD_COLUMNS)
+    return read_tickers(spark, store.gold, schemas.GOLD)
 
 
 def latest_kpis_table(spark: SparkSession, store: BarStore) -> DataFrame:
-    stored = read_or_empty(spark, store.kpis, stored_schema(KPI_SCHEMA))
-    return live_rows(stored).select("ticker", "date", "close", "cum_ret", "vol20")
+    return read_tickers(spark, store.kpis, KPI_SCHEMA).select("ticker", "date", "close", "cum_ret", "vol20")

@@ -15,7 +15,7 @@ from barlake.operators.clean import build_silver
 from barlake.operators.indicators import build_gold
 from barlake.operators.merge import merge_versions
 from barlake.plans.incremental import incremental_gold_refresh
-from barlake.streaming.upserts import replace_partitions, with_placeholders
+from barlake.streaming.upserts import read_tickers, replace_tickers
 from barlake.streaming.bars import (BarStore, current_bars_table, gold_table, latest_kpis_table,
                                     start_landing_stream)
 from tests.builders import landing_rows
@@ -87,15 +87,22 @@ def _files(folder):
     return out
 
 
+def _files_of(spark, store, ticker):
+    """All files that hold Gold rows of a ticker, with the time of their last change."""
+    rows = spark.read.parquet(f"{store.gold}/rows").where(F.col("ticker") == ticker).select(F.input_file_name().alias("file")).distinct()
+    return {r.file: os.stat(r.file.removeprefix("file://")).st_mtime_ns for r in rows.collect()}
+
+
 def test_batches_leave_untouched_tickers_alone(spark, workdir):
     from barlake.streaming.bars import apply_landed_batch
     rows = _fetches()
     store = BarStore(os.path.join(workdir, "store"))
     apply_landed_batch(landing_rows(spark, rows), store)
-    before = _files(os.path.join(store.gold, "ticker=BBB"))
+    before = _files_of(spark, store, "BBB")
+    assert before
     late = [("AAA", dt.date(2024, 1, 3), 77.0, 500, dt.datetime(2024, 4, 1, tzinfo=UTC))]
     apply_landed_batch(landing_rows(spark, late), store)
-    assert _files(os.path.join(store.gold, "ticker=BBB")) == before
+    assert _files_of(spark, store, "BBB") == before
     revised = {r.date: r.close for r in gold_table(spark, store).where("ticker = 'AAA'").collect()}
     assert revised[dt.date(2024, 1, 3)] == 77.0
     everything = landing_rows(spark, rows + late)
@@ -207,16 +214,16 @@ def test_identical_refetch_leaves_gold_files(spark, workdir):
     assert {r.fetch_id for r in current_bars_table(spark, store).collect()} == {500}
 
 
-def _stop_after_removing(path, key):
-    """A partition replacement that removes the old partitions and stops before it writes new ones."""
+def _stop_half_way(path):
+    """A replacement that writes the new rows of ``path`` and stops before they become current."""
+    from barlake.streaming.upserts import replace_tickers as replace
+
     def stop(df, target, *args, **kwargs):
         if target != path:
-            return upserts_replace(df, target, *args, **kwargs)
-        for row in df.select(key).distinct().collect():
-            shutil.rmtree(os.path.join(target, f"{key}={row[0]}"))
+            return replace(df, target, *args, **kwargs)
+        df.write.parquet(f"{target}/rows/written=stopped")
         raise InterruptedError(target)
 
-    from barlake.streaming.upserts import replace_partitions as upserts_replace
     return stop
 
 
@@ -226,9 +233,8 @@ def test_a_stop_between_removing_and_writing_loses_no_bars(spark, workdir, monke
 
     rows, store = _fetches(), BarStore(os.path.join(workdir, "removed"))
     bars.apply_landed_batch(landing_rows(spark, rows[:150]), store)
-    key = "Ticker" if table == "bars" else "ticker"
     with monkeypatch.context() as patched:
-        patched.setattr(upserts, "replace_partitions", _stop_after_removing(getattr(store, table), key))
+        patched.setattr(upserts, "replace_tickers", _stop_half_way(getattr(store, table)))
         with pytest.raises(InterruptedError):
             bars.apply_landed_batch(landing_rows(spark, rows[150:]), store)
     bars.apply_landed_batch(landing_rows(spark, rows[150:]), store)
@@ -252,8 +258,7 @@ def test_a_stop_while_winners_are_replaced_keeps_the_newest_response(spark, work
     store = payloads.PayloadStore(os.path.join(workdir, "p"))
     payloads.apply_response_batch(batch(1, 1, 10), 0, listings, store)
     with monkeypatch.context() as patched:
-        patched.setattr(payloads, "replace_partitions", lambda df, path, *a, **k: (
-            _stop_after_removing(store.bronze, "Ticker")(df, path, *a, **k)))
+        patched.setattr(payloads, "replace_tickers", _stop_half_way(store.bronze))
         with pytest.raises(InterruptedError):
             payloads.apply_response_batch(batch(2, 5, 20), 1, listings, store)
     shutil.rmtree(store.winners)
@@ -263,7 +268,8 @@ def test_a_stop_while_winners_are_replaced_keeps_the_newest_response(spark, work
 
 def test_small_partitions_are_written_by_several_tasks(spark, workdir):
     rows = spark.range(60).groupBy(F.col("id").cast("string").alias("ticker")).agg(F.max("id").alias("close"))
-    replace_partitions(with_placeholders(rows, rows.select("ticker"), "ticker"), f"{workdir}/kpis", "ticker")
-    files = spark.read.parquet(f"{workdir}/kpis").inputFiles()
-    assert len(files) == 60
+    replace_tickers(rows, f"{workdir}/kpis", rows.select("ticker"))
+    assert read_tickers(spark, f"{workdir}/kpis", rows.schema).count() == 60
+    files = spark.read.parquet(f"{workdir}/kpis/rows").inputFiles()
+    assert len(files) == 8  # one for each shuffle partition, however many tickers there are
     assert len({os.path.basename(file).split("-")[1] for file in files}) > 1
