@@ -64,7 +64,7 @@ class GoldVersions:
         parts.write.parquet(f"{self.root}/parts/{folder}")
         changed = self.spark.read.schema(_PARTS).parquet(f"{self.root}/parts/{folder}").where(F.col("written") == folder)
         (gold.join(changed, "ticker", "left_semi").repartition("ticker").sortWithinPartitions("ticker", "date")
-         .write.partitionBy("ticker").parquet(f"{self.root}/rows/written={folder}"))
+         .write.parquet(f"{self.root}/rows/written={folder}"))
         self._publish("refresh", folder, last)
 
     def restore(self, version: int) -> None:
