@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.functions import is_number
-from barlake.sources.storage import read_layer
+from barlake.sources.storage import partitioned_writer, read_layer
 
 #: Rule names, in the order they are reported.
 RULES = ["missing_close", "nonpositive_price", "high_low", "negative_volume", "duplicate"]
@@ -76,14 +76,14 @@ def rule_counts(flagged: DataFrame) -> DataFrame:
 
 
 def write_quarantine(bars: DataFrame, path: str) -> DataFrame:
-    """Write the flagged rows to a quarantine table at ``path``, a folder per ticker, and
+    """Write the flagged rows to a quarantine table at ``path``, partitioned by ticker, and
     return them as written."""
     return write_flagged(quarantine(bars), path)
 
 
 def write_flagged(flagged: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine table at ``path``; return it as written."""
-    flagged.repartition("Ticker").write.mode("overwrite").partitionBy("Ticker").parquet(path)
+    partitioned_writer(flagged, "Ticker").mode("overwrite").parquet(path)
     return read_layer(flagged.sparkSession, path, flagged.schema)
 
 

@@ -51,10 +51,11 @@ def test_ticker_filter_prunes_stored_partitions(spark, workdir):
     gold = build_gold(silver_rows(spark, [1.0, 2.0, 3.0], "A").unionByName(silver_rows(spark, [4.0, 5.0], "B")))
     write_layer(gold, path, "ticker")
     df = read_layer(spark, path, schemas.GOLD).where("ticker = 'A'")
-    plan = _plan(df)
-    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan)[1]
-    assert re.fullmatch(r"\(coalesce\(ticker#\d+, \) = A\)", filters)
+    filters = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", _plan(df))[1]
+    assert filters == "IsNotNull(ticker), EqualTo(ticker,A)"
     assert {r.ticker for r in df.collect()} == {"A"}
+    held = [{r.ticker for r in spark.read.parquet(file).collect()} for file in read_layer(spark, path, schemas.GOLD).inputFiles()]
+    assert sorted(held) == [{"A"}, {"B"}]
 
 
 def test_filters_reach_the_landing_scan(spark, data_root):

@@ -31,6 +31,13 @@ def test_overwrite_replaces_whole_table(spark, workdir):
     assert {r.ticker for r in read_layer(spark, path, schemas.SILVER).collect()} == {"A"}
 
 
+def test_files_do_not_grow_with_the_tickers(spark, workdir):
+    rows = spark.range(500).selectExpr("cast(id as string) AS ticker", "id AS close")
+    assert write_layer(rows, workdir + "/layer", "ticker").n_rows == 500
+    layer = read_layer(spark, workdir + "/layer", rows.schema)
+    assert layer.count() == 500 and 1 < len(layer.inputFiles()) <= 64
+
+
 def test_guards(spark, workdir):
     path = os.path.join(workdir, "silver")
     with pytest.raises(LayerMissingError):
