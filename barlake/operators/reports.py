@@ -219,15 +219,18 @@ def request_kpi_labels(requests: DataFrame, gold: DataFrame) -> DataFrame:
     return with_labels(ok).select("request_id", "ticker", "date", *LABEL_COLUMNS)
 
 
-def range_rows(gold: DataFrame, ranges: DataFrame, carry=()) -> DataFrame:
+def range_rows(gold: DataFrame, ranges: DataFrame, carry=(), dated: DataFrame | None = None) -> DataFrame:
     """Gold rows inside each (ticker, lo_key, hi_key) range, with the ``carry`` columns.
 
     A range join on ticker alone would test every range against every bar of its
     ticker.  Instead each range is clamped to the dates of the whole table (one row),
     expanded into the calendar months it touches, and equi-joined to Gold on (ticker,
     month); only bars of the touched months are tested against the bounds.
+
+    The dates are taken from ``dated`` if given: rows that have every date of Gold but are
+    cheaper to read, so that Gold is computed once.
     """
-    span = gold.agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    span = (gold if dated is None else dated).agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
     clamped = (ranges.join(F.broadcast(span))
                .withColumn("_lo", F.greatest("lo_key", "_first"))
                .withColumn("_hi", F.least("hi_key", "_last"))
@@ -240,19 +243,19 @@ def range_rows(gold: DataFrame, ranges: DataFrame, carry=()) -> DataFrame:
             .select(*carry, "ticker", *REQUEST_SERIES))
 
 
-def request_series(requests: DataFrame, gold: DataFrame) -> DataFrame:
+def request_series(requests: DataFrame, gold: DataFrame, dated: DataFrame | None = None) -> DataFrame:
     """Chart rows for every answerable request: all Gold rows of its ticker in its range.
 
     The output is one row per request and bar in range, so work follows the output.  A
     range many requests share forms a hot (ticker, month) join key on the request side
     only; adaptive skew-join handling splits it, and no request meets more than the bars
-    of the months it touches.
+    of the months it touches.  For ``dated`` see :func:`range_rows`.
     """
     parsed = _answerable(parse_requests(requests)).select(
         "request_id", "ticker",
         F.coalesce("lo", F.lit(_FAR_PAST).cast("date")).alias("lo_key"),
         F.coalesce("hi", F.lit(_FAR_FUTURE).cast("date")).alias("hi_key"))
-    return range_rows(gold, parsed, carry=("request_id",)).select("request_id", *REQUEST_SERIES)
+    return range_rows(gold, parsed, carry=("request_id",), dated=dated).select("request_id", *REQUEST_SERIES)
 
 
 # Reference SQL (DuckDB) for the operators above, at their default parameters

@@ -80,3 +80,14 @@ def test_daily_top_k_is_limited_before_the_shuffle(spark):
 def test_validation_reads_the_landings_once(spark, data_root):
     landed = jobs.tables.landing(spark, os.path.join(data_root, "sf0.001"))
     assert _plan(quarantine(landed)).count("FileScan") == 1
+
+
+def test_trailing_indicators_use_short_frames(spark):
+    frames = re.findall(r"RowFrame, -(\d+), currentrow", _plan(build_gold(silver_rows(spark, [1.0, 2.0, 3.0]))))
+    assert frames and max(map(int, frames)) < 10
+
+
+def test_request_series_compute_gold_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    once = _plan(jobs.gold(spark, folder)).count("lag(close#")
+    assert _plan(jobs.request_series(spark, folder)).count("lag(close#") == once > 0
