@@ -24,8 +24,8 @@ def _history() -> Window:
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def _to_now() -> Window:
-    return _history().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _blocks() -> Window:
+    return Window.partitionBy("ticker").orderBy("_block", "date")
 
 
 def _recurrences(bars: DataFrame, series: dict[str, tuple[Column, float]]) -> DataFrame:
@@ -33,11 +33,13 @@ def _recurrences(bars: DataFrame, series: dict[str, tuple[Column, float]]) -> Da
 
     No window frame can refer to its own last result, so a block of rows is summed with powers
     of ``keep`` as weights, and the last results of all earlier blocks are folded into one.
+    Rows are ordered by ``_block`` and date, which is the order of dates, so that blocks and whole
+    histories share one sort.
     """
     offset = F.col("_place") % BLOCK
     inside = (Window.partitionBy("ticker", "_block").orderBy("date")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    earlier = _history().rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _blocks().rowsBetween(Window.unboundedPreceding, -1)
     bars = bars.withColumn("_block", F.floor(F.col("_place") / BLOCK)).withColumns({
         f"_{name}": F.sum(x * F.pow(F.lit(keep), -offset)).over(inside) * F.pow(F.lit(keep), offset)
         for name, (x, keep) in series.items()})
@@ -76,7 +78,8 @@ def exponential_indicators(adjusted: DataFrame, short: int = 20, long: int = 50,
                                "gains": smoothed("_gain"), "losses": smoothed("_loss")})
     moves = F.col("gains") + F.col("losses")
     # Rounding must not carry an average past the closes it is made of.
-    least, most = F.min("close").over(_to_now()), F.max("close").over(_to_now())
+    to_now = _blocks().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    least, most = F.min("close").over(to_now), F.max("close").over(to_now)
     return bars.select(
         "ticker", "date", "close",
         F.greatest(F.least("ema_short", most), least).alias(f"ema{short}"),

@@ -8,8 +8,10 @@ import re
 import pytest
 
 from barlake import jobs, schemas
+from barlake.operators.adjusted import adjust_splits
 from barlake.operators.indicators import build_gold
 from barlake.operators.ranking import daily_leaderboard
+from barlake.operators.signals import exponential_indicators
 from barlake.operators.validation import quarantine
 from barlake.sources.storage import read_layer, write_layer
 from tests.builders import silver_rows
@@ -91,3 +93,8 @@ def test_request_series_compute_gold_once(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     once = _plan(jobs.gold(spark, folder)).count("lag(close#")
     assert _plan(jobs.request_series(spark, folder)).count("lag(close#") == once > 0
+
+
+def test_exponential_indicators_sort_twice(spark):
+    plan = _plan(exponential_indicators(adjust_splits(silver_rows(spark, [1.0, 2.0, 3.0]))))
+    assert plan.count("Sort [") == 2
