@@ -1,24 +1,31 @@
 """Tickers whose daily returns move together.
 
 Every ticker is compared with every other, since the greatest correlations of real returns are
-too small and too close together for an index to tell which pairs it may skip.  A universe of
-tickers is limited, though, so tickers are cut into blocks and each pair of blocks is one task
-of matrix products.  A task passes on only the best neighbours of each of its tickers.
+too small and too close together for an index to tell which pairs it may skip.  Tickers are cut
+into blocks, which are stored once, and each pair of blocks is one task of matrix products that
+reads its two blocks.  So what is written grows with the returns and not with the pairs.  A task
+passes on only the best neighbours of each of its tickers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlake.session import ensure_checkpoint_dir
+
 #: Tickers per block on average: two blocks of returns take about 50 MB.
 BLOCK_TICKERS = 256
 #: Deviation below which a series of returns counts as constant.
 LEAST_DEVIATION = 1e-12
 
 _FOUND = "ticker string, neighbour string, n_days long, correlation double"
+_FOUND_ARROW = pa.schema({"ticker": pa.string(), "neighbour": pa.string(), "n_days": pa.int64(), "correlation": pa.float64()})
 
 
 def similar_tickers(adjusted: DataFrame, neighbours: int = 10, least_days: int = 50) -> DataFrame:
@@ -28,24 +35,42 @@ def similar_tickers(adjusted: DataFrame, neighbours: int = 10, least_days: int =
     than ``least_days`` such dates, or with a constant return on them, are not comparable.  Ties
     go to the lesser name.
     """
+    ensure_checkpoint_dir(adjusted.sparkSession)
     series = (adjusted.where(F.col("ret") > -1.0).groupBy("ticker")
               .agg(F.collect_list(F.struct(F.unix_date("date").alias("day"), "ret")).alias("days"))
-              .where(F.size("days") >= least_days))
+              .where(F.size("days") >= least_days)
+              .select("ticker", F.col("days.day").alias("days"), F.col("days.ret").alias("rets")).checkpoint())
     blocks = series.count() // BLOCK_TICKERS + 1
-    own = F.pmod(F.xxhash64("ticker"), F.lit(blocks))
-    paired = (series.select("ticker", F.col("days.day").alias("days"), F.col("days.ret").alias("rets"), own.alias("block"),
-                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
-              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
+    stored = (series.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(blocks)).cast("int"))
+              .repartitionById(blocks, "block").groupBy("block")
+              .agg(F.collect_list(F.struct("ticker", "days", "rets")).alias("series")).checkpoint())
+    low, high = (stored.select(F.col("block").alias(side), F.col("series").alias(f"{side}_series")) for side in ("low", "high"))
+    # Every block meets every other by reading it; a broadcast would take all returns through the driver.
+    paired = low.join(high.hint("shuffle_replicate_nl"), F.col("low") <= F.col("high"))
 
-    def compared(rows: pd.DataFrame) -> pd.DataFrame:
-        return best_neighbours(rows.sort_values("ticker"), neighbours, least_days)
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for pair in range(batch.num_rows):
+                found = best_neighbours(_tickers(batch.slice(pair, 1)), neighbours, least_days)
+                yield pa.RecordBatch.from_pandas(found, _FOUND_ARROW, preserve_index=False)
 
-    found = paired.select("ticker", "days", "rets", "block", "low", "high").groupBy("low", "high").applyInPandas(compared, _FOUND)
+    found = paired.mapInArrow(compared, _FOUND)
     order = Window.partitionBy("ticker").orderBy(F.desc("correlation"), "neighbour")
     return (found.withColumn("position", F.row_number().over(order)).where(F.col("position") <= neighbours)
             .select("ticker", "neighbour", "position", "n_days", "correlation"))
 
 
+def _tickers(pair: pa.RecordBatch) -> pd.DataFrame:
+    """The tickers of a pair of blocks, each with its returns and the number of its block."""
+    low, high = pair["low"][0].as_py(), pair["high"][0].as_py()
+    parts = []
+    for side, block in {"low": low, "high": high}.items() if low != high else [("low", low)]:
+        names, days, rets = pair[f"{side}_series"].flatten().flatten()
+        parts.append(pd.DataFrame({"ticker": names.to_pylist(), "days": [d.values.to_numpy() for d in days],
+                                   "rets": [r.values.to_numpy() for r in rets], "block": block}))
+    return pd.concat(parts).assign(low=low, high=high).sort_values("ticker", ignore_index=True)
+
+
 def best_neighbours(rows: pd.DataFrame, neighbours: int, least_days: int) -> pd.DataFrame:
     """Best neighbours among the tickers of one or two blocks, each pair of blocks seen once.
 

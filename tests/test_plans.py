@@ -12,6 +12,7 @@ from barlake.operators.adjusted import adjust_splits
 from barlake.operators.indicators import build_gold
 from barlake.operators.ranking import daily_leaderboard
 from barlake.operators.signals import exponential_indicators
+from barlake.operators.similarity import similar_tickers
 from barlake.operators.validation import quarantine
 from barlake.sources.storage import read_layer, write_layer
 from tests.builders import silver_rows
@@ -98,3 +99,8 @@ def test_request_series_compute_gold_once(spark, data_root):
 def test_exponential_indicators_sort_twice(spark):
     plan = _plan(exponential_indicators(adjust_splits(silver_rows(spark, [1.0, 2.0, 3.0]))))
     assert plan.count("Sort [") == 2
+
+
+def test_similar_tickers_shuffle_no_returns_to_pairs(spark):
+    plan = _plan(similar_tickers(adjust_splits(silver_rows(spark, [1.0 + i % 7 for i in range(60)]))))
+    assert plan.count("Exchange hashpartitioning") == 1
