@@ -15,7 +15,7 @@ from barlake.operators.clean import build_silver
 from barlake.operators.indicators import build_gold
 from barlake.operators.merge import merge_versions
 from barlake.plans.incremental import incremental_gold_refresh
-from barlake.streaming.upserts import read_tickers, replace_tickers
+from barlake.streaming.upserts import merge_batch, read_tickers, replace_tickers, store_bars
 from barlake.streaming.bars import (BarStore, current_bars_table, gold_table, latest_kpis_table,
                                     start_landing_stream)
 from tests.builders import landing_rows
@@ -273,3 +273,20 @@ def test_small_partitions_are_written_by_several_tasks(spark, workdir):
     files = spark.read.parquet(f"{workdir}/kpis/rows").inputFiles()
     assert len(files) == 8  # one for each shuffle partition, however many tickers there are
     assert len({os.path.basename(file).split("-")[1] for file in files}) > 1
+
+
+def test_merging_reads_a_batch_twice_at_most(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    landed = spark.range(6).selectExpr("timestamp_seconds(id * 86400) Date", "1D Open", "1D High", "1D Low", "1D Close", "1D Volume",
+                                       "'A' Ticker", "1L fetch_id", "timestamp_seconds(1) fetched_at")
+    store_bars(landed, f"{workdir}/bars")
+    later = landed.withColumn("fetch_id", F.lit(2).cast("long"))
+    merged, changed = merge_batch(later.mapInArrow(counted, later.schema), f"{workdir}/bars")
+    assert read.value <= 12
+    assert {row.fetch_id for row in merged.collect()} == {2} and [tuple(row) for row in changed.collect()] == [("A", False)]
