@@ -1,10 +1,10 @@
 """Bronze, Silver and Gold in a folder the user keeps; every run applies what has landed since.
 
 A run merges the fetches that were not applied yet with the stored bars and first writes the
-new bars of the tickers concerned to a folder of its own under ``changes``.  Only then does it
-replace these tickers in the layers.  A run that stops half-way leaves its changes behind, and
-the next run applies them again before anything else, so no row is lost or repeated even if the
-stop came while a table was being replaced.  Changes of finished runs are no longer needed.
+new bars of the tickers concerned to a folder of its own inside Bronze, which no reader sees yet.
+Only then does it replace these tickers in the layers.  A run that stops half-way leaves its bars
+behind, and the next run applies them again before anything else, so no row is lost or repeated
+even if the stop came while a table was being replaced.
 
 Use one run at a time on a store.
 """
@@ -23,8 +23,9 @@ from barlake.operators import profiling, ranking, reports
 from barlake.operators.clean import build_silver
 from barlake.operators.indicators import build_gold
 from barlake.session import ensure_checkpoint_dir
-from barlake.sources.storage import read_layer, write_layer
-from barlake.streaming.upserts import merge_batch, read_or_empty, read_tickers, replace_tickers
+from barlake.sources.storage import write_layer
+from barlake.streaming.upserts import (MERGED, by_ticker, changed_tickers, merge_batch, read_or_empty, read_tickers,
+                                       replace_tickers, stage_rows, staged_rows)
 
 _LAYERS = {"bronze": schemas.CURRENT_BARS, "silver": schemas.SILVER, "gold": schemas.GOLD}
 _RUNS = T.StructType([T.StructField("run", T.IntegerType()), T.StructField("folder", T.StringType()),
@@ -53,12 +54,15 @@ class LayerStore:
 def _replace_changed(spark: SparkSession, store: LayerStore, folder: str) -> None:
     """Replace the tickers of a run's changes in the layers; Silver and Gold only where
     prices or volumes changed.  Doing it twice gives the same layers."""
-    changes = spark.read.parquet(store.path(f"changes/{folder}"))
-    revised = changes.where("revised")
-    tickers = revised.select("Ticker").distinct()
-    replace_tickers(changes.drop("revised"), store.path("bronze"), changes.select("Ticker"), sort_by="Date")
-    silver = replace_tickers(build_silver(revised), store.path("silver"), tickers, sort_by="date")
-    replace_tickers(build_gold(silver), store.path("gold"), tickers, sort_by="date")
+    bronze, silver, gold = (store.path(name) for name in _LAYERS)
+    changes = staged_rows(spark, bronze, folder, MERGED)
+    changed = changed_tickers(changes)
+    revised = changed.where("revised").select("Ticker")
+    bars = build_silver(changes.where("revised"))
+    bars = replace_tickers(bars, silver, revised, written=stage_rows(bars, silver))
+    indicators = build_gold(by_ticker(bars))
+    replace_tickers(indicators, gold, revised, written=stage_rows(indicators, gold))
+    replace_tickers(changes.drop("revised"), bronze, changed, written=folder)
 
 
 def refresh_store(spark: SparkSession, landing: DataFrame, store: LayerStore) -> DataFrame:
@@ -87,10 +91,8 @@ def refresh_store(spark: SparkSession, landing: DataFrame, store: LayerStore) ->
     run, n_applied, n_changed, folder = 1 + len({r.run for r in runs}), fetches.agg(F.sum("n")).first()[0] or 0, 0, None
     if n_applied:
         folder = uuid.uuid4().hex
-        merged, changed = merge_batch(batch, store.path("bronze"))
+        _, changed = merge_batch(batch, store.path("bronze"), folder)
         n_changed = changed.where("revised").count()
-        merged.join(changed, "Ticker").select(*schemas.CURRENT_BARS_COLUMNS, "revised") \
-            .write.parquet(store.path(f"changes/{folder}"))
         fetches.select("fetch_id", F.lit(folder).alias("folder")).write.mode("append").parquet(store.path("fetches"))
         record(run, folder, n_applied, n_changed, False)
         _replace_changed(spark, store, folder)

@@ -10,14 +10,17 @@ batch that stopped while a table was being replaced is completed by the next run
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from barlake import schemas
+from barlake.operators.clean import build_silver
 from barlake.streaming.journal import Journal
-from barlake.streaming.upserts import merge_batch, read_tickers, refresh_gold, refresh_latest_kpis, store_bars
+from barlake.streaming.upserts import (MERGED, changed_tickers, merge_batch, read_tickers, refresh_gold, refresh_latest_kpis,
+                                       staged_rows, store_bars)
 
 #: Stored latest KPIs.
 KPI_SCHEMA = T.StructType([T.StructField("date", T.DateType()), T.StructField("close", T.DoubleType()),
@@ -49,20 +52,25 @@ def apply_landed_batch(batch: DataFrame, store: BarStore, gold: bool = True,
                        kpis: bool = True) -> None:
     """Upsert one batch of landed rows; refresh Gold (and latest KPIs) of tickers whose
     prices or volumes changed, then store the bars."""
+    spark = batch.sparkSession
+
     def replace(tables: dict[str, DataFrame]) -> None:
-        merged = tables["bars"]
-        revised = merged.where("revised").select("Ticker").distinct()
+        written = tables["merged"].first().written
+        merged = staged_rows(spark, store.bars, written, MERGED)
+        changed = changed_tickers(merged)
+        revised = changed.where("revised").select("Ticker")
         if gold and not revised.isEmpty():
-            new_gold = refresh_gold(merged, store.gold, revised)
+            new_gold = refresh_gold(build_silver(merged.where("revised")), store.gold, revised)
             if kpis:
                 refresh_latest_kpis(new_gold, revised, store.kpis)
-        store_bars(merged.select(*schemas.CURRENT_BARS_COLUMNS), store.bars)
+        store_bars(merged.select(*schemas.CURRENT_BARS_COLUMNS), store.bars, written)
 
-    journal = Journal(batch.sparkSession, store.root, replace)
+    journal = Journal(spark, store.root, replace)
     journal.recover()
-    merged, changed = merge_batch(batch, store.bars)
+    written = uuid.uuid4().hex
+    _, changed = merge_batch(batch, store.bars, written)
     if not changed.isEmpty():
-        journal.apply({"bars": merged.join(changed, "Ticker")})
+        journal.apply({"merged": spark.createDataFrame([(written,)], "written string").coalesce(1)})
 
 
 def start_landing_stream(spark: SparkSession, source: str, store: BarStore, checkpoint: str,

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from barlake import schemas
 
@@ -24,3 +27,9 @@ def landing_rows(spark, rows):
         ts = dt.datetime(day.year, day.month, day.day, 6, tzinfo=UTC)
         out.append((ts, close, close, close, close, vol, ticker, fid, at))
     return spark.createDataFrame(out, schemas.LANDING)
+
+
+def stored_rows(folder, column):
+    """Rows in all Parquet files below ``folder`` that have ``column``, whether a reader uses them or not."""
+    files = (pq.ParquetFile(path) for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return sum(file.metadata.num_rows for file in files if column in file.schema_arrow.names)
