@@ -23,7 +23,7 @@ from barlake.operators import profiling, ranking, reports
 from barlake.operators.clean import build_silver
 from barlake.operators.indicators import build_gold
 from barlake.session import ensure_checkpoint_dir
-from barlake.sources.storage import write_layer
+from barlake.sources.storage import partitioned_writer
 from barlake.streaming.upserts import (MERGED, by_ticker, changed_tickers, merge_batch, read_or_empty, read_tickers,
                                        replace_tickers, stage_rows, staged_rows)
 
@@ -107,15 +107,19 @@ def publish_reports(spark: SparkSession, store: LayerStore) -> DataFrame:
     """Write the dashboard's tables from stored Gold and return the index of reports.
 
     Under ``reports``: ``series`` (sorted by ticker, so a viewer reads one ticker only),
-    ``leaderboard`` and ``index``.
+    ``leaderboard`` and ``index``.  Gold is read twice: for the series, and for each ticker's
+    latest values, from which the rest follows.
     """
     gold = store.layer(spark, "gold")
-    write_layer(gold.select(*SERIES_COLUMNS), store.path("reports/series"), "ticker", sort_by="date")
-    ranking.leaderboard(gold).write.mode("overwrite").parquet(store.path("reports/leaderboard"))
-    spans = gold.groupBy("ticker").agg(F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"),
-                                       F.max("date").alias("last_date"))
-    index = (reports.kpi_labels(gold).join(spans, "ticker")
-             .join(ranking.performance_ranking(gold).select("ticker", "position"), "ticker", "left"))
+    latest = gold.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("date"),
+        *[F.max_by(name, "date").alias(name) for name in ("close", "cum_ret", "vol20")]).checkpoint()
+    if not latest.isEmpty():  # otherwise the series published before stay
+        (partitioned_writer(gold.select(*SERIES_COLUMNS), "ticker", sort_by="date").mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(store.path("reports/series")))
+    ranking.leaderboard(latest).write.mode("overwrite").parquet(store.path("reports/leaderboard"))
+    index = (reports.with_labels(latest).withColumnRenamed("date", "last_date")
+             .join(ranking.performance_ranking(latest).select("ticker", "position"), "ticker", "left"))
     index.select(*INDEX_COLUMNS).write.mode("overwrite").parquet(store.path("reports/index"))
     return spark.read.parquet(store.path("reports/index"))
 
