@@ -16,9 +16,9 @@ from barlake.operators.indicators import build_gold
 from barlake.operators.merge import merge_versions
 from barlake.plans.incremental import incremental_gold_refresh
 from barlake.streaming.upserts import merge_batch, read_tickers, replace_tickers, store_bars
-from barlake.streaming.bars import (BarStore, current_bars_table, gold_table, latest_kpis_table,
+from barlake.streaming.bars import (BarStore, apply_landed_batch, current_bars_table, gold_table, latest_kpis_table,
                                     start_landing_stream)
-from tests.builders import landing_rows
+from tests.builders import landing_rows, stored_rows
 
 UTC = dt.timezone.utc
 BASE = dt.datetime(2024, 3, 1, tzinfo=UTC)
@@ -77,6 +77,12 @@ def test_incremental_refresh_resumes(spark, workdir):
     assert _rows(first, cols) == _rows(expected, cols) == _rows(again, cols)
 
 
+def test_a_batch_writes_merged_bars_once(spark, workdir):
+    landed, store = landing_rows(spark, _fetches()), BarStore(os.path.join(workdir, "once"))
+    apply_landed_batch(landed, store)
+    assert stored_rows(store.root, "Open") == merge_versions(landed).count()
+
+
 def _files(folder):
     out = {}
     for root, _, names in os.walk(folder):
